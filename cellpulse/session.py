@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -44,30 +45,36 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` usable and return the directory.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint directory). Callers that run without one (tests, notebooks)
-    must set it first; nothing here falls back to a machine-local folder.
+    Uses the SparkContext's directory, else ``spark.checkpoint.dir``. Only a
+    local-mode session (where the one machine is the whole cluster) may fall
+    back to a fresh temporary folder; a cluster session without the setting
+    is an error, since executors need shared storage.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
-    return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() usable: reuse the configured directory."""
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(base)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        import tempfile
+        base = tempfile.mkdtemp(prefix="cellpulse-checkpoint-")
+    sc.setCheckpointDir(base)
     return base
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh output folder for a job that must write files.
+
+    Placed under ``spark.checkpoint.dir`` when set, else under the session's
+    warehouse directory (where its tables live).
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.conf.get("spark.sql.warehouse.dir")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    return os.path.join(base.rstrip("/"), "cellpulse-out", f"{purpose}-{uuid.uuid4().hex}")
