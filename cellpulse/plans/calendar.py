@@ -146,3 +146,55 @@ def event_revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return (hist.join(ids, hist["event_id"] == ids["_id"], "left")
             .select("event_id", "deliveries", "batches", "first_batch_date", "last_batch_date",
                     "distinct_starts", F.coalesce("_in", F.lit(False)).alias("in_calendar")))
+
+
+def _ts_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?$') "
+            f"THEN coalesce(try_strptime({col}, '%Y-%m-%dT%H:%M:%S'), "
+            f"try_strptime({col}, '%Y-%m-%dT%H:%M:%S.%f')) END")
+
+
+def calendar_cte_sql(batch_date: str | None = None) -> str:
+    """DuckDB statement of the calendar replay, as a CTE named ``calendar``."""
+    where = f"WHERE batch_date <= DATE '{batch_date}'" if batch_date else ""
+    return f"""typed_feed AS (
+  SELECT event_id, batch_date, venue_id, event_name, event_category,
+         TRY_CAST(expected_attendance AS INTEGER) AS expected_attendance,
+         {_ts_sql('event_start_ts')} AS event_start_ts, {_ts_sql('event_end_ts')} AS event_end_ts,
+         CAST(surge_multiplier_estimate AS FLOAT) AS surge_multiplier_estimate
+  FROM event_feed {where}),
+accepted AS (SELECT * FROM typed_feed QUALIFY count(*) OVER (PARTITION BY event_id, batch_date) = 1),
+first_rows AS (SELECT * FROM accepted QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY batch_date) = 1),
+last_rows AS (SELECT * FROM accepted QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY batch_date DESC) = 1),
+calendar AS (
+  SELECT f.event_id, f.venue_id, f.event_name, f.event_category, l.expected_attendance,
+         l.event_start_ts, l.event_end_ts, l.surge_multiplier_estimate
+  FROM first_rows f JOIN last_rows l USING (event_id))"""
+
+
+SYNC_EVENT_BATCH_SQL = f"WITH {calendar_cte_sql(SYNC_DATE)} SELECT * FROM calendar"
+
+EVENT_CATEGORY_SUMMARY_SQL = f"""WITH {calendar_cte_sql()}
+SELECT event_category, count(*) AS events, avg(expected_attendance) AS avg_attendance,
+       avg(surge_multiplier_estimate) AS avg_surge
+FROM calendar GROUP BY event_category ORDER BY events DESC, event_category"""
+
+OVERLAPPING_VENUE_EVENTS_SQL = f"""WITH {calendar_cte_sql()},
+v AS (SELECT * FROM calendar WHERE venue_id IS NOT NULL AND event_start_ts IS NOT NULL
+      AND event_end_ts IS NOT NULL AND event_start_ts <= event_end_ts)
+SELECT a.venue_id, a.event_id AS event_id_a, b.event_id AS event_id_b,
+       greatest(a.event_start_ts, b.event_start_ts) AS overlap_start,
+       least(a.event_end_ts, b.event_end_ts) AS overlap_end
+FROM v a JOIN v b ON a.venue_id = b.venue_id AND a.event_id < b.event_id
+WHERE greatest(a.event_start_ts, b.event_start_ts) <= least(a.event_end_ts, b.event_end_ts)"""
+
+VENUE_LIST_SQL = """SELECT special_venue_id AS venue_id, count(*) AS venue_cells, min(market) AS market
+FROM topology WHERE special_venue_id IS NOT NULL GROUP BY special_venue_id"""
+
+EVENT_REVISION_HISTORY_SQL = f"""WITH {calendar_cte_sql()}
+SELECT f.event_id, count(*) AS deliveries, count(DISTINCT batch_date) AS batches,
+       min(batch_date) AS first_batch_date, max(batch_date) AS last_batch_date,
+       count(DISTINCT {_ts_sql('f.event_start_ts')}) AS distinct_starts,
+       bool_or(c.event_id IS NOT NULL) AS in_calendar
+FROM event_feed f LEFT JOIN (SELECT event_id FROM calendar) c ON f.event_id = c.event_id
+GROUP BY f.event_id"""

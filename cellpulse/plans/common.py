@@ -53,3 +53,59 @@ FIXED_LOAD_TS = "2024-03-07 00:00:00"
 """Load time stamped on rows built by the report jobs, so reruns are equal."""
 
 CURATED_COLUMNS = [f.name for f in schemas.CURATED.fields]
+
+
+def _counter_sql(i: int, name: str, is_int: bool) -> str:
+    token = f"parts[{i + 1}]"
+    if is_int:
+        return (f"CASE WHEN TRY_CAST({token} AS DOUBLE) = floor(TRY_CAST({token} AS DOUBLE)) "
+                f"AND abs(TRY_CAST({token} AS DOUBLE)) <= 2147483647 "
+                f"THEN CAST(TRY_CAST({token} AS DOUBLE) AS INTEGER) END AS {name}")
+    return f"TRY_CAST({token} AS FLOAT) AS {name}"
+
+
+_COUNTERS_SQL = ",\n    ".join(
+    _counter_sql(i, name, dtype.simpleString() == "int")
+    for i, (name, dtype) in enumerate(schemas.PM_COUNTERS))
+
+# DuckDB statement of the curation rules: every raw row parsed, enriched from
+# topology and judged. Used as a common table expression named ``curation``.
+CURATION_CTE_SQL = f"""
+curation_parsed AS (
+  SELECT file_name,
+    CASE WHEN strpos(meas_obj_ldn, 'CellID=') > 0
+         THEN substr(meas_obj_ldn, strpos(meas_obj_ldn, 'CellID=') + 7) END AS cell_id,
+    CASE WHEN regexp_matches(suspect_flag, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?$')
+         THEN coalesce(try_strptime(suspect_flag, '%Y-%m-%dT%H:%M:%S'),
+                       try_strptime(suspect_flag, '%Y-%m-%dT%H:%M:%S.%f')) END AS collection_timestamp,
+    {_COUNTERS_SQL}
+  FROM (SELECT *, string_split(meas_results, ' ') AS parts FROM pm_xml_rows)
+),
+curation_topology AS (
+  SELECT DISTINCT cell_id, enb_id, market, carrier_technology AS technology,
+         carrier_band AS frequency_band FROM topology
+),
+curation_judged AS (
+  SELECT p.*, CAST(p.collection_timestamp AS DATE) AS collection_date,
+         t.enb_id, t.market, t.technology, t.frequency_band,
+    CASE WHEN p.cell_id IS NULL THEN '{'CRITICAL: Null cell_id'}'
+         WHEN NOT regexp_matches(p.cell_id, '^CELL[0-9]+$') THEN 'FORMAT: Invalid cell_id structure'
+         WHEN p.dl_prb_utilization_pct IS NOT NULL AND (isnan(p.dl_prb_utilization_pct)
+              OR p.dl_prb_utilization_pct < 0 OR p.dl_prb_utilization_pct > 100)
+              THEN 'ANOMALY: PRB utilization out of logical bounds'
+         WHEN p.availability_pct IS NOT NULL AND (isnan(p.availability_pct)
+              OR p.availability_pct < 0 OR p.availability_pct > 100)
+              THEN 'ANOMALY: Availability out of logical bounds'
+         WHEN p.dl_prb_utilization_pct IS NULL OR p.availability_pct IS NULL
+              OR p.collection_timestamp IS NULL THEN 'MISSING: Null required measure'
+    END AS dq_failure_reason
+  FROM curation_parsed p LEFT JOIN curation_topology t ON p.cell_id = t.cell_id
+),
+curation AS (
+  SELECT *,
+    CASE WHEN dq_failure_reason IS NULL THEN availability_pct < 100 END AS is_outage,
+    CASE WHEN dq_failure_reason IS NULL THEN dl_prb_utilization_pct >= 80 END AS is_saturated
+  FROM curation_judged
+),
+passing AS (SELECT * FROM curation WHERE dq_failure_reason IS NULL)
+"""

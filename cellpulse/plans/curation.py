@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from cellpulse import schemas
 from cellpulse.functions import parsing
 from cellpulse.operators import curation
-from cellpulse.plans.common import (curation_rows, passing_readings, raw_pm,
+from cellpulse.plans.common import (CURATION_CTE_SQL, curation_rows, passing_readings, raw_pm,
                                     topology, use_utc)
 from cellpulse.sources import sinks
 
@@ -117,3 +117,53 @@ def mask_device_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("cell_id", "collection_timestamp",
                        F.round(F.col("active_ue_count"), -1).cast("int")
                        .alias("active_ue_count_masked"))
+
+
+# DuckDB statements of what the reports above return, for cross-checks.
+CURATE_PM_FILES_SQL = f"""WITH {CURATION_CTE_SQL}
+SELECT cell_id, collection_timestamp, collection_date, enb_id, market, technology, frequency_band,
+       dl_prb_utilization_pct, ul_prb_utilization_pct, dl_throughput_mbps, active_ue_count,
+       rrc_connected_avg, volte_sessions_active, handover_success_rate, cqi_mean, sinr_mean_db,
+       availability_pct, is_outage, is_saturated, dq_failure_reason
+FROM curation"""
+
+DQ_FAILURE_SUMMARY_SQL = f"""WITH {CURATION_CTE_SQL},
+months AS (SELECT substr(file_name, 1, 7) AS file_month, dq_failure_reason FROM curation)
+SELECT file_month, dq_failure_reason, count(*) AS rejected,
+       count(*) / (SELECT count(*) FROM months m WHERE m.file_month = o.file_month) AS share
+FROM months o WHERE dq_failure_reason IS NOT NULL GROUP BY file_month, dq_failure_reason"""
+
+ENB_ID_MISMATCHES_SQL = f"""WITH {CURATION_CTE_SQL},
+cells AS (SELECT DISTINCT p.cell_id, t.enb_id AS topology_enb_id
+          FROM passing p JOIN (SELECT DISTINCT cell_id, enb_id FROM topology) t USING (cell_id)),
+d AS (SELECT cell_id, topology_enb_id,
+             'ENB' || substr(lpad(CAST(CAST(floor(CAST(regexp_extract(cell_id, '([0-9]+)', 1) AS HUGEINT) / 3) AS HUGEINT) AS VARCHAR), 5, '0'), 1, 5) AS derived_enb_id
+      FROM cells)
+SELECT cell_id, derived_enb_id, topology_enb_id, derived_enb_id = topology_enb_id AS matches FROM d"""
+
+DUPLICATE_READINGS_REPORT_SQL = f"""WITH {CURATION_CTE_SQL}
+SELECT cell_id, collection_timestamp, count(*) AS rows,
+       count(DISTINCT [dl_prb_utilization_pct, ul_prb_utilization_pct, dl_throughput_mbps,
+                       active_ue_count, rrc_connected_avg, volte_sessions_active,
+                       handover_success_rate, cqi_mean, sinr_mean_db, availability_pct]::VARCHAR) AS distinct_values,
+       count(DISTINCT file_name) AS files,
+       count(DISTINCT [dl_prb_utilization_pct, ul_prb_utilization_pct, dl_throughput_mbps,
+                       active_ue_count, rrc_connected_avg, volte_sessions_active,
+                       handover_success_rate, cqi_mean, sinr_mean_db, availability_pct]::VARCHAR) > 1 AS conflicting
+FROM passing GROUP BY cell_id, collection_timestamp HAVING count(*) > 1"""
+
+LATE_FILE_ROWS_SQL = f"""WITH {CURATION_CTE_SQL}
+SELECT file_name, cell_id, collection_timestamp FROM curation
+WHERE collection_timestamp IS NOT NULL
+  AND strftime(collection_timestamp, '%Y-%m') < substr(file_name, 1, 7)"""
+
+ORPHAN_READINGS_BY_CELL_SQL = f"""WITH {CURATION_CTE_SQL}
+SELECT cell_id, count(*) AS readings, count(DISTINCT collection_timestamp) AS distinct_times,
+       min(collection_timestamp) AS first_ts, max(collection_timestamp) AS last_ts
+FROM passing WHERE cell_id NOT IN (SELECT cell_id FROM topology)
+GROUP BY cell_id"""
+
+MASK_DEVICE_COUNTS_SQL = f"""WITH {CURATION_CTE_SQL}
+SELECT cell_id, collection_timestamp,
+       CAST(floor((active_ue_count + 5) / 10.0) * 10 AS INTEGER) AS active_ue_count_masked
+FROM passing"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.operators import kpi
-from cellpulse.plans.common import passing_readings
+from cellpulse.plans.common import CURATION_CTE_SQL, passing_readings
 from cellpulse.sources import sinks
 
 KPI_DAY = "2024-02-29"
@@ -98,3 +98,54 @@ def market_daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(dl).alias("max_dl"),
         (F.count_if(F.col("is_saturated")) / n).alias("saturated_share"),
         (F.count_if(F.col("is_outage")) / n).alias("outage_share"))
+
+
+# DuckDB statements of what the jobs above return, for cross-checks. The
+# 95th percentile is the exact nearest-rank value, which the sketch returns
+# for groups under 10,000 values.
+def _kpi_sql(size_minutes: int, day_filter: str) -> str:
+    width = size_minutes * 60
+    return f"""WITH {CURATION_CTE_SQL},
+w AS (SELECT *, to_timestamp(floor(epoch(collection_timestamp) / {width}) * {width})::TIMESTAMP AS window_start
+      FROM passing WHERE market IS NOT NULL {day_filter})
+SELECT cell_id, market, window_start, window_start + INTERVAL {width} SECOND AS window_end,
+       CAST(avg(dl_prb_utilization_pct) AS FLOAT) AS dl_prb_util_mean,
+       max(dl_prb_utilization_pct) AS dl_prb_util_max,
+       quantile_disc(dl_prb_utilization_pct, 0.95) AS dl_prb_util_p95,
+       max(active_ue_count) AS active_ue_count_max,
+       CAST(avg(dl_throughput_mbps) AS FLOAT) AS dl_throughput_mean,
+       false AS anomaly_flag
+FROM w GROUP BY cell_id, market, window_start"""
+
+
+DAILY_KPI_WINDOWS_SQL = _kpi_sql(5, f"AND collection_date = DATE '{KPI_DAY}'")
+HOURLY_KPI_WINDOWS_SQL = _kpi_sql(60, "")
+
+BUSIEST_KPI_WINDOWS_SQL = f"""WITH k AS ({_kpi_sql(5, "")})
+SELECT CAST(row_number() OVER (ORDER BY dl_prb_util_max DESC NULLS LAST, window_start DESC,
+                                     cell_id, market) AS INTEGER) AS rank,
+       cell_id, market, window_start, dl_prb_util_max, active_ue_count_max
+FROM k ORDER BY rank LIMIT 10"""
+
+DAILY_BUSIEST_CELLS_SQL = f"""WITH {CURATION_CTE_SQL},
+g AS (SELECT cell_id, market, count(*) AS readings, avg(dl_prb_utilization_pct) AS mean_dl,
+             max(dl_prb_utilization_pct) AS max_dl, count(*) FILTER (WHERE is_saturated) AS saturated_readings
+      FROM passing WHERE collection_date = DATE '{KPI_DAY}' AND market IS NOT NULL
+      GROUP BY cell_id, market)
+SELECT CAST(row_number() OVER (ORDER BY mean_dl DESC NULLS LAST, cell_id, market) AS INTEGER) AS rank,
+       cell_id, market, readings, mean_dl, max_dl, saturated_readings
+FROM g ORDER BY rank LIMIT 10"""
+
+CELL_DAILY_AVAILABILITY_SQL = f"""WITH {CURATION_CTE_SQL}
+SELECT cell_id, collection_date, count(*) AS readings,
+       count(*) FILTER (WHERE is_outage) AS outage_readings,
+       avg(availability_pct) AS mean_availability, min(availability_pct) AS min_availability,
+       count(*) FILTER (WHERE is_saturated) AS saturated_readings
+FROM passing GROUP BY cell_id, collection_date"""
+
+MARKET_DAILY_KPIS_SQL = f"""WITH {CURATION_CTE_SQL}
+SELECT market, collection_date, count(DISTINCT cell_id) AS cells, count(*) AS readings,
+       avg(dl_prb_utilization_pct) AS mean_dl, max(dl_prb_utilization_pct) AS max_dl,
+       count(*) FILTER (WHERE is_saturated) / count(*) AS saturated_share,
+       count(*) FILTER (WHERE is_outage) / count(*) AS outage_share
+FROM passing WHERE market IS NOT NULL GROUP BY market, collection_date"""

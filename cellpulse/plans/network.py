@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cellpulse.functions import timefeat
 from cellpulse.operators import spatial, timeseries
 from cellpulse.operators.joins import small_side
-from cellpulse.plans.common import passing_readings, topology, unique_passing, use_utc
+from cellpulse.plans.common import (CURATION_CTE_SQL, passing_readings, topology, unique_passing,
+                                    use_utc)
 from cellpulse.sources.tables import INPUT_TABLES, read_table, table_exists
 
 GRID_START = "2024-02-22 00:15:00"
@@ -92,3 +93,49 @@ def table_row_counts(spark: SparkSession, base_dir: str, tables=None) -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("is_empty", F.col("row_count") == 0)
+
+
+# DuckDB statements of what the reports above return, for cross-checks.
+_HAVERSINE_SQL = """2 * 6371.0 * asin(sqrt(least(1.0,
+    pow(sin(radians({lat2} - {lat1}) / 2), 2)
+    + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"""
+
+NEAREST_CELLS_SQL = f"""WITH c AS (SELECT DISTINCT cell_id, latitude, longitude FROM topology),
+p AS (SELECT a.cell_id, b.cell_id AS neighbor_cell_id,
+             {_HAVERSINE_SQL.format(lat1='a.latitude', lon1='a.longitude', lat2='b.latitude', lon2='b.longitude')} AS distance_km
+      FROM c a JOIN c b ON a.cell_id <> b.cell_id)
+SELECT cell_id, CAST(rank AS INTEGER) AS rank, neighbor_cell_id, distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY cell_id ORDER BY distance_km, neighbor_cell_id) AS rank FROM p)
+WHERE rank <= 6"""
+
+MISSING_NEIGHBOR_RELATIONS_SQL = f"""WITH n AS ({NEAREST_CELLS_SQL})
+SELECT n.cell_id, n.rank, n.neighbor_cell_id, n.distance_km FROM n
+WHERE NOT EXISTS (SELECT 1 FROM cell_neighbors e
+                  WHERE e.cell_id = n.cell_id AND e.neighbor_cell_id = n.neighbor_cell_id)"""
+
+NEIGHBOR_RELATION_AUDIT_SQL = f"""WITH pairs AS (
+  SELECT cell_id, neighbor_cell_id, count(*) AS copies FROM cell_neighbors GROUP BY ALL),
+t AS (SELECT DISTINCT cell_id, latitude, longitude FROM topology)
+SELECT p.cell_id, p.neighbor_cell_id, p.copies, p.cell_id = p.neighbor_cell_id AS is_self,
+       s.cell_id IS NOT NULL AS source_known, d.cell_id IS NOT NULL AS neighbor_known,
+       EXISTS (SELECT 1 FROM pairs r WHERE r.cell_id = p.neighbor_cell_id
+               AND r.neighbor_cell_id = p.cell_id) AS reverse_present,
+       CASE WHEN s.cell_id IS NOT NULL AND d.cell_id IS NOT NULL THEN
+         {_HAVERSINE_SQL.format(lat1='s.latitude', lon1='s.longitude', lat2='d.latitude', lon2='d.longitude')} END AS distance_km
+FROM pairs p LEFT JOIN t s ON s.cell_id = p.cell_id LEFT JOIN t d ON d.cell_id = p.neighbor_cell_id"""
+
+MARKET_INVENTORY_SQL = """SELECT market, count(*) AS cells, count(DISTINCT site_id) AS sites,
+       count(special_venue_id) AS venue_cells, count(DISTINCT carrier_technology) AS technologies
+FROM topology GROUP BY market ORDER BY market NULLS LAST"""
+
+MISSING_READINGS_SQL = f"""WITH {CURATION_CTE_SQL},
+grid AS (SELECT c.cell_id, g.ts AS collection_timestamp
+         FROM (SELECT DISTINCT cell_id FROM topology) c,
+              generate_series(TIMESTAMP '{GRID_START}', TIMESTAMP '{GRID_END}', INTERVAL 15 MINUTE) g(ts))
+SELECT g.cell_id, g.collection_timestamp FROM grid g
+WHERE NOT EXISTS (SELECT 1 FROM passing p WHERE p.cell_id = g.cell_id
+                  AND p.collection_timestamp = g.collection_timestamp)"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) = 0 AS is_empty FROM {name}"
+    for name in INPUT_TABLES)
