@@ -24,30 +24,50 @@ TOPOLOGY_ENRICH_COLUMNS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session's cores.
+
+    Large inputs already arrive in many splits and pass through unchanged;
+    a small file with a couple of row groups would otherwise run the whole
+    CPU-heavy parse on one or two cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_raw_rows(raw: DataFrame, counters=None) -> DataFrame:
     """Raw measValue rows -> cell, UTC time and typed counters.
 
     ``raw`` has ``meas_obj_ldn``, ``meas_results`` and ``suspect_flag`` text
     columns (and optionally ``file_name``, which is kept). The reading time
     travels in ``suspect_flag``; counters are positional.
+
+    The text is parsed once per row inside a one-element generator: later
+    filters on parsed values (the quality split) then run on those values
+    instead of being inlined back into the string expressions.
     """
     counters = counters or schemas.PM_COUNTERS
-    ts = parsing.utc_timestamp("suspect_flag")
     keep = [c for c in ("file_name",) if c in raw.columns]
-    return raw.select(
-        *keep,
+    stage1 = F.struct(
         parsing.cell_from_ldn("meas_obj_ldn").alias("cell_id"),
-        ts.alias("collection_timestamp"),
-        F.to_date(ts).alias("collection_date"),
-        *parsing.split_counters(F.col("meas_results"), counters),
-    )
+        parsing.utc_timestamp("suspect_flag").alias("collection_timestamp"),
+        F.split(F.col("meas_results"), " ").alias("_parts"))
+    once = spread(raw).select(*keep, F.inline(F.array(stage1)))
+    parts = F.col("_parts")
+    typed = [parsing.to_number(F.get(parts, i), dtype).alias(name)
+             for i, (name, dtype) in enumerate(counters)]
+    return once.select(*keep, "cell_id", "collection_timestamp",
+                       F.to_date("collection_timestamp").alias("collection_date"), *typed)
 
 
 def cell_dimension(topology: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
     """One row per cell_id with the requested topology columns renamed."""
     columns = columns or TOPOLOGY_ENRICH_COLUMNS
-    return (topology.select("cell_id", *[F.col(src).alias(dst) for src, dst in columns.items()])
-            .dropDuplicates(["cell_id"]))
+    # Rows sharing a cell_id are copies, so distinct() leaves one per cell.
+    return topology.select("cell_id", *[F.col(src).alias(dst) for src, dst in columns.items()]) \
+        .distinct()
 
 
 def enrich(readings: DataFrame, topology: DataFrame,

@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Dimension tables (topology, calendar, neighbor lists) are broadcast only
-# when a bounded count proves they hold at most this many rows.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# when Catalyst's size estimate for them is at most this many bytes.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (an upper bound for filters and aggregates)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check scans at most ``max_rows + 1`` rows, so it stays cheap for a
-    dimension and never materializes a fact table. Beyond the bound the
-    join falls back to a shuffle join chosen by Catalyst and AQE.
+
+def small_side(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df``.
+
+    The estimate comes from the optimized plan (file sizes scaled through
+    projections, filters and aggregates), so the check runs no job. Beyond
+    the bound the join is left to Catalyst and AQE, which pick a shuffle
+    join or convert to a broadcast from runtime sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
