@@ -10,6 +10,7 @@ HEADER = ("cell_id,collection_timestamp,technology,dl_prb_utilization_pct,ul_prb
 
 
 def test_tower_lines_accept_and_reject(spark):
+    # An invented tower upload with blank, short and malformed lines.
     value = "\r\n".join([HEADER, "CELL000001,2024-03-04T00:00:00.123456,LTE,50,96,1,2,3,100",
                          "", "CELL000001,2024-03-04T00:05:00,LTE,60,1,2,3,100",
                          ",2024-03-04T00:05:00,LTE,1,2,3,4,5,6",
@@ -28,6 +29,7 @@ def test_tower_lines_accept_and_reject(spark):
 
 
 def test_json_messages_split_into_rows_and_rejects(spark):
+    # Invented reading messages, one truncated, for the test.
     msgs = spark.createDataFrame([
         (0, 1, '{"cell_id": "CELL000001", "active_ue_count": "12", "collection_timestamp": "2024-03-05T00:15:00Z", "x": {"y": 1}}'),
         (0, 1, '{"cell_id": "CELL000001", "active_ue_count": "12", "collection_timestamp": "2024-03-05T00:15:00Z", "x": {"y": 1}}'),
