@@ -112,3 +112,63 @@ def readings_during_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return hits.select("cell_id", TS, F.col("ev_event_id").alias("event_id"),
                        F.col("ev_surge_multiplier_estimate").alias("surge_multiplier_estimate"),
                        F.col("ev_expected_attendance").alias("expected_attendance"), DL)
+
+
+def _impact_sql() -> str:
+    from cellpulse.plans.features import feature_ctes_sql
+    return feature_ctes_sql()
+
+
+READINGS_DURING_EVENTS_SQL = f"""WITH {_impact_sql()}
+SELECT f.cell_id, f.collection_timestamp, c.event_id, c.surge_multiplier_estimate, c.expected_attendance,
+       f.dl_prb_utilization_pct
+FROM features f JOIN calendar c ON c.venue_id = f.venue_id
+ AND c.event_start_ts <= f.collection_timestamp AND f.collection_timestamp <= c.event_end_ts"""
+
+READINGS_WITH_VENUE_EVENTS_SQL = f"""WITH {_impact_sql()}
+SELECT f.cell_id, f.collection_timestamp, c.event_id,
+       CASE WHEN c.event_id IS NOT NULL
+                 AND floor(epoch(c.event_start_ts)) - floor(epoch(f.collection_timestamp)) > 0
+            THEN (floor(epoch(c.event_start_ts)) - floor(epoch(f.collection_timestamp))) / 3600.0
+            ELSE -1.0 END AS hours_until_start
+FROM features f LEFT JOIN (SELECT * FROM calendar WHERE venue_id IS NOT NULL) c ON c.venue_id = f.venue_id"""
+
+_WINDOWS_SQL = """
+  SELECT x.event_id, x.cell_id, 'during' AS kind, r.dl_prb_utilization_pct
+  FROM {pairs} x JOIN feature_readings r ON r.cell_id = x.cell_id
+   AND x.event_start_ts <= r.collection_timestamp AND r.collection_timestamp <= x.event_end_ts
+  UNION ALL
+  SELECT x.event_id, x.cell_id, 'baseline', r.dl_prb_utilization_pct
+  FROM {pairs} x JOIN feature_readings r ON r.cell_id = x.cell_id
+   AND x.event_start_ts - INTERVAL 7 DAY <= r.collection_timestamp
+   AND r.collection_timestamp <= x.event_end_ts - INTERVAL 7 DAY"""
+
+_UPLIFT_COLUMNS_SQL = """count(*) FILTER (WHERE kind = 'during') AS readings_during,
+       avg(dl_prb_utilization_pct) FILTER (WHERE kind = 'during') AS mean_dl_during,
+       count(*) FILTER (WHERE kind = 'baseline') AS readings_baseline,
+       avg(dl_prb_utilization_pct) FILTER (WHERE kind = 'baseline') AS mean_dl_baseline"""
+
+EVENT_LOAD_UPLIFT_SQL = f"""WITH {_impact_sql()},
+valid AS (SELECT * FROM calendar WHERE venue_id IS NOT NULL AND event_start_ts <= event_end_ts),
+pairs AS (SELECT v.event_id, t.cell_id, v.event_start_ts, v.event_end_ts
+          FROM valid v JOIN venues t ON t.special_venue_id = v.venue_id),
+hits AS ({_WINDOWS_SQL.format(pairs='pairs')}),
+g AS (SELECT event_id, cell_id, {_UPLIFT_COLUMNS_SQL} FROM hits GROUP BY event_id, cell_id)
+SELECT *, CASE WHEN mean_dl_baseline IS NOT NULL AND mean_dl_baseline <> 0
+               THEN mean_dl_during / mean_dl_baseline END AS uplift
+FROM g WHERE readings_during > 0"""
+
+NEIGHBOR_EVENT_SPILLOVER_SQL = f"""WITH {_impact_sql()},
+valid AS (SELECT * FROM calendar WHERE venue_id IS NOT NULL AND event_start_ts <= event_end_ts),
+spill AS (SELECT DISTINCT v.event_id, v.event_start_ts, v.event_end_ts, e.neighbor_cell_id AS cell_id
+          FROM valid v JOIN venues t ON t.special_venue_id = v.venue_id
+          JOIN edges e ON e.cell_id = t.cell_id
+          JOIN venues n ON n.cell_id = e.neighbor_cell_id
+          WHERE n.special_venue_id IS NULL OR n.special_venue_id <> v.venue_id),
+hits AS ({_WINDOWS_SQL.format(pairs='spill')}),
+g AS (SELECT event_id, {_UPLIFT_COLUMNS_SQL} FROM hits GROUP BY event_id),
+counts AS (SELECT event_id, count(*) AS spill_cells FROM spill GROUP BY event_id)
+SELECT g.event_id, counts.spill_cells, readings_during, mean_dl_during, readings_baseline, mean_dl_baseline,
+       CASE WHEN mean_dl_baseline IS NOT NULL AND mean_dl_baseline <> 0
+            THEN mean_dl_during / mean_dl_baseline END AS uplift
+FROM g JOIN counts USING (event_id) WHERE readings_during > 0"""

@@ -123,3 +123,97 @@ def training_rows(features: DataFrame) -> DataFrame:
                        F.col("active_event_flag").cast("int").alias("active_event_flag"),
                        F.col("active_surge_multiplier").cast("double").alias("active_surge_multiplier"),
                        "hour_sin", "hour_cos", F.lit(0.0).alias("label"))
+
+
+# DuckDB statements of the feature rows, for cross-checks. ``feature_readings``
+# holds one row per (cell, time) of passing non-outage readings whose copies
+# agree; ``features`` adds the window, neighbor and event columns.
+def feature_ctes_sql() -> str:
+    from cellpulse.plans.calendar import calendar_cte_sql
+    from cellpulse.plans.common import CURATION_CTE_SQL
+    counters = ", ".join(c for c in (
+        "dl_prb_utilization_pct", "ul_prb_utilization_pct", "dl_throughput_mbps", "active_ue_count",
+        "rrc_connected_avg", "volte_sessions_active", "handover_success_rate", "cqi_mean",
+        "sinr_mean_db", "availability_pct"))
+    return f"""{CURATION_CTE_SQL}, {calendar_cte_sql()},
+feature_readings AS (
+  SELECT cell_id, collection_timestamp, any_value(collection_date) AS collection_date,
+         any_value(enb_id) AS enb_id, any_value(market) AS market, any_value(technology) AS technology,
+         any_value(dl_prb_utilization_pct) AS dl_prb_utilization_pct,
+         any_value(ul_prb_utilization_pct) AS ul_prb_utilization_pct,
+         any_value(dl_throughput_mbps) AS dl_throughput_mbps, any_value(active_ue_count) AS active_ue_count,
+         any_value(rrc_connected_avg) AS rrc_connected_avg, any_value(availability_pct) AS availability_pct,
+         any_value(is_outage) AS is_outage, any_value(is_saturated) AS is_saturated
+  FROM passing WHERE is_outage = false
+  GROUP BY cell_id, collection_timestamp
+  HAVING count(DISTINCT [{counters}]::VARCHAR) = 1),
+lagged AS (
+  SELECT *,
+    lag(dl_prb_utilization_pct, 1) OVER w AS prb_lag_1, lag(dl_prb_utilization_pct, 4) OVER w AS prb_lag_4,
+    lag(dl_prb_utilization_pct, 8) OVER w AS prb_lag_8, lag(dl_prb_utilization_pct, 96) OVER w AS prb_lag_96,
+    lag(dl_prb_utilization_pct, 672) OVER w AS prb_lag_672,
+    avg(dl_prb_utilization_pct) OVER (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS prb_roll_mean_1hr,
+    stddev_samp(dl_prb_utilization_pct) OVER (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS prb_roll_std_1hr,
+    avg(dl_prb_utilization_pct) OVER (w ROWS BETWEEN 96 PRECEDING AND 1 PRECEDING) AS prb_roll_mean_24hr,
+    stddev_samp(dl_prb_utilization_pct) OVER (w ROWS BETWEEN 96 PRECEDING AND 1 PRECEDING) AS prb_roll_std_24hr
+  FROM feature_readings WINDOW w AS (PARTITION BY cell_id ORDER BY collection_timestamp)),
+edges AS (SELECT DISTINCT cell_id, neighbor_cell_id FROM cell_neighbors WHERE cell_id <> neighbor_cell_id),
+nb AS (
+  SELECT e.cell_id, n.collection_timestamp, avg(n.prb_lag_1) AS neighbor_avg_prb_util_t1,
+         max(n.prb_lag_1) AS neighbor_max_prb_util_t1
+  FROM edges e JOIN lagged n ON n.cell_id = e.neighbor_cell_id GROUP BY ALL),
+venues AS (SELECT DISTINCT cell_id, special_venue_id FROM topology),
+features AS (
+  SELECT l.*, nb.neighbor_avg_prb_util_t1, nb.neighbor_max_prb_util_t1,
+    sin(2 * pi() * hour(l.collection_timestamp) / 24) AS hour_sin,
+    cos(2 * pi() * hour(l.collection_timestamp) / 24) AS hour_cos,
+    sin(2 * pi() * (dayofweek(l.collection_timestamp) + 1) / 7) AS dow_sin,
+    cos(2 * pi() * (dayofweek(l.collection_timestamp) + 1) / 7) AS dow_cos,
+    coalesce((SELECT (floor(epoch(min(c.event_start_ts))) - floor(epoch(l.collection_timestamp))) / 3600.0
+              FROM calendar c WHERE c.venue_id = v.special_venue_id
+                AND c.event_start_ts > l.collection_timestamp), -1.0) AS hours_to_next_event,
+    'HIGH' AS confidence_tier, v.special_venue_id AS venue_id
+  FROM lagged l LEFT JOIN nb USING (cell_id, collection_timestamp) LEFT JOIN venues v USING (cell_id)),
+active AS (
+  SELECT f.cell_id, f.collection_timestamp, c.event_id, c.surge_multiplier_estimate, c.expected_attendance,
+         row_number() OVER (PARTITION BY f.cell_id, f.collection_timestamp
+                            ORDER BY c.surge_multiplier_estimate DESC NULLS LAST, c.event_id) AS pick
+  FROM features f JOIN calendar c ON c.venue_id = f.venue_id
+   AND c.event_start_ts <= f.collection_timestamp AND f.collection_timestamp <= c.event_end_ts
+   AND c.event_start_ts <= c.event_end_ts),
+features_events AS (
+  SELECT f.*, CAST(CASE WHEN a.event_id IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS active_event_flag,
+         coalesce(CAST(a.surge_multiplier_estimate AS DOUBLE), 1.0) AS active_surge_multiplier,
+         CAST(coalesce(a.expected_attendance, 0) AS INTEGER) AS active_attendance
+  FROM features f LEFT JOIN (SELECT * FROM active WHERE pick = 1) a USING (cell_id, collection_timestamp))"""
+
+
+BACKFILL_EVENT_FEATURES_SQL = f"""WITH {feature_ctes_sql()}
+SELECT cell_id, collection_timestamp, active_event_flag, active_surge_multiplier, active_attendance
+FROM features_events"""
+
+PEAK_CELLS_SQL = f"""WITH {feature_ctes_sql()}
+SELECT cell_id, max(ul_prb_utilization_pct) AS max_uplink_util, max(dl_prb_utilization_pct) AS max_downlink_util,
+       count(*) AS records_per_tower
+FROM features GROUP BY cell_id ORDER BY max_uplink_util DESC NULLS LAST, cell_id LIMIT 10"""
+
+CONGESTION_TRAINING_ROWS_SQL = f"""WITH {feature_ctes_sql()}
+SELECT cell_id, collection_timestamp, CAST(ul_prb_utilization_pct AS DOUBLE) AS ul_prb_utilization_pct,
+       CAST(ul_prb_utilization_pct AS DOUBLE) - CAST(prb_lag_1 AS DOUBLE) AS velocity,
+       (CAST(ul_prb_utilization_pct AS DOUBLE) - CAST(prb_lag_1 AS DOUBLE))
+         - (CAST(prb_lag_1 AS DOUBLE) - CAST(prb_lag_4 AS DOUBLE)) AS acceleration,
+       active_event_flag, active_surge_multiplier, hour_sin, hour_cos, 0.0 AS label
+FROM features_events WHERE ul_prb_utilization_pct <= 100 AND dl_prb_utilization_pct <= 100"""
+
+CELL_FEATURE_LOOKUP_SQL = f"""WITH {feature_ctes_sql()}
+SELECT cell_id, collection_timestamp, market, dl_prb_utilization_pct, ul_prb_utilization_pct,
+       active_surge_multiplier, active_attendance, hours_to_next_event
+FROM features_events WHERE confidence_tier = 'HIGH' AND active_event_flag = 1"""
+
+FORECAST_SPLITS_SQL = f"""WITH {feature_ctes_sql()}
+SELECT cell_id, collection_timestamp,
+       CASE WHEN collection_timestamp < TIMESTAMP '2024-03-05 06:00:00' THEN 'train'
+            WHEN collection_timestamp < TIMESTAMP '2024-03-06 03:00:00' THEN 'validation'
+            ELSE 'test' END AS split
+FROM (SELECT *, row_number() OVER (PARTITION BY cell_id ORDER BY collection_timestamp) AS n FROM features)
+WHERE n > 672"""

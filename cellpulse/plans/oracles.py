@@ -5,7 +5,7 @@ names. They restate the rules independently of the Spark code, so the two
 can be compared row for row.
 """
 
-from cellpulse.plans import calendar, curation, kpis, network
+from cellpulse.plans import calendar, curation, event_impact, features, kpis, network
 
 ORACLE_SQL = {
     "curate_pm_files": curation.CURATE_PM_FILES_SQL,
@@ -32,4 +32,13 @@ ORACLE_SQL = {
     "market_inventory": network.MARKET_INVENTORY_SQL,
     "missing_readings": network.MISSING_READINGS_SQL,
     "table_row_counts": network.TABLE_ROW_COUNTS_SQL,
+    "backfill_event_features": features.BACKFILL_EVENT_FEATURES_SQL,
+    "peak_cells": features.PEAK_CELLS_SQL,
+    "congestion_training_rows": features.CONGESTION_TRAINING_ROWS_SQL,
+    "cell_feature_lookup": features.CELL_FEATURE_LOOKUP_SQL,
+    "forecast_splits": features.FORECAST_SPLITS_SQL,
+    "readings_during_events": event_impact.READINGS_DURING_EVENTS_SQL,
+    "readings_with_venue_events": event_impact.READINGS_WITH_VENUE_EVENTS_SQL,
+    "event_load_uplift": event_impact.EVENT_LOAD_UPLIFT_SQL,
+    "neighbor_event_spillover": event_impact.NEIGHBOR_EVENT_SPILLOVER_SQL,
 }

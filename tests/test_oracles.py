@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from cellpulse.plans import calendar, curation, kpis, network
+from cellpulse.plans import calendar, curation, event_impact, features, kpis, network
 
 CASES = {
     "curate_pm_files": (curation.curate_pm_files, curation.CURATE_PM_FILES_SQL),
@@ -34,6 +34,16 @@ CASES = {
     "market_inventory": (network.market_inventory, network.MARKET_INVENTORY_SQL),
     "missing_readings": (network.missing_readings, network.MISSING_READINGS_SQL),
     "table_row_counts": (network.table_row_counts, network.TABLE_ROW_COUNTS_SQL),
+    "backfill_event_features": (features.backfill_event_features, features.BACKFILL_EVENT_FEATURES_SQL),
+    "peak_cells": (features.peak_cells, features.PEAK_CELLS_SQL),
+    "congestion_training_rows": (features.congestion_training_rows,
+                                 features.CONGESTION_TRAINING_ROWS_SQL),
+    "forecast_splits": (features.forecast_splits, features.FORECAST_SPLITS_SQL),
+    "readings_during_events": (event_impact.readings_during_events,
+                               event_impact.READINGS_DURING_EVENTS_SQL),
+    "event_load_uplift": (event_impact.event_load_uplift, event_impact.EVENT_LOAD_UPLIFT_SQL),
+    "neighbor_event_spillover": (event_impact.neighbor_event_spillover,
+                                 event_impact.NEIGHBOR_EVENT_SPILLOVER_SQL),
 }
 
 
