@@ -198,3 +198,27 @@ SELECT f.event_id, count(*) AS deliveries, count(DISTINCT batch_date) AS batches
        bool_or(c.event_id IS NOT NULL) AS in_calendar
 FROM event_feed f LEFT JOIN (SELECT event_id FROM calendar) c ON f.event_id = c.event_id
 GROUP BY f.event_id"""
+
+_MEGA_CTE_SQL = f"""{calendar_cte_sql()},
+mega AS (
+  SELECT * FROM calendar WHERE event_id IS DISTINCT FROM 'MOCK-EVNT-01'
+  UNION ALL
+  SELECT 'MOCK-EVNT-01', (SELECT min(special_venue_id) FROM topology), 'Kukui Chaos Mega-Concert',
+         'Concert', 55000, TIMESTAMP '{DEMO_AS_OF}' - INTERVAL 1 HOUR,
+         TIMESTAMP '{DEMO_AS_OF}' + INTERVAL 3 HOUR, CAST(2.5 AS FLOAT))"""
+
+INJECT_MEGA_EVENT_SQL = f"WITH {_MEGA_CTE_SQL} SELECT * FROM mega"
+
+ACTIVE_EVENTS_AT_SQL = f"""WITH {_MEGA_CTE_SQL}
+SELECT * FROM mega WHERE event_start_ts <= TIMESTAMP '{DEMO_AS_OF}'
+                     AND TIMESTAMP '{DEMO_AS_OF}' <= event_end_ts"""
+
+CELL_ACTIVE_EVENT_SQL = f"""WITH {_MEGA_CTE_SQL},
+cell AS (SELECT min(cell_id) AS cell_id FROM topology
+         WHERE special_venue_id = (SELECT min(special_venue_id) FROM topology)),
+venue AS (SELECT DISTINCT t.cell_id, t.special_venue_id FROM topology t JOIN cell USING (cell_id))
+SELECT v.cell_id, m.event_id, m.event_name, m.surge_multiplier_estimate
+FROM venue v JOIN mega m ON m.venue_id = v.special_venue_id
+WHERE m.event_start_ts <= TIMESTAMP '{DEMO_AS_OF}' AND TIMESTAMP '{DEMO_AS_OF}' <= m.event_end_ts
+  AND m.event_start_ts <= m.event_end_ts
+ORDER BY m.surge_multiplier_estimate DESC NULLS LAST, m.event_id LIMIT 1"""

@@ -167,3 +167,20 @@ MASK_DEVICE_COUNTS_SQL = f"""WITH {CURATION_CTE_SQL}
 SELECT cell_id, collection_timestamp,
        CAST(floor((active_ue_count + 5) / 10.0) * 10 AS INTEGER) AS active_ue_count_masked
 FROM passing"""
+
+
+def _conform_sql() -> str:
+    from cellpulse.operators.curation import _TYPE_NAMES
+    parts = []
+    for i, f in enumerate(schemas.CURATED.fields):
+        expr = "0" if f.name in ("dq_passed", "load_ts") else \
+            f"(SELECT count(*) - count({f.name}) FROM passing)"
+        parts.append(f"SELECT '{f.name}' AS column_name, {i + 1} AS position, "
+                     f"'{_TYPE_NAMES[f.dataType.simpleString()]}' AS data_type, "
+                     f"{str(f.name in schemas.CURATED_REQUIRED).lower()} AS required, "
+                     f"CAST({expr} AS BIGINT) AS null_count")
+    return " UNION ALL ".join(parts)
+
+
+CONFORM_CURATED_SCHEMA_SQL = f"""WITH {CURATION_CTE_SQL}, r AS ({_conform_sql()})
+SELECT *, required AND null_count > 0 AS violation FROM r"""

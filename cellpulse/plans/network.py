@@ -139,3 +139,38 @@ WHERE NOT EXISTS (SELECT 1 FROM passing p WHERE p.cell_id = g.cell_id
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) = 0 AS is_empty FROM {name}"
     for name in INPUT_TABLES)
+
+_COUNTER_LIST_SQL = ", ".join(["dl_prb_utilization_pct", "ul_prb_utilization_pct", "dl_throughput_mbps",
+                               "active_ue_count", "rrc_connected_avg", "volte_sessions_active",
+                               "handover_success_rate", "cqi_mean", "sinr_mean_db", "availability_pct"])
+
+SATURATION_EPISODES_SQL = f"""WITH {CURATION_CTE_SQL},
+u AS (SELECT cell_id, collection_timestamp, any_value(is_saturated) AS s,
+             any_value(dl_prb_utilization_pct) AS dl
+      FROM passing GROUP BY cell_id, collection_timestamp
+      HAVING count(DISTINCT [{_COUNTER_LIST_SQL}]::VARCHAR) = 1),
+m AS (SELECT *, CASE WHEN s AND NOT coalesce(lag(s) OVER w AND
+                     epoch(collection_timestamp) - epoch(lag(collection_timestamp) OVER w) <= 900, false)
+                THEN 1 ELSE 0 END AS st
+      FROM u WINDOW w AS (PARTITION BY cell_id ORDER BY collection_timestamp)),
+r AS (SELECT *, sum(st) OVER (PARTITION BY cell_id ORDER BY collection_timestamp
+                              ROWS UNBOUNDED PRECEDING) AS run FROM m)
+SELECT cell_id, min(collection_timestamp) AS episode_start, max(collection_timestamp) AS episode_end,
+       count(*) AS readings, max(dl) AS max_dl
+FROM r WHERE s GROUP BY cell_id, run"""
+
+EXPECTED_DL_LOAD_SQL = f"""WITH {CURATION_CTE_SQL},
+k AS (SELECT DISTINCT cell_id, venue_type FROM topology),
+d AS (SELECT DISTINCT p.cell_id, p.collection_timestamp, p.collection_date, p.enb_id, p.market, p.technology,
+             p.frequency_band, {', '.join('p.' + c for c in _COUNTER_LIST_SQL.split(', '))},
+             p.is_outage, p.is_saturated, k.venue_type
+      FROM passing p JOIN k USING (cell_id)),
+e AS (SELECT *, round(least(100.0, greatest(0.1,
+        (CASE venue_type WHEN 'Dense Urban' THEN 62.0 WHEN 'Urban' THEN 45.0
+                         WHEN 'Special Venue' THEN 40.0 WHEN 'Suburban' THEN 28.0 ELSE 12.0 END)
+        * (0.55 + 0.45 * sin(pi() * (hour(collection_timestamp) - 4) / 20.0))
+        * (CASE WHEN dayofweek(collection_timestamp) IN (0, 6) THEN 0.72
+                WHEN dayofweek(collection_timestamp) IN (1, 5) THEN 0.88 ELSE 1.0 END))), 2) AS expected_dl_pct
+      FROM d)
+SELECT cell_id, collection_timestamp, venue_type, dl_prb_utilization_pct, expected_dl_pct,
+       dl_prb_utilization_pct - expected_dl_pct AS residual FROM e"""

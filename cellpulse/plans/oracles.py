@@ -5,7 +5,7 @@ names. They restate the rules independently of the Spark code, so the two
 can be compared row for row.
 """
 
-from cellpulse.plans import calendar, curation, event_impact, features, kpis, network
+from cellpulse.plans import calendar, curation, event_impact, features, kpis, network, streams
 
 ORACLE_SQL = {
     "curate_pm_files": curation.CURATE_PM_FILES_SQL,
@@ -41,4 +41,12 @@ ORACLE_SQL = {
     "readings_with_venue_events": event_impact.READINGS_WITH_VENUE_EVENTS_SQL,
     "event_load_uplift": event_impact.EVENT_LOAD_UPLIFT_SQL,
     "neighbor_event_spillover": event_impact.NEIGHBOR_EVENT_SPILLOVER_SQL,
+    "saturation_episodes": network.SATURATION_EPISODES_SQL,
+    "expected_dl_load": network.EXPECTED_DL_LOAD_SQL,
+    "inject_mega_event": calendar.INJECT_MEGA_EVENT_SQL,
+    "active_events_at": calendar.ACTIVE_EVENTS_AT_SQL,
+    "cell_active_event": calendar.CELL_ACTIVE_EVENT_SQL,
+    "curate_tower_csv_stream": streams.CURATE_TOWER_CSV_STREAM_SQL,
+    "tower_line_rejects": streams.TOWER_LINE_REJECTS_SQL,
+    "conform_curated_schema": curation.CONFORM_CURATED_SCHEMA_SQL,
 }

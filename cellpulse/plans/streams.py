@@ -128,3 +128,55 @@ def stream_batch_reconcile(spark: SparkSession, base_dir: str, tolerance: float
     status = (F.when(F.col("batch_rows") == 0, "stream_only")
               .when(F.col("_match"), "match").otherwise("differ"))
     return out.select(*key, "stream_rows", "batch_rows", status.alias("status"))
+
+
+def _tower_number_sql(i: int, name: str, is_int: bool) -> str:
+    tok = f"trim(fields[{i + 1}])"
+    if is_int:
+        return (f"CASE WHEN TRY_CAST({tok} AS DOUBLE) = floor(TRY_CAST({tok} AS DOUBLE)) "
+                f"AND abs(TRY_CAST({tok} AS DOUBLE)) <= 2147483647 "
+                f"THEN CAST(TRY_CAST({tok} AS DOUBLE) AS INTEGER) END AS {name}")
+    return f"TRY_CAST({tok} AS FLOAT) AS {name}"
+
+
+def _tower_lines_sql() -> str:
+    from cellpulse import schemas
+    numbers = ",\n    ".join(_tower_number_sql(i, n, t.simpleString() == "int")
+                             for i, (n, t) in enumerate(schemas.TOWER_CSV_FIELDS)
+                             if n not in ("cell_id", "collection_timestamp", "technology"))
+    pattern = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+    return f"""raw_lines AS (
+  SELECT msg_offset, CAST(generate_subscripts(parts, 1) AS INTEGER) AS line_no, unnest(parts) AS raw_line
+  FROM (SELECT msg_offset, string_split(value, chr(10)) AS parts FROM tower_payloads)),
+lines AS (
+  SELECT msg_offset, line_no, regexp_replace(raw_line, chr(13) || '$', '') AS line FROM raw_lines),
+data_lines AS (
+  SELECT *, string_split(line, ',') AS fields FROM lines
+  WHERE trim(line) <> '' AND split_part(line, ',', 1) <> 'cell_id'),
+judged AS (
+  SELECT msg_offset, line_no, line,
+    CASE WHEN len(fields) <> 9 THEN 'FIELDS: expected 9 fields'
+         WHEN coalesce(fields[1], '') = '' THEN 'CRITICAL: Null cell_id'
+         WHEN NOT regexp_matches(fields[2], '{pattern}')
+              OR coalesce(try_strptime(fields[2], '%Y-%m-%dT%H:%M:%S'),
+                          try_strptime(fields[2], '%Y-%m-%dT%H:%M:%S.%f')) IS NULL
+              THEN 'FORMAT: unreadable collection_timestamp' END AS reason,
+    fields[1] AS cell_id,
+    coalesce(try_strptime(fields[2], '%Y-%m-%dT%H:%M:%S'),
+             try_strptime(fields[2], '%Y-%m-%dT%H:%M:%S.%f')) AS collection_timestamp,
+    fields[3] AS technology,
+    {numbers}
+  FROM data_lines)"""
+
+
+CURATE_TOWER_CSV_STREAM_SQL = f"""WITH {_tower_lines_sql()},
+m AS (SELECT DISTINCT cell_id, market FROM topology)
+SELECT j.msg_offset, j.line_no, j.cell_id, j.collection_timestamp, j.technology, j.dl_prb_utilization_pct,
+       j.ul_prb_utilization_pct, j.dl_throughput_mbps, j.active_ue_count, j.rrc_connected_avg,
+       j.availability_pct, m.market, coalesce(j.availability_pct < 95, false) AS is_outage,
+       coalesce(j.dl_prb_utilization_pct > 85, false) AS is_saturated,
+       j.dl_prb_utilization_pct IS NOT NULL AS dq_passed
+FROM judged j LEFT JOIN m USING (cell_id) WHERE j.reason IS NULL"""
+
+TOWER_LINE_REJECTS_SQL = f"""WITH {_tower_lines_sql()}
+SELECT msg_offset, line_no, line, reason FROM judged WHERE reason IS NOT NULL"""

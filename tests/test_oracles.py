@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from cellpulse.plans import calendar, curation, event_impact, features, kpis, network
+from cellpulse.plans import calendar, curation, event_impact, features, kpis, network, streams
 
 CASES = {
     "curate_pm_files": (curation.curate_pm_files, curation.CURATE_PM_FILES_SQL),
@@ -44,6 +44,14 @@ CASES = {
     "event_load_uplift": (event_impact.event_load_uplift, event_impact.EVENT_LOAD_UPLIFT_SQL),
     "neighbor_event_spillover": (event_impact.neighbor_event_spillover,
                                  event_impact.NEIGHBOR_EVENT_SPILLOVER_SQL),
+    "saturation_episodes": (network.saturation_episodes, network.SATURATION_EPISODES_SQL),
+    "expected_dl_load": (network.expected_dl_load, network.EXPECTED_DL_LOAD_SQL),
+    "inject_mega_event": (calendar.inject_mega_event, calendar.INJECT_MEGA_EVENT_SQL),
+    "active_events_at": (calendar.active_events_at, calendar.ACTIVE_EVENTS_AT_SQL),
+    "cell_active_event": (calendar.cell_active_event, calendar.CELL_ACTIVE_EVENT_SQL),
+    "curate_tower_csv_stream": (streams.curate_tower_csv_stream, streams.CURATE_TOWER_CSV_STREAM_SQL),
+    "tower_line_rejects": (streams.tower_line_rejects, streams.TOWER_LINE_REJECTS_SQL),
+    "conform_curated_schema": (curation.conform_curated_schema, curation.CONFORM_CURATED_SCHEMA_SQL),
 }
 
 
