@@ -60,6 +60,19 @@ def run_daily_features(features_of_day: DataFrame, store_path: str) -> None:
     sinks.replace_partitions(features_of_day, store_path, ["collection_date"])
 
 
+def run_event_backfill(spark: SparkSession, store_path: str, topology_df: DataFrame,
+                       calendar_df: DataFrame, out_path: str) -> None:
+    """Rewrite a stored feature store with the active-event columns added.
+
+    Reads ``store_path`` and writes the extended rows to ``out_path`` (a new
+    location, since a table cannot be overwritten while it is read),
+    partitioned by collection_date; earlier active-event columns are replaced.
+    """
+    store = spark.read.parquet(store_path).drop(*feat.ACTIVE_COLUMNS)
+    sinks.replace(feat.add_active_events(store, topology_df, calendar_df), out_path,
+                  ["collection_date"])
+
+
 def cell_feature_lookup(spark: SparkSession, base_dir: str, cell_id: str | None = None,
                         market: str | None = None, confidence_tier: str | None = "HIGH",
                         active_event_flag: int | None = 1,

@@ -29,3 +29,13 @@ def table_exists(spark: SparkSession, base_dir: str, name: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(path))
+
+
+def from_rows(spark: SparkSession, rows, schema) -> DataFrame:
+    """A small typed table from local rows (literal events, labelled examples)."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """Any ``n`` rows of a table, for a quick look."""
+    return df.limit(n)

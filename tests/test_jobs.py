@@ -82,3 +82,16 @@ def test_json_stream_restart_loses_and_repeats_nothing(spark, small_dir, scratch
     assert sink.filter(F.col("load_ts").isNull()).count() == 0
     rejects = spark.read.parquet(os.path.join(scratch_dir, "rejects")).count()
     assert rejects + sink.count() == decode.distinct_messages(msgs).count()
+
+
+def test_event_backfill_rewrites_store(spark, small_dir, scratch_dir):
+    from cellpulse.plans import features
+    store, out = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "store2")
+    feats = features.build_feature_store(spark, small_dir)
+    features.run_feature_build(feats, store)
+    features.run_event_backfill(spark, store, common.topology(spark, small_dir),
+                                calendar.calendar(spark, small_dir), out)
+    got = spark.read.parquet(out).select("cell_id", "collection_timestamp", "active_event_flag",
+                                         "active_surge_multiplier", "active_attendance")
+    want = features.backfill_event_features(spark, small_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
