@@ -149,3 +149,10 @@ SELECT market, collection_date, count(DISTINCT cell_id) AS cells, count(*) AS re
        count(*) FILTER (WHERE is_saturated) / count(*) AS saturated_share,
        count(*) FILTER (WHERE is_outage) / count(*) AS outage_share
 FROM passing WHERE market IS NOT NULL GROUP BY market, collection_date"""
+
+# Exact nearest-rank p95; the sketch's answer equals it for groups under
+# 10,000 values and stays within 1% of the group size in rank beyond.
+MARKET_HOURLY_LOAD_P95_SQL = f"""WITH {CURATION_CTE_SQL}
+SELECT market, CAST(hour(collection_timestamp) AS INTEGER) AS hour, count(*) AS readings,
+       avg(dl_prb_utilization_pct) AS mean_dl, quantile_disc(dl_prb_utilization_pct, 0.95) AS p95_dl
+FROM passing WHERE market IS NOT NULL GROUP BY ALL"""

@@ -180,3 +180,72 @@ FROM judged j LEFT JOIN m USING (cell_id) WHERE j.reason IS NULL"""
 
 TOWER_LINE_REJECTS_SQL = f"""WITH {_tower_lines_sql()}
 SELECT msg_offset, line_no, line, reason FROM judged WHERE reason IS NOT NULL"""
+
+
+def _json_field_sql(name: str, kind: str) -> str:
+    t = f"CASE WHEN json_valid(value) THEN json_type(value, '$.{name}') END"
+    if kind == "string":
+        return f"CASE WHEN {t} IS NOT NULL AND {t} <> 'NULL' THEN json_extract_string(value, '$.{name}') END AS {name}"
+    if kind == "float":
+        return (f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+                f"THEN CAST(CAST(json_extract(value, '$.{name}') AS DOUBLE) AS FLOAT) END AS {name}")
+    if kind == "int":
+        return (f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT') AND abs(CAST(json_extract(value, '$.{name}') AS DOUBLE)) "
+                f"<= 2147483647 THEN CAST(json_extract(value, '$.{name}') AS INTEGER) END AS {name}")
+    if kind == "bool":
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST(json_extract(value, '$.{name}') AS BOOLEAN) END AS {name}"
+    raise ValueError(kind)
+
+
+def _json_messages_sql() -> str:
+    from cellpulse import schemas
+    kinds = {"string": "string", "float": "float", "int": "int", "boolean": "bool"}
+    cols = []
+    for f in schemas.PM_MESSAGE_TEXT.fields:
+        cols.append(_json_field_sql(f.name, kinds[f.dataType.simpleString()]))
+    pattern = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+    ts = "regexp_replace(collection_timestamp, 'Z$', '')"
+    return f"""messages AS (SELECT DISTINCT ON (msg_partition, msg_offset) * FROM pm_messages),
+judged_messages AS (
+  SELECT *, coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS ok
+  FROM messages),
+decoded_text AS (
+  SELECT msg_partition, msg_offset, {', '.join(cols)} FROM judged_messages WHERE ok),
+decoded AS (
+  SELECT msg_partition, msg_offset, cell_id, enb_id,
+    CASE WHEN regexp_matches(collection_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+         THEN CAST(try_strptime(collection_date, '%Y-%m-%d') AS DATE) END AS collection_date,
+    CASE WHEN regexp_matches({ts}, '{pattern}')
+         THEN coalesce(try_strptime({ts}, '%Y-%m-%dT%H:%M:%S'), try_strptime({ts}, '%Y-%m-%dT%H:%M:%S.%f'))
+    END AS collection_timestamp,
+    market, technology, dl_prb_utilization_pct, ul_prb_utilization_pct, dl_throughput_mbps,
+    active_ue_count, rrc_connected_avg, availability_pct, is_outage, is_saturated, dq_passed
+  FROM decoded_text)"""
+
+
+INGEST_PM_JSON_STREAM_SQL = f"WITH {_json_messages_sql()} SELECT * FROM decoded"
+
+PM_JSON_REJECTS_SQL = f"""WITH {_json_messages_sql()}
+SELECT msg_partition, msg_offset, msg_ts, value, 'MALFORMED: invalid JSON' AS reason
+FROM judged_messages WHERE NOT ok"""
+
+
+def _reconcile_sql() -> str:
+    from cellpulse.plans.common import CURATION_CTE_SQL
+    close = " AND ".join(
+        f"((s.{m} IS NULL AND b.{m} IS NULL) OR abs(s.{m} - b.{m}) <= 0.005 + 1e-9)"
+        for m in ("dl_prb_utilization_pct", "ul_prb_utilization_pct", "availability_pct"))
+    return f"""WITH {_json_messages_sql()}, {CURATION_CTE_SQL},
+s AS (SELECT * FROM decoded WHERE cell_id IS NOT NULL AND collection_timestamp IS NOT NULL),
+keys AS (SELECT cell_id, collection_timestamp, count(*) AS stream_rows FROM s GROUP BY ALL),
+bc AS (SELECT cell_id, collection_timestamp, count(*) AS batch_rows FROM passing GROUP BY ALL),
+agree AS (SELECT DISTINCT s.cell_id, s.collection_timestamp FROM s JOIN passing b
+          ON s.cell_id = b.cell_id AND s.collection_timestamp = b.collection_timestamp WHERE {close})
+SELECT k.cell_id, k.collection_timestamp, k.stream_rows, coalesce(bc.batch_rows, 0) AS batch_rows,
+       CASE WHEN coalesce(bc.batch_rows, 0) = 0 THEN 'stream_only'
+            WHEN a.cell_id IS NOT NULL THEN 'match' ELSE 'differ' END AS status
+FROM keys k LEFT JOIN bc USING (cell_id, collection_timestamp)
+LEFT JOIN agree a USING (cell_id, collection_timestamp)"""
+
+
+STREAM_BATCH_RECONCILE_SQL = _reconcile_sql()

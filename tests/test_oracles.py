@@ -6,7 +6,8 @@ import os
 import duckdb
 import pytest
 
-from cellpulse.plans import calendar, curation, event_impact, features, kpis, network, streams
+from cellpulse.plans import (calendar, core, curation, event_impact, features, kpis, network,
+                             streams)
 
 CASES = {
     "curate_pm_files": (curation.curate_pm_files, curation.CURATE_PM_FILES_SQL),
@@ -52,6 +53,11 @@ CASES = {
     "curate_tower_csv_stream": (streams.curate_tower_csv_stream, streams.CURATE_TOWER_CSV_STREAM_SQL),
     "tower_line_rejects": (streams.tower_line_rejects, streams.TOWER_LINE_REJECTS_SQL),
     "conform_curated_schema": (curation.conform_curated_schema, curation.CONFORM_CURATED_SCHEMA_SQL),
+    "market_hourly_load_p95": (kpis.market_hourly_load_p95, kpis.MARKET_HOURLY_LOAD_P95_SQL),
+    "ingest_pm_json_stream": (streams.ingest_pm_json_stream, streams.INGEST_PM_JSON_STREAM_SQL),
+    "pm_json_rejects": (streams.pm_json_rejects, streams.PM_JSON_REJECTS_SQL),
+    "stream_batch_reconcile": (streams.stream_batch_reconcile, streams.STREAM_BATCH_RECONCILE_SQL),
+    "core_node_daily_load": (core.core_node_daily_load, core.CORE_NODE_DAILY_LOAD_SQL),
 }
 
 
