@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cellpulse.operators.curation import cell_dimension
+from cellpulse.operators.joins import small_side
 from cellpulse.streaming import decode, live
 
 
@@ -73,7 +74,7 @@ def curated_tower_readings(payloads: DataFrame, topology: DataFrame) -> DataFram
     judged = decode.judge_tower_lines(decode.tower_lines(payloads))
     markets = cell_dimension(topology, {"market": "market"})
     readings = decode.tower_readings(judged)
-    return readings.join(F.broadcast(markets), "cell_id", "left").select(
+    return readings.join(small_side(markets), "cell_id", "left").select(
         "msg_offset", "line_no", "cell_id", "collection_timestamp", "technology",
         "dl_prb_utilization_pct", "ul_prb_utilization_pct", "dl_throughput_mbps",
         "active_ue_count", "rrc_connected_avg", "availability_pct", "market",

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from cellpulse.operators.joins import small_side
+
 SIZE_MIN, SLIDE_MIN, DELAY_MIN = 15, 5, 1
 MEASURES = {"rolling_ul_utilization_pct": "ul_prb_utilization_pct",
             "rolling_dl_throughput_mbps": "dl_throughput_mbps",
@@ -48,7 +50,7 @@ def exclusive_prefix_max(df: DataFrame, order_col: str, value_col: str, out_col:
     inner = keyed.withColumn("_inner", F.max(value_col).over(
         Window.partitionBy("_bucket").orderBy(order_col)
         .rowsBetween(Window.unboundedPreceding, -1)))
-    return (inner.join(F.broadcast(carried), "_bucket", "left")
+    return (inner.join(small_side(carried), "_bucket", "left")
             .withColumn(out_col, F.greatest("_carry", "_inner"))
             .drop("_bucket", "_carry", "_inner"))
 
@@ -64,7 +66,8 @@ def replay_live_windows(readings: DataFrame, ts: str = "collection_timestamp") -
     per_payload = readings.groupBy("msg_offset").agg(F.max(ts).alias("_pmax"))
     marks = exclusive_prefix_max(per_payload, "msg_offset", "_pmax", "_seen").select(
         "msg_offset", (F.col("_seen") - F.expr(f"INTERVAL {DELAY_MIN} MINUTE")).alias("_wm"))
-    final_wm = readings.agg((F.max(ts) - F.expr(f"INTERVAL {DELAY_MIN} MINUTE")).alias("_final"))
+    # The final watermark is one scalar; it becomes a literal filter bound.
+    final_wm = readings.agg((F.max(ts) - F.expr(f"INTERVAL {DELAY_MIN} MINUTE")).alias("w")).first()["w"]
     slide_s, size_s = SLIDE_MIN * 60, SIZE_MIN * 60
     first_start = F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(1e6 * slide_s)) * slide_s)
     starts = F.array(*[first_start - F.expr(f"INTERVAL {i * SLIDE_MIN} MINUTES")
@@ -75,5 +78,6 @@ def replay_live_windows(readings: DataFrame, ts: str = "collection_timestamp") -
              .filter(F.col("_wm").isNull() | (F.col("window_end") > F.col("_wm"))))
     agg = (lines.groupBy("cell_id", "window_start", "window_end")
            .agg(*[F.avg(src).alias(dst) for dst, src in MEASURES.items()]))
-    return (agg.join(F.broadcast(final_wm), F.col("window_end") <= F.col("_final"), "inner")
-            .select(*OUTPUT))
+    if final_wm is None:
+        return agg.limit(0).select(*OUTPUT)
+    return agg.filter(F.col("window_end") <= F.lit(final_wm)).select(*OUTPUT)
