@@ -23,13 +23,6 @@ def utc_timestamp(text: Column | str, allow_zone_suffix: bool = False) -> Column
     return F.try_to_timestamp(F.concat(col, F.lit("Z")), F.lit(_ISO_UTC))
 
 
-def utc_date(text: Column | str) -> Column:
-    """Read ``yyyy-MM-dd`` text as a date; unreadable text gives NULL."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.try_to_date(col, F.lit("yyyy-MM-dd")) if hasattr(F, "try_to_date") \
-        else F.to_date(F.try_to_timestamp(col, F.lit("yyyy-MM-dd")))
-
-
 def to_number(text: Column, dtype) -> Column:
     """Cast counter text; integer counters accept whole decimals like ``96.0``.
 

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from cellpulse import schemas
 from cellpulse.functions import parsing
 from cellpulse.operators import events as ev
-from cellpulse.operators.joins import small_side
-from cellpulse.plans.common import topology, unique_passing, use_utc
+from cellpulse.plans.common import topology, use_utc
 from cellpulse.sources import files, sinks
 from cellpulse.sources.tables import read_table
 

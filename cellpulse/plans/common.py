@@ -49,11 +49,6 @@ def feature_readings(spark: SparkSession, base_dir: str, load_ts=None) -> DataFr
     return curation.to_curated(unique_passing(spark, base_dir, drop_outages=True), load_ts)
 
 
-FIXED_LOAD_TS = "2024-03-07 00:00:00"
-"""Load time stamped on rows built by the report jobs, so reruns are equal."""
-
-CURATED_COLUMNS = [f.name for f in schemas.CURATED.fields]
-
 
 def _counter_sql(i: int, name: str, is_int: bool) -> str:
     token = f"parts[{i + 1}]"

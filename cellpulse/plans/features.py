@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from cellpulse.operators import events as ev
 from cellpulse.operators import features as feat
 from cellpulse.operators import kpi
 from cellpulse.plans.calendar import calendar

@@ -34,7 +34,7 @@ def read_topic(spark: SparkSession, topic: str, options: dict, starting: str = "
 def read_message_files(spark: SparkSession, path: str, schema: StructType,
                        per_trigger: int | None = None) -> DataFrame:
     """Message files (Parquet) as a stream; one file per trigger if asked."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if per_trigger:
         reader = reader.option("maxFilesPerTrigger", per_trigger)
     return reader.parquet(path)

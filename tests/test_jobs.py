@@ -69,8 +69,7 @@ def test_json_stream_restart_loses_and_repeats_nothing(spark, small_dir, scratch
     src = os.path.join(scratch_dir, "msgs")
     for i, chunk in enumerate((rows[:half], rows[:10] + rows[half:])):  # the second repeats 10
         spark.createDataFrame(chunk, msgs.schema).coalesce(1).write.parquet(os.path.join(src, f"b{i}"))
-        stream = (spark.readStream.schema(msgs.schema).option("recursiveFileLookup", "true")
-                  .parquet(src))
+        stream = jobs.read_message_files(spark, src, msgs.schema)
         for q in jobs.ingest_json_stream(stream, os.path.join(scratch_dir, "sink"),
                                          os.path.join(scratch_dir, "ckpt"),
                                          os.path.join(scratch_dir, "rejects"), trigger="availableNow"):

@@ -53,3 +53,11 @@ def test_missing_points_equal_brute_force(spark):
                 for h in ("00:00:00", "00:15:00", "00:30:00", "00:45:00", "01:00:00")}
     expected -= {("a", "2024-01-01 00:15:00"), ("b", "2024-01-01 01:00:00")}
     assert got == expected
+
+
+def test_single_purpose_operators_agree_with_combined(spark):
+    rows = [("c", i, float((i * 7) % 11)) for i in range(1, 120)] + [("d", 1, 5.0)]
+    df = spark.createDataFrame(rows, "cell_id string, collection_timestamp int, dl double")
+    both = timeseries.add_lags_and_rolling(df, "dl")
+    split = timeseries.add_rolling(timeseries.add_lags(df, "dl"), "dl")
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, split.select(*both.columns).collect()))
