@@ -29,6 +29,16 @@ from cellpulse.session import ensure_checkpoint_dir
 
 GROWTH = 4.0
 SALT_BUCKETS = 16
+MAX_PER_CUBE = 64
+MIN_CUBE = 2.0 ** -30  # about 6 mm on the Earth's surface
+
+
+def _max_occupancy(locations: DataFrame, s: float) -> int:
+    """Most locations sharing one cube of edge ``s`` (one small aggregate)."""
+    per_cube = locations.groupBy(F.floor(F.col("qx") / s), F.floor(F.col("qy") / s),
+                                 F.floor(F.col("qz") / s)).count()
+    top = per_cube.agg(F.max("count")).first()[0]
+    return int(top or 0)
 
 
 def _unit_vector(lat: str, lon: str):
@@ -72,7 +82,12 @@ def nearest_cells(topology: DataFrame, k: int = 6, start_cube: float | None = No
         # Cube edge at which a uniform spread would put about k+1 points in
         # the 27 cubes around a location, refined 8x for clustered markets.
         uniform = math.sqrt(4 * math.pi * (k + 1) / (9.0 * max(1, total_candidates)))
-        start_cube = min(2.0, max(2.0 ** -20, uniform / 8.0))
+        start_cube = min(2.0, max(MIN_CUBE, uniform / 8.0))
+        # Then refine until no cube holds more than MAX_PER_CUBE locations,
+        # which bounds the first round's pairs per location even when a
+        # large share of the cells crowd into one small area.
+        while start_cube > MIN_CUBE and _max_occupancy(locations, start_cube) > MAX_PER_CUBE:
+            start_cube /= 2.0
 
     resolved_parts = []
     pending = locations

@@ -55,3 +55,17 @@ def test_relation_audit_flags(spark):
     assert out[("A", "A")]["is_self"] and out[("A", "A")]["reverse_present"]
     assert out[("A", "Z")]["neighbor_known"] is False and out[("A", "Z")]["distance_km"] is None
     assert math.isclose(out[("A", "B")]["distance_km"], _hav((1.0, 1.0), (1.0, 1.1)), rel_tol=1e-9)
+
+
+def test_dense_cluster_equals_brute_force(spark):
+    rnd = random.Random(11)
+    pts = {f"D{i:04d}": (40.0 + rnd.uniform(0, 3e-4), -74.0 + rnd.uniform(0, 3e-4)) for i in range(300)}
+    pts.update({f"R{i:02d}": (rnd.uniform(-60, 60), rnd.uniform(-180, 180)) for i in range(10)})
+    topo = spark.createDataFrame([(k, v[0], v[1]) for k, v in pts.items()],
+                                 "cell_id string, latitude double, longitude double")
+    got = {}
+    for r in spatial.nearest_cells(topo, 3).collect():
+        got.setdefault(r["cell_id"], []).append((r["rank"], r["neighbor_cell_id"]))
+    for cid in list(pts)[::7] + [f"R{i:02d}" for i in range(10)]:
+        want = [o for _, o in sorted((_hav(pts[cid], q), o) for o, q in pts.items() if o != cid)[:3]]
+        assert [o for _, o in sorted(got[cid])] == want, cid
