@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from cellpulse import schemas
 from cellpulse.functions import parsing
@@ -200,23 +201,57 @@ def active_event_features(readings: DataFrame, calendar: DataFrame,
             .drop("_hit"))
 
 
+def next_start_lookup(calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per (venue, day): that day's event starts plus the first start on a later day.
+
+    Days are generated only between consecutive start days of a venue, so
+    the table grows with the calendar's span, not with the readings. A
+    second, per-venue table holds the first start, for readings dated
+    before any start day.
+    """
+    starts = (calendar.filter(F.col("venue_id").isNotNull() & F.col("event_start_ts").isNotNull())
+              .select(F.col("venue_id").alias("_venue"), F.col("event_start_ts").alias("s"))
+              .distinct().withColumn("_d", F.to_date("s")))
+    per_day = starts.groupBy("_venue", "_d").agg(F.array_sort(F.collect_list("s")).alias("_same"),
+                                                 F.min("s").alias("_first"))
+    by_day = Window.partitionBy("_venue").orderBy("_d")
+    chained = per_day.withColumn("_next_first", F.lead("_first").over(by_day)) \
+        .withColumn("_next_day", F.lead("_d").over(by_day))
+    # Start days carry their own starts and the next day's first start; the
+    # days strictly between two start days carry only the next first start.
+    own = chained.select("_venue", F.col("_d").alias("_day"),
+                         F.when(F.col("_next_first").isNull(), F.col("_same"))
+                         .otherwise(F.concat("_same", F.array("_next_first"))).alias("_starts"))
+    gaps = (chained.filter(F.datediff("_next_day", "_d") > 1)
+            .select("_venue", F.explode(F.sequence(F.date_add("_d", 1), F.date_sub("_next_day", 1)))
+                    .alias("_day"), F.array("_next_first").alias("_starts")))
+    firsts = per_day.groupBy("_venue").agg(F.min("_d").alias("_first_day"),
+                                           F.min("_first").alias("_first_start"))
+    return own.unionByName(gaps), firsts
+
+
 def hours_to_next_event(readings: DataFrame, calendar: DataFrame,
                         ts: str = "collection_timestamp") -> DataFrame:
     """Hours from each reading to the earliest later event start at its venue.
 
-    Whole seconds / 3600, or -1.0 when no later event exists. Each venue's
-    start times form one sorted array (a dimension-sized lookup).
+    Whole seconds / 3600, or -1.0 when no later event exists. The lookup is
+    keyed by (venue, day), so a reading scans only one day's starts and the
+    next start after that day, however long the calendar grows.
     """
-    starts = (calendar.filter(F.col("venue_id").isNotNull() & F.col("event_start_ts").isNotNull())
-              .groupBy(F.col("venue_id").alias("_venue"))
-              .agg(F.array_sort(F.collect_set("event_start_ts")).alias("_starts")))
-    joined = readings.join(small_side(starts), readings["venue_id"] == starts["_venue"], "left")
+    days, firsts = next_start_lookup(calendar)
+    r = readings.withColumn("_rday", F.to_date(ts))
+    joined = (r.join(small_side(days), (r["venue_id"] == days["_venue"]) & (r["_rday"] == days["_day"]),
+                     "left").drop("_venue", "_day")
+              .join(small_side(firsts), F.col("venue_id") == firsts["_venue"], "left"))
     t = F.col(ts)
-    nxt = F.array_min(F.filter(F.coalesce(F.col("_starts"), F.array().cast("array<timestamp>")),
-                               lambda s: s > t))
+    from_day = F.array_min(F.filter(F.coalesce(F.col("_starts"), F.array().cast("array<timestamp>")),
+                                    lambda x: x > t))
+    before_calendar = F.when(F.col("_rday") < F.col("_first_day"), F.col("_first_start"))
+    nxt = F.coalesce(from_day, before_calendar)
     secs = F.unix_timestamp(nxt) - F.unix_timestamp(t)
     hours = F.when(nxt.isNotNull() & (secs > 0), secs / F.lit(3600.0)).otherwise(F.lit(-1.0))
-    return joined.withColumn("hours_to_next_event", hours).drop("_venue", "_starts")
+    return (joined.withColumn("hours_to_next_event", hours)
+            .drop("_venue", "_starts", "_rday", "_first_day", "_first_start"))
 
 
 def venue_event_pairs(readings: DataFrame, calendar: DataFrame,

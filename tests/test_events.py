@@ -102,3 +102,28 @@ def test_overlapping_pairs_match_brute_force(spark):
     want = {(a[0], b[0]) for a, b in itertools.combinations(sorted(rows), 2)
             if a[1] == b[1] and a[2] <= a[3] and b[2] <= b[3] and max(a[2], b[2]) <= min(a[3], b[3])}
     assert got == want
+
+
+def test_hours_to_next_event_across_days_and_before_calendar(spark):
+    import datetime as dt
+    import random
+    rnd = random.Random(9)
+    base = dt.datetime(2024, 1, 1)
+    events = []
+    for i in range(25):
+        s = base + dt.timedelta(hours=rnd.randrange(0, 24 * 40))
+        events.append((f"E{i}", "V1" if i % 3 else "V2", str(s), str(s + dt.timedelta(hours=2)), 1.0, 1))
+    cal = _calendar(spark, events)
+    times = [str(base + dt.timedelta(hours=rnd.randrange(-24 * 5, 24 * 50), minutes=15 * rnd.randrange(4)))
+             for _ in range(200)]
+    rows = [("c", v, t) for t in times for v in ("V1", "V2", "V3")]
+    r = spark.createDataFrame(rows, "cell_id string, venue_id string, t string") \
+        .withColumn("collection_timestamp", F.col("t").cast("timestamp"))
+    got = {(x["venue_id"], x["t"]): x["hours_to_next_event"] for x in ev.hours_to_next_event(r, cal).collect()}
+    for v in ("V1", "V2", "V3"):
+        starts = sorted(dt.datetime.fromisoformat(e[2]) for e in events if e[1] == v)
+        for t in times:
+            tt = dt.datetime.fromisoformat(t)
+            later = [s for s in starts if s > tt]
+            want = (later[0] - tt).total_seconds() // 1 / 3600.0 if later else -1.0
+            assert got[(v, t)] == want, (v, t)
