@@ -140,14 +140,18 @@ def training_rows(features: DataFrame) -> DataFrame:
 # DuckDB statements of the feature rows, for cross-checks. ``feature_readings``
 # holds one row per (cell, time) of passing non-outage readings whose copies
 # agree; ``features`` adds the window, neighbor and event columns.
-def feature_ctes_sql() -> str:
+def feature_ctes_sql(day: str | None = None, lookback_days: int = LOOKBACK_DAYS) -> str:
+    """Feature CTEs; with ``day`` the readings are cut to [day - lookback, day]
+    and the calendar is taken as of that batch date."""
     from cellpulse.plans.calendar import calendar_cte_sql
     from cellpulse.plans.common import CURATION_CTE_SQL
+    window = "" if day is None else (
+        f"AND collection_date BETWEEN DATE '{day}' - INTERVAL {lookback_days} DAY AND DATE '{day}'")
     counters = ", ".join(c for c in (
         "dl_prb_utilization_pct", "ul_prb_utilization_pct", "dl_throughput_mbps", "active_ue_count",
         "rrc_connected_avg", "volte_sessions_active", "handover_success_rate", "cqi_mean",
         "sinr_mean_db", "availability_pct"))
-    return f"""{CURATION_CTE_SQL}, {calendar_cte_sql()},
+    return f"""{CURATION_CTE_SQL}, {calendar_cte_sql(day)},
 feature_readings AS (
   SELECT cell_id, collection_timestamp, any_value(collection_date) AS collection_date,
          any_value(enb_id) AS enb_id, any_value(market) AS market, any_value(technology) AS technology,
@@ -156,7 +160,7 @@ feature_readings AS (
          any_value(dl_throughput_mbps) AS dl_throughput_mbps, any_value(active_ue_count) AS active_ue_count,
          any_value(rrc_connected_avg) AS rrc_connected_avg, any_value(availability_pct) AS availability_pct,
          any_value(is_outage) AS is_outage, any_value(is_saturated) AS is_saturated
-  FROM passing WHERE is_outage = false
+  FROM passing WHERE is_outage = false {window}
   GROUP BY cell_id, collection_timestamp
   HAVING count(DISTINCT [{counters}]::VARCHAR) = 1),
 lagged AS (
