@@ -96,6 +96,22 @@ def purge_cell(live_rows: DataFrame, cell_id) -> DataFrame:
     return live_rows.filter(F.col("cell_id").isNull() | (F.col("cell_id") != cell_id))
 
 
+def run_purge_cell(spark: SparkSession, live_path: str, cell_id: str) -> int:
+    """Delete one cell's rows from the live table at ``live_path``.
+
+    The kept rows are staged beside the table and read back before the
+    table is replaced, so it is never overwritten while being read. Running
+    it again leaves the same rows. Returns the rows kept.
+    """
+    from cellpulse.sources import sinks
+    staged = live_path.rstrip("/") + ".staged"
+    kept = purge_cell(spark.read.parquet(live_path), F.lit(cell_id))
+    parts = ["window_date"] if "window_date" in kept.columns else None
+    sinks.replace(kept, staged, parts)
+    sinks.replace(spark.read.parquet(staged), live_path, parts)
+    return spark.read.parquet(live_path).count()
+
+
 def purge_cell_live_rows(spark: SparkSession, base_dir: str, cell_id: str | None = None) -> DataFrame:
     """The live table without one cell's rows (default: its smallest cell)."""
     rows = live_window_features(spark, base_dir).persist()

@@ -94,3 +94,26 @@ def test_event_backfill_rewrites_store(spark, small_dir, scratch_dir):
                                          "active_surge_multiplier", "active_attendance")
     want = features.backfill_event_features(spark, small_dir)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_purge_rewrites_live_table(spark, scratch_dir):
+    from cellpulse.plans import streams
+    rows = [("a", "2024-01-01 00:00:00", 1.0), ("b", "2024-01-01 00:00:00", 2.0),
+            (None, "2024-01-01 00:05:00", 3.0), ("a", "2024-01-02 00:05:00", 4.0)]
+    live = (spark.createDataFrame(rows, "cell_id string, t string, v double")
+            .withColumn("window_start", F.col("t").cast("timestamp"))
+            .withColumn("window_date", F.to_date("window_start")).drop("t"))
+    path = os.path.join(scratch_dir, "live")
+    live.write.partitionBy("window_date").parquet(path)
+    assert streams.run_purge_cell(spark, path, "a") == 2
+    assert streams.run_purge_cell(spark, path, "a") == 2
+    left = sorted(((r["cell_id"] or ""), r["v"]) for r in spark.read.parquet(path).collect())
+    assert left == [("", 3.0), ("b", 2.0)]
+
+
+def test_published_messages_keep_null_fields(spark, scratch_dir):
+    from cellpulse.sources import files
+    df = spark.createDataFrame([("E1", None)], "event_id string, venue_id string")
+    files.publish_json(df, os.path.join(scratch_dir, "outbox"))
+    text = spark.read.text(os.path.join(scratch_dir, "outbox")).first()[0]
+    assert text == '{"event_id":"E1","venue_id":null}'
