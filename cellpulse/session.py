@@ -23,14 +23,43 @@ DEFAULT_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes`` on ``total_cores``.
+
+    The initial shuffle width aims at about 128 MB of input per post-shuffle
+    partition, kept between 3 and 20 tasks per core (shuffled bytes are far
+    below raw bytes once columns are pruned and aggregates combined map-side);
+    AQE then coalesces small stages to the same advisory size and splits
+    skewed partitions.
+    """
+    wanted = -(-int(input_bytes) // TARGET_PARTITION_BYTES)
+    width = min(20 * total_cores, max(3 * total_cores, wanted))
+    return {
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * TARGET_PARTITION_BYTES),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "cellpulse",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
+                  extra: dict[str, str] | None = None,
+                  input_bytes: int | None = None, total_cores: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults.
+
+    With ``input_bytes`` and ``total_cores`` the shuffle and scan sizes come
+    from ``scale_conf``; ``shuffle_partitions`` and ``extra`` override them.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if input_bytes and total_cores:
+        conf.update(scale_conf(input_bytes, total_cores))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

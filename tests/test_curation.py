@@ -88,3 +88,12 @@ def test_schema_report_flags_required_nulls(spark):
     assert rep["availability_pct"]["violation"] is True
     assert rep["active_ue_count"]["data_type"] == "INT"
     assert [rep[c]["position"] for c in ("cell_id", "load_ts")] == [1, 16]
+
+
+def test_scale_conf_sizes_shuffles_by_input():
+    from cellpulse.session import scale_conf
+    small = scale_conf(10 * 1024 * 1024, 8)
+    big = scale_conf(100 * 1024 ** 4, 4000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert big["spark.sql.shuffle.partitions"] == str(20 * 4000)
+    assert scale_conf(64 * 1024 ** 3, 100)["spark.sql.shuffle.partitions"] == "512"
