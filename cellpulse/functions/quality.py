@@ -28,7 +28,7 @@ def dq_reason(cell_id: Column | None = None, dl: Column | None = None,
 
     Order: null id, malformed id, DL load outside [0, 100] or NaN,
     availability likewise, then a missing DL, availability or time. Every
-    row gets exactly one verdict, so clean + rejected = input.
+    row gets exactly one outcome, so clean + rejected = input.
     """
     cell_id = F.col("cell_id") if cell_id is None else cell_id
     dl = F.col("dl_prb_utilization_pct") if dl is None else dl

@@ -1,7 +1,7 @@
 """Curation of raw PM readings: parse, enrich, validate, split, conform.
 
 The flow is one narrow projection over the raw rows plus one broadcast join
-with topology; the quality verdict is a single column, so the curated and
+with topology; the quality outcome is a single column, so the curated and
 quarantined outputs are two complementary filters of the same plan and
 every raw row lands in exactly one of them.
 """

@@ -16,7 +16,7 @@ from cellpulse.sources import sinks
 
 
 def curate_pm_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every raw reading row with its parsed values and quality verdict.
+    """Every raw reading row with its parsed values and quality outcome.
 
     Passing rows carry the batch health flags; rejected rows carry the first
     failing rule in ``dq_failure_reason`` and NULL flags.
@@ -54,7 +54,7 @@ def conform_curated_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 def dq_failure_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected rows per raw-file month and reason, with their share of the month.
 
-    One aggregation on (month, verdict); the month totals are a window over
+    One aggregation on (month, outcome); the month totals are a window over
     that small result, not a second pass over the readings.
     """
     rows = curation_rows(spark, base_dir).withColumn("file_month", F.substring("file_name", 1, 7))
