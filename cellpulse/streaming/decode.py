@@ -22,7 +22,7 @@ def _is_json_object(value) -> F.Column:
     return F.json_object_keys(value).isNotNull() & trimmed.endswith(F.lit("}"))
 
 
-def json_verdict(messages: DataFrame) -> DataFrame:
+def flag_valid_json(messages: DataFrame) -> DataFrame:
     """Messages with ``_ok``: whether ``value`` is one valid JSON object."""
     return messages.withColumn("_ok", F.coalesce(_is_json_object(F.col("value")), F.lit(False)))
 
@@ -34,7 +34,7 @@ def decode_json_readings(messages: DataFrame) -> DataFrame:
     type are NULL; unknown fields are ignored. Date and time are read as UTC
     with an optional trailing ``Z``.
     """
-    ok = json_verdict(messages).filter("_ok")
+    ok = flag_valid_json(messages).filter("_ok")
     data = F.from_json(F.col("value"), schemas.PM_MESSAGE_TEXT)
     parsed = ok.select(*[c for c in ("msg_partition", "msg_offset") if c in messages.columns],
                        data.alias("d"))
@@ -52,7 +52,7 @@ def decode_json_readings(messages: DataFrame) -> DataFrame:
 
 def json_rejects(messages: DataFrame) -> DataFrame:
     """Messages whose payload is not one valid JSON object, kept as sent."""
-    return (json_verdict(messages).filter(~F.col("_ok"))
+    return (flag_valid_json(messages).filter(~F.col("_ok"))
             .select("msg_partition", "msg_offset", "msg_ts", "value",
                     F.lit(REASON_MALFORMED_JSON).alias("reason")))
 
