@@ -46,10 +46,14 @@ def split_counters(text: Column, counters: list[tuple[str, object]],
 
 
 def cell_from_ldn(ldn: Column | str) -> Column:
-    """The text after ``CellID=`` in a managed-object name, case and spaces kept."""
+    """The text after ``CellID=`` in a managed-object name, case and spaces kept.
+
+    NULL only for a NULL name; a name without the prefix gives an empty id,
+    which the quality rules reject as malformed.
+    """
     col = F.col(ldn) if isinstance(ldn, str) else ldn
     pos = F.instr(col, "CellID=")
-    return F.when(pos > 0, F.substring(col, pos + 7, 1 << 20))
+    return F.when(pos > 0, F.substring(col, pos + 7, 1 << 20)).when(col.isNotNull(), F.lit(""))
 
 
 def derived_enb_id(cell_id: Column | str, sectors_per_site: int = 3,

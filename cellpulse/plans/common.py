@@ -69,7 +69,8 @@ CURATION_CTE_SQL = f"""
 curation_parsed AS (
   SELECT file_name,
     CASE WHEN strpos(meas_obj_ldn, 'CellID=') > 0
-         THEN substr(meas_obj_ldn, strpos(meas_obj_ldn, 'CellID=') + 7) END AS cell_id,
+         THEN substr(meas_obj_ldn, strpos(meas_obj_ldn, 'CellID=') + 7)
+         WHEN meas_obj_ldn IS NOT NULL THEN '' END AS cell_id,
     CASE WHEN regexp_matches(suspect_flag, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?$')
          THEN coalesce(try_strptime(suspect_flag, '%Y-%m-%dT%H:%M:%S'),
                        try_strptime(suspect_flag, '%Y-%m-%dT%H:%M:%S.%f')) END AS collection_timestamp,

@@ -46,11 +46,12 @@ def test_quality_reasons_first_failure_wins(spark):
         ("f", "CellID=CELL000002", "NaN 1 1 1 1 1 1 1 1 100", "2024-01-01T00:45:00"),
         ("f", "CellID=CELL000002", "5 1 1 1 1 1 1 1 1 101", "2024-01-01T00:45:00"),
         ("f", "CellID=CELL000002", "5 1 1 1 1 1 1 1 1 97", None),
+        ("f", "", "5 1 1 1 1 1 1 1 1 97", "2024-01-01T00:45:00"),
     ])
     got = [r["dq_failure_reason"] for r in curation.curate(raw, _topology(spark)).collect()]
     assert got == [None, None, quality.REASON_DL_RANGE, quality.REASON_MISSING,
                    quality.REASON_BAD_ID, quality.REASON_NULL_ID, quality.REASON_DL_RANGE,
-                   quality.REASON_AVAIL_RANGE, quality.REASON_MISSING]
+                   quality.REASON_AVAIL_RANGE, quality.REASON_MISSING, quality.REASON_BAD_ID]
 
 
 def test_health_profiles(spark):
