@@ -55,4 +55,8 @@ ORACLE_SQL = {
     "pm_json_rejects": streams.PM_JSON_REJECTS_SQL,
     "stream_batch_reconcile": streams.STREAM_BATCH_RECONCILE_SQL,
     "core_node_daily_load": core.CORE_NODE_DAILY_LOAD_SQL,
+    "live_window_features": streams.LIVE_WINDOW_FEATURES_SQL,
+    "latest_live_windows": streams.LATEST_LIVE_WINDOWS_SQL,
+    "purge_cell_live_rows": streams.PURGE_CELL_LIVE_ROWS_SQL,
+    "live_windows_at_active_events": streams.LIVE_WINDOWS_AT_ACTIVE_EVENTS_SQL,
 }

@@ -265,3 +265,56 @@ LEFT JOIN agree a USING (cell_id, collection_timestamp)"""
 
 
 STREAM_BATCH_RECONCILE_SQL = _reconcile_sql()
+
+
+def _live_sql() -> str:
+    """DuckDB statement of the live windows: watermark per payload, three
+    15-minute windows per line, emitted up to the final watermark."""
+    accepted = CURATE_TOWER_CSV_STREAM_SQL
+    return f"""acc AS ({accepted}),
+per_payload AS (SELECT msg_offset, max(collection_timestamp) AS pmax FROM acc GROUP BY msg_offset),
+marks AS (SELECT msg_offset, max(pmax) OVER (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING
+                                              AND 1 PRECEDING) - INTERVAL 1 MINUTE AS wm FROM per_payload),
+spread_lines AS (
+  SELECT a.*, to_timestamp(floor(epoch(a.collection_timestamp) / 300) * 300)::TIMESTAMP
+              - INTERVAL (k * 5) MINUTE AS window_start
+  FROM acc a, range(3) r(k)),
+counted AS (SELECT s.* FROM spread_lines s JOIN marks m USING (msg_offset)
+            WHERE m.wm IS NULL OR s.window_start + INTERVAL 15 MINUTE > m.wm),
+live AS (
+  SELECT cell_id, window_start, window_start + INTERVAL 15 MINUTE AS window_end,
+         avg(ul_prb_utilization_pct) AS rolling_ul_utilization_pct,
+         avg(dl_throughput_mbps) AS rolling_dl_throughput_mbps,
+         avg(active_ue_count) AS rolling_active_ue_count
+  FROM counted GROUP BY cell_id, window_start
+  HAVING window_start + INTERVAL 15 MINUTE
+         <= (SELECT max(collection_timestamp) - INTERVAL 1 MINUTE FROM acc))"""
+
+
+LIVE_WINDOW_FEATURES_SQL = f"WITH {_live_sql()} SELECT * FROM live"
+
+LATEST_LIVE_WINDOWS_SQL = f"""WITH {_live_sql()}
+SELECT cell_id, CAST(rank AS INTEGER) AS rank, window_start,
+       timezone('{DISPLAY_ZONE}', window_start::TIMESTAMPTZ)::TIMESTAMP AS local_window_start,
+       rolling_ul_utilization_pct, rolling_dl_throughput_mbps, rolling_active_ue_count
+FROM (SELECT *, row_number() OVER (PARTITION BY cell_id ORDER BY window_start DESC) AS rank FROM live)
+WHERE rank <= 3"""
+
+PURGE_CELL_LIVE_ROWS_SQL = f"""WITH {_live_sql()}
+SELECT * FROM live WHERE cell_id IS NULL OR cell_id <> (SELECT min(cell_id) FROM live)"""
+
+
+def _alert_sql() -> str:
+    from cellpulse.plans.calendar import _MEGA_CTE_SQL
+    return f"""WITH {_live_sql()}, {_MEGA_CTE_SQL},
+topo AS (SELECT DISTINCT cell_id, market, special_venue_id FROM topology),
+active AS (SELECT * FROM mega WHERE event_start_ts <= TIMESTAMP '{DEMO_AS_OF}'
+                                AND TIMESTAMP '{DEMO_AS_OF}' <= event_end_ts)
+SELECT l.cell_id, t.market, a.event_id, a.event_name, a.expected_attendance,
+       l.rolling_ul_utilization_pct, l.rolling_active_ue_count, l.window_start
+FROM live l JOIN topo t USING (cell_id) JOIN active a ON a.venue_id = t.special_venue_id
+ORDER BY l.window_start DESC, l.rolling_ul_utilization_pct DESC NULLS LAST, l.cell_id, a.event_id
+LIMIT 5"""
+
+
+LIVE_WINDOWS_AT_ACTIVE_EVENTS_SQL = _alert_sql()
