@@ -55,3 +55,21 @@ def load_events_calendar(spark: SparkSession, json_path: str, table_path: str) -
     df = files.read_events_json(spark, json_path)
     sinks.replace(df, table_path)
     return spark.read.parquet(table_path)
+
+
+# DuckDB statements of the export manifests, for cross-checks.
+def _manifest_sql() -> str:
+    from cellpulse.plans.common import CURATION_CTE_SQL
+    return f"""WITH {CURATION_CTE_SQL}
+SELECT cell_id, strftime(collection_timestamp, '%Y-%m') AS month, count(*) AS rows
+FROM passing GROUP BY ALL"""
+
+
+EXPORT_PM_XML_SQL = _manifest_sql()
+
+EXPORT_CORE_CSV_SQL = """SELECT CASE WHEN regexp_matches(collection_timestamp,
+         '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$')
+       THEN strftime(coalesce(try_strptime(collection_timestamp, '%Y-%m-%dT%H:%M:%S'),
+                              try_strptime(collection_timestamp, '%Y-%m-%dT%H:%M:%S.%f')), '%Y-%m') END AS month,
+       count(*) AS rows
+FROM core_counters GROUP BY ALL"""

@@ -5,8 +5,8 @@ names. They restate the rules independently of the Spark code, so the two
 can be compared row for row.
 """
 
-from cellpulse.plans import (calendar, core, curation, event_impact, features, kpis, network,
-                             streams)
+from cellpulse.plans import (calendar, core, curation, event_impact, exports, features, kpis, ml,
+                             network, streams)
 
 ORACLE_SQL = {
     "curate_pm_files": curation.CURATE_PM_FILES_SQL,
@@ -59,4 +59,7 @@ ORACLE_SQL = {
     "latest_live_windows": streams.LATEST_LIVE_WINDOWS_SQL,
     "purge_cell_live_rows": streams.PURGE_CELL_LIVE_ROWS_SQL,
     "live_windows_at_active_events": streams.LIVE_WINDOWS_AT_ACTIVE_EVENTS_SQL,
+    "export_pm_xml": exports.EXPORT_PM_XML_SQL,
+    "export_core_csv": exports.EXPORT_CORE_CSV_SQL,
+    "oversample_positives": ml.OVERSAMPLE_POSITIVES_SQL,
 }

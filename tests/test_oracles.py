@@ -6,8 +6,8 @@ import os
 import duckdb
 import pytest
 
-from cellpulse.plans import (calendar, core, curation, event_impact, features, kpis, network,
-                             streams)
+from cellpulse.plans import (calendar, core, curation, event_impact, exports, features, kpis, ml,
+                             network, streams)
 
 CASES = {
     "curate_pm_files": (curation.curate_pm_files, curation.CURATE_PM_FILES_SQL),
@@ -63,6 +63,9 @@ CASES = {
     "purge_cell_live_rows": (streams.purge_cell_live_rows, streams.PURGE_CELL_LIVE_ROWS_SQL),
     "live_windows_at_active_events": (streams.live_windows_at_active_events,
                                       streams.LIVE_WINDOWS_AT_ACTIVE_EVENTS_SQL),
+    "export_pm_xml": (exports.export_pm_xml, exports.EXPORT_PM_XML_SQL),
+    "export_core_csv": (exports.export_core_csv, exports.EXPORT_CORE_CSV_SQL),
+    "oversample_positives": (ml.oversample_positives, ml.OVERSAMPLE_POSITIVES_SQL),
 }
 
 
