@@ -218,7 +218,7 @@ SELECT cell_id, collection_timestamp, CAST(ul_prb_utilization_pct AS DOUBLE) AS
        CAST(ul_prb_utilization_pct AS DOUBLE) - CAST(prb_lag_1 AS DOUBLE) AS velocity,
        (CAST(ul_prb_utilization_pct AS DOUBLE) - CAST(prb_lag_1 AS DOUBLE))
          - (CAST(prb_lag_1 AS DOUBLE) - CAST(prb_lag_4 AS DOUBLE)) AS acceleration,
-       active_event_flag, active_surge_multiplier, hour_sin, hour_cos, 0.0 AS label
+       active_event_flag, active_surge_multiplier, hour_sin, hour_cos, CAST(0.0 AS DOUBLE) AS label
 FROM features_events WHERE ul_prb_utilization_pct <= 100 AND dl_prb_utilization_pct <= 100"""
 
 CELL_FEATURE_LOOKUP_SQL = f"""WITH {feature_ctes_sql()}

@@ -242,7 +242,8 @@ decoded AS (
 INGEST_PM_JSON_STREAM_SQL = f"WITH {_json_messages_sql()} SELECT * FROM decoded"
 
 PM_JSON_REJECTS_SQL = f"""WITH {_json_messages_sql()}
-SELECT msg_partition, msg_offset, msg_ts, value, 'MALFORMED: invalid JSON' AS reason
+SELECT msg_partition, msg_offset, timezone('UTC', msg_ts) AS msg_ts, value,
+       'MALFORMED: invalid JSON' AS reason
 FROM judged_messages WHERE NOT ok"""
 
 
