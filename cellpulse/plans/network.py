@@ -29,7 +29,8 @@ def missing_neighbor_relations(spark: SparkSession, base_dir: str, k: int = 6) -
     """Nearest cells not configured as neighbors (direction matters)."""
     near = spatial.nearest_cells(topology(spark, base_dir), k)
     configured = _edges(spark, base_dir).select("cell_id", "neighbor_cell_id").distinct()
-    return near.join(configured, ["cell_id", "neighbor_cell_id"], "left_anti")
+    return near.join(configured, ["cell_id", "neighbor_cell_id"], "left_anti").select(
+        "cell_id", "rank", "neighbor_cell_id", "distance_km")
 
 
 def neighbor_relation_audit(spark: SparkSession, base_dir: str) -> DataFrame:
