@@ -104,3 +104,22 @@ def run_tower_streams(payloads: DataFrame, topology: DataFrame, archive_path: st
                       .option("checkpointLocation", f"{checkpoint}/live")
                       .partitionBy("window_date").outputMode("append"), trigger).start()
     return [archive, rejects, live_q]
+
+
+def await_any(spark: SparkSession, queries: list[StreamingQuery],
+              timeout_seconds: float | None = None) -> None:
+    """Block until any of the session's stream queries ends, then stop the rest.
+
+    The archive, reject and live queries share one source definition but
+    commit independently; a failure in one stops the others so the tables
+    do not drift apart silently. The failing query's error is re-raised.
+    """
+    try:
+        if timeout_seconds is None:
+            spark.streams.awaitAnyTermination()
+        else:
+            spark.streams.awaitAnyTermination(int(max(1, timeout_seconds)))
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()

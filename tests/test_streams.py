@@ -115,9 +115,13 @@ def test_tower_stream_job_matches_replay(spark, scratch_dir, small_dir):
     stream = (spark.readStream.schema(payloads.schema).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(src))
     out = {k: os.path.join(scratch_dir, k) for k in ("archive", "rejects", "live", "ckpt")}
-    for q in jobs.run_tower_streams(stream, topo, out["archive"], out["rejects"], out["live"],
-                                    out["ckpt"], trigger="availableNow"):
+    running = jobs.run_tower_streams(stream, topo, out["archive"], out["rejects"], out["live"],
+                                     out["ckpt"], trigger="availableNow")
+    for q in running:
         q.awaitTermination()
+    spark.streams.resetTerminated()
+    jobs.await_any(spark, running, timeout_seconds=1)
+    assert not any(q.isActive for q in running)
     static = spark.createDataFrame(rows, payloads.schema)
     want = live.replay_live_windows(jobs.curated_tower_readings(static, topo))
     got = spark.read.parquet(out["live"]).drop("window_date")
