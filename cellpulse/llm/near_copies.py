@@ -11,8 +11,8 @@ sets agree on at least one whole filled segment.
   nearly all documents before anything is compared. Of the others, only the
   rarest codes are looked up, as many as H asks for, so passages that many
   documents share cost little.
-* What is left is compared in full: first every set with the one that shares
-  most codes among the first of their owners, then only sets that are still in
+* What is left is compared in full: first every set with the most
+  typical one that shares many of its codes, then only sets that are still in
   different components.
 """
 
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellpulse.llm.links import components, stored
@@ -33,7 +33,7 @@ from cellpulse.llm.texts import id_and_text, map_columns, table
 #: Words in a shingle.
 WORDS = 5
 #: Largest set of the first size band; the bands' ends double.
-FIRST_BAND = 32
+FIRST_BAND = 256
 REMEMBERED = 500_000
 
 
@@ -88,14 +88,25 @@ def segment_codes(found: np.ndarray, band: int) -> np.ndarray:
     return mixed(np.add.reduceat(mixed(found + np.uint64(band)), starts) ^ (place[starts] * MIX))
 
 
-def codes_by_scheme(found: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each scheme in which a partner may lie: the codes, and how many shared nowhere rule one out."""
+def codes_by_scheme(found: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each scheme in which a partner may lie: two bounds on unshared codes, and the codes.
+
+    With as many unshared codes as the first number, a set has no partner. With
+    more than the second it need not look for one, as the partner will. In the
+    smallest band codes are single shingles: a partner lacks at most a quarter of
+    them, and of two partners one has at most a seventh that no other set has.
+    """
     size = len(found)
     band = band_of(size)
     top, partner = FIRST_BAND << band, 4 * size // 3
-    yield (size + min(top, partner)) // 7 + 1, segment_codes(found, band)
-    if partner > top:
-        yield (size + partner) // 7 + 1, segment_codes(found, band + 1)
+    apart = (size + min(top, partner)) // 7
+    if size and not band:
+        yield size // 4 + 1, size // 7, segment_codes(found, 0)
+    elif size:
+        yield apart + 1, apart, segment_codes(found, band)
+    if size and partner > top:
+        apart = (size + partner) // 7
+        yield apart + 1, apart, segment_codes(found, band + 1)
 
 
 def with_shingles(docs: DataFrame, schema: str, rows) -> DataFrame:
@@ -112,24 +123,27 @@ def set_digests(docs: DataFrame) -> DataFrame:
         (doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()))])
 
 
-def set_codes(text: str) -> tuple[bytes, list[tuple[int, np.ndarray]]]:
+def set_codes(text: str) -> tuple[bytes, list[tuple[int, int, np.ndarray]]]:
     found = shingles(text)
     return xxhash.xxh3_128_digest(found.tobytes()), list(codes_by_scheme(found))
 
 
 def candidates(docs: DataFrame, first_of: DataFrame) -> DataFrame:
-    """Codes by which distinct sets may find partners: ``doc_id``, ``code``, ``owners``, ``probe``.
+    """Codes by which distinct sets may find partners: ``doc_id``, ``code``, ``weight``, ``probe``.
 
     ``first_of`` has the ``first`` document of every set that has copies. A
     ``probe`` is one of the rarest codes that a set must look up; a partner owns
-    at least one of them.
+    at least one of them. ``weight`` sums up how many owners the set's codes have:
+    it is largest for the text from which others were made.
     """
     own = Window.partitionBy("doc_id", "wide")
     found = shared_codes(docs, set_codes).join(first_of.hint("shuffle_hash"), "doc_id", "left_anti")
     return (found.withColumn("shared", F.count(F.lit(1)).over(own))
             .withColumn("nth", F.row_number().over(own.orderBy("owners", "code")))
-            .withColumn("look_up", F.col("needed") - (F.col("codes") - F.col("shared")))
-            .select("doc_id", "code", "owners", (F.col("nth") <= F.col("look_up")).alias("probe"),
+            .withColumn("look_up", F.col("spare") + F.col("shared"))
+            .withColumn("weight", F.sum("owners").over(own))
+            .withColumn("probe", (F.col("nth") <= F.col("look_up")) & (F.col("asks") + F.col("shared") >= 0))
+            .select("doc_id", "code", "weight", "probe",
                     (F.col("look_up") > 0).alias("open"))
             .where("open").drop("open"))
 
@@ -143,44 +157,55 @@ def linked(one: bytes, other: bytes) -> bool:
     return 100 * common >= 75 * (len(a) + len(b) - common)
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough."""
+def similar(one: str, other: str) -> Column:
+    """Whether the sets in two binary columns are linked."""
     @F.pandas_udf("boolean")
-    def are_linked(one: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([linked(a, b) for a, b in zip(one, other)])
+    def are_linked(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([linked(x, y) for x, y in zip(a, b)])
 
-    return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .where(are_linked("set_a", "set_b")).select("a", "b"))
+    return are_linked(one, other)
 
 
-def link_sets(docs: DataFrame, digests: DataFrame) -> DataFrame:
-    """``id`` and ``component`` for distinct sets that have a partner among other sets."""
-    copies = (digests.where("n_shingles > 0")
-              .withColumn("first", F.min("doc_id").over(Window.partitionBy("digest")))
-              .where("doc_id > first").select("doc_id"))
-    codes = stored(candidates(docs, copies), "codes")
-    ids = codes.select("doc_id").distinct()
-    sets = stored(with_shingles(docs.join(ids.hint("shuffle_hash"), "doc_id"), "doc_id long, shingles binary",
-                                lambda doc_id, found: [(doc_id, found.tobytes())])
-                  .dropDuplicates(["doc_id"]), "shingles")
-    firsts = codes.groupBy("code").agg(F.min("doc_id").alias("hub"))
-    votes = (codes.join(firsts, "code").where("doc_id > hub").groupBy("doc_id", "hub")
-             .agg(F.count(F.lit(1)).alias("votes")))
-    stars = (votes.groupBy("doc_id").agg(F.max_by("hub", F.struct("votes", "hub")).alias("hub"))
-             .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-    links = stored(verified(stars, sets), "links")
-    known = components(links)
-    # Codes whose owners are in one component already need no further look.
+def nearest_hubs(codes: DataFrame) -> DataFrame:
+    """For each set (``doc_id``) the ``hub`` that shares most codes: a code's hub is its heaviest owner."""
+    firsts = codes.groupBy("code").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("hub"))
+    votes = codes.join(firsts, "code").groupBy("doc_id", "hub").agg(
+        F.when(F.col("doc_id") == F.col("hub"), 0).otherwise(F.count(F.lit(1))).alias("votes"))
+    return votes.groupBy("doc_id").agg(F.max_by("hub", F.struct("votes", "hub")).alias("hub"))
+
+
+def still_apart(codes: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets in different components that may be linked."""
     placed = (codes.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed_codes = placed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("code")
-    apart = placed.join(mixed_codes, "code")
+    open_codes = (placed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                  .where("low < high").select("code"))
+    apart = placed.join(open_codes, "code")
     asked = apart.where("probe").select("code", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
     others = apart.select("code", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
-    pairs = (asked.join(others, "code").where("of_a <> of_b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return components(links.union(verified(pairs, sets)))
+    return (asked.join(others, "code").where("of_a <> of_b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def link_sets(docs: DataFrame, digests: DataFrame) -> DataFrame:
+    """``id`` and ``component`` for distinct sets that have a partner among other sets."""
+    firsts = digests.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"),
+                                                                   F.count(F.lit(1)).alias("size"))
+    copies = digests.join(firsts.where("size > 1"), "digest").where("doc_id > first").select("doc_id")
+    codes = stored(candidates(docs, copies), "codes")
+    hubs = stored(nearest_hubs(codes), "hubs")
+    sets = stored(with_shingles(docs.join(hubs.select("doc_id").hint("shuffle_hash"), "doc_id"),
+                                "doc_id long, shingles binary",
+                                lambda doc_id, found: [(doc_id, found.tobytes())]), "shingles")
+    near = hubs.where("doc_id <> hub")
+    hub_sets = sets.join(near.select(F.col("hub").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    links = stored(sets.toDF("a", "set_a").join(near.toDF("a", "b"), "a").join(hub_sets.toDF("b", "set_b"), "b")
+                   .where(similar("set_a", "set_b")).select("a", "b"), "links")
+    pairs = stored(still_apart(codes, components(links)), "pairs")
+    some = sets.join(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "doc_id", "left_semi")
+    more = (pairs.join(some.toDF("a", "set_a"), "a").join(some.toDF("b", "set_b"), "b")
+            .where(similar("set_a", "set_b")).select("a", "b"))
+    return components(links.union(more))
 
 
 def near_copy_components(docs: DataFrame) -> DataFrame:

@@ -63,10 +63,10 @@ def anchors(raw: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np
         yield hashes[place[first]], place[first] + base, first + base, last + base
 
 
-def anchor_codes(text: str) -> tuple[bytes, list[tuple[int, np.ndarray]]]:
+def anchor_codes(text: str) -> tuple[bytes, list[tuple[int, int, np.ndarray]]]:
     raw = text.encode()
     found = [a[0] for a in anchors(raw)]
-    return xxhash.xxh3_128_digest(raw), [(0, np.unique(np.concatenate(found)))] if found else []
+    return xxhash.xxh3_128_digest(raw), [(0, 0, np.unique(np.concatenate(found)))] if found else []
 
 
 def common(a: bytes, b: bytes, known: int) -> int:
@@ -139,10 +139,9 @@ def suffix_runs(docs: DataFrame, buckets: int) -> DataFrame:
     def rows(ids: list, texts: list, codes: list) -> Iterator[tuple]:
         runs: dict[int, dict[Suffix, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for doc_id, text, wanted in zip(ids, texts, codes):
-            raw, wanted = text.encode(), np.sort(np.array(wanted, np.int64).view(np.uint64))
+            raw, wanted = text.encode(), np.array(wanted, np.int64).astype(np.uint32)
             for hashes, *places in anchors(raw):
-                at = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
-                hit = wanted[at] == hashes
+                hit = np.isin(hashes.astype(np.uint32), wanted)
                 bucket = (((hashes[hit] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).tolist()
                 for b, anchor, first, last in zip(bucket, *(p[hit].tolist() for p in places)):
                     key = raw[anchor:last + WINDOW] + raw[first:anchor]
