@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-# ISO local date-time with an optional fraction of up to six digits; the
+# ISO local date-time with an optional fraction, of which six digits count; the
 # appended 'Z' makes the instant UTC whatever the session time zone is.
 _ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"
 
@@ -20,15 +20,18 @@ def utc_timestamp(text: Column | str, allow_zone_suffix: bool = False) -> Column
     col = F.col(text) if isinstance(text, str) else text
     if allow_zone_suffix:
         col = F.regexp_replace(col, "Z$", "")
-    return F.try_to_timestamp(F.concat(col, F.lit("Z")), F.lit(_ISO_UTC))
+    micros = F.regexp_replace(col, r"(\.\d{6})\d+$", "$1")
+    return F.try_to_timestamp(F.concat(micros, F.lit("Z")), F.lit(_ISO_UTC))
 
 
 def to_number(text: Column, dtype) -> Column:
     """Cast counter text; integer counters accept whole decimals like ``96.0``.
 
     Integer text goes through DOUBLE so that vendors writing ``96.0`` are
-    read as 96; a fractional or out-of-range value gives NULL.
+    read as 96; a fractional or out-of-range value gives NULL. So does a number
+    with a type suffix such as ``96d``, which a plain cast would accept.
     """
+    text = F.when(~text.rlike(r"[\d.][dDfF]\s*$"), text)
     if isinstance(dtype, IntegerType):
         as_double = text.try_cast(DoubleType())
         whole = (as_double == F.floor(as_double)) & \
@@ -37,14 +40,6 @@ def to_number(text: Column, dtype) -> Column:
     return text.try_cast(dtype)
 
 
-def split_counters(text: Column, counters: list[tuple[str, object]],
-                   sep: str = " ") -> list[Column]:
-    """Positional counters from a separated string, missing tokens NULL."""
-    parts = F.split(text, sep)
-    return [to_number(F.get(parts, i), dtype).alias(name)
-            for i, (name, dtype) in enumerate(counters)]
-
-
 def cell_from_ldn(ldn: Column | str) -> Column:
     """The text after ``CellID=`` in a managed-object name, case and spaces kept.
 
@@ -53,7 +48,7 @@ def cell_from_ldn(ldn: Column | str) -> Column:
     """
     col = F.col(ldn) if isinstance(ldn, str) else ldn
     pos = F.instr(col, "CellID=")
-    return F.when(pos > 0, F.substring(col, pos + 7, 1 << 20)).when(col.isNotNull(), F.lit(""))
+    return F.when(pos > 0, F.substr(col, pos + 7)).when(col.isNotNull(), F.lit(""))
 
 
 def derived_enb_id(cell_id: Column | str, sectors_per_site: int = 3,

@@ -24,19 +24,6 @@ TOPOLOGY_ENRICH_COLUMNS = {
 }
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the session's cores.
-
-    Large inputs already arrive in many splits and pass through unchanged;
-    a small file with a couple of row groups would otherwise run the whole
-    CPU-heavy parse on one or two cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_raw_rows(raw: DataFrame, counters=None) -> DataFrame:
     """Raw measValue rows -> cell, UTC time and typed counters.
 
@@ -54,7 +41,7 @@ def parse_raw_rows(raw: DataFrame, counters=None) -> DataFrame:
         parsing.cell_from_ldn("meas_obj_ldn").alias("cell_id"),
         parsing.utc_timestamp("suspect_flag").alias("collection_timestamp"),
         F.split(F.col("meas_results"), " ").alias("_parts"))
-    once = spread(raw).select(*keep, F.inline(F.array(stage1)))
+    once = raw.select(*keep, F.inline(F.array(stage1)))
     parts = F.col("_parts")
     typed = [parsing.to_number(F.get(parts, i), dtype).alias(name)
              for i, (name, dtype) in enumerate(counters)]

@@ -152,7 +152,7 @@ def readings_in_events(readings: DataFrame, calendar: DataFrame,
     r = readings.withColumn("_day", F.to_date(ts))
     cond = ((r["venue_id"] == ev["_venue"]) & (r["_day"] == ev["_day"])
             & (ev["ev_event_start_ts"] <= r[ts]) & (r[ts] <= ev["ev_event_end_ts"]))
-    return r.join(small_side(ev), cond, "inner").drop("_venue", "_day")
+    return r.join(ev, cond, "inner").drop("_venue", "_day")
 
 
 def strongest_active_event(readings: DataFrame, calendar: DataFrame,
@@ -180,7 +180,7 @@ def strongest_active_event(readings: DataFrame, calendar: DataFrame,
         .otherwise(0))
     per_day = per_day.select("_venue", "_day", sorted_events.alias("_events"))
     r = readings.withColumn("_day", F.to_date(ts))
-    joined = r.join(small_side(per_day),
+    joined = r.join(per_day,
                     (r["venue_id"] == per_day["_venue"]) & (r["_day"] == per_day["_day"]), "left")
     t = F.col(ts)
     covering = F.filter("_events", lambda e: (e["s"] <= t) & (t <= e["e"]))
@@ -240,7 +240,7 @@ def hours_to_next_event(readings: DataFrame, calendar: DataFrame,
     """
     days, firsts = next_start_lookup(calendar)
     r = readings.withColumn("_rday", F.to_date(ts))
-    joined = (r.join(small_side(days), (r["venue_id"] == days["_venue"]) & (r["_rday"] == days["_day"]),
+    joined = (r.join(days, (r["venue_id"] == days["_venue"]) & (r["_rday"] == days["_day"]),
                      "left").drop("_venue", "_day")
               .join(small_side(firsts), F.col("venue_id") == firsts["_venue"], "left"))
     t = F.col(ts)
@@ -264,7 +264,7 @@ def venue_event_pairs(readings: DataFrame, calendar: DataFrame,
     """
     ev = calendar.filter(F.col("venue_id").isNotNull()).select(
         F.col("venue_id").alias("_venue"), "event_id", F.col("event_start_ts").alias("_start"))
-    joined = readings.join(small_side(ev), readings["venue_id"] == ev["_venue"], "left")
+    joined = readings.join(ev, readings["venue_id"] == ev["_venue"], "left")
     secs = F.unix_timestamp("_start") - F.unix_timestamp(ts)
     hours = F.when(F.col("event_id").isNotNull() & (secs > 0), secs / F.lit(3600.0)) \
         .otherwise(F.lit(-1.0))

@@ -14,7 +14,6 @@ Shuffle plan for ``build_features`` over unique readings R:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -65,11 +64,10 @@ def build_features(readings: DataFrame, edges: DataFrame, topology: DataFrame,
                    calendar: DataFrame) -> DataFrame:
     """The feature store rows for unique readings in the curated layout.
 
-    The readings feed both the neighbor branch and the main window; they are
-    persisted (memory and disk, rebuilt from lineage if an executor is lost)
-    so curation and de-duplication run once.
+    The readings feed both the neighbor branch and the main window. Nothing is
+    kept between calls, so each result follows the input files as they are; a
+    job that wants curation to run once passes readings it has stored.
     """
-    readings = readings.persist(StorageLevel.MEMORY_AND_DISK)
     stats = neighbor_stats(readings, edges)
     with_nb = readings.join(stats, ["cell_id", TS], "left")
     hs, hc = timefeat.cyclic_hour(F.col(TS))

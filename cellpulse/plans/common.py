@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,32 +23,49 @@ def topology(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "topology")
 
 
-def curation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every raw reading row parsed, enriched and judged (file_name kept)."""
+Days = tuple[str, str]
+
+
+def curation_rows(spark: SparkSession, base_dir: str, days: Days | None = None) -> DataFrame:
+    """Every raw reading row parsed, enriched and judged (file_name kept).
+
+    ``days`` (first and last, ``yyyy-MM-dd``) limits the scan: times are ISO
+    text, which sorts by date.
+    """
     use_utc(spark)
-    return curation.curate(raw_pm(spark, base_dir), topology(spark, base_dir))
+    raw = raw_pm(spark, base_dir)
+    if days:
+        after = (date.fromisoformat(days[1]) + timedelta(days=1)).isoformat()
+        raw = raw.where((F.col("suspect_flag") >= days[0]) & (F.col("suspect_flag") < after))
+    return curation.curate(raw, topology(spark, base_dir))
 
 
-def passing_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+def passing_readings(spark: SparkSession, base_dir: str, days: Days | None = None) -> DataFrame:
     """Readings that passed every quality rule, repeats kept."""
-    return curation.passing(curation_rows(spark, base_dir))
+    return curation.passing(curation_rows(spark, base_dir, days))
 
 
-def unique_passing(spark: SparkSession, base_dir: str, drop_outages: bool) -> DataFrame:
+def unique_passing(spark: SparkSession, base_dir: str, drop_outages: bool,
+                   days: Days | None = None) -> DataFrame:
     """Passing readings, exact repeats once, conflicting (cell, time) dropped.
 
     The time-series features need one reading per cell and instant; a key
     with conflicting values cannot be trusted and is left out.
     """
-    rows = passing_readings(spark, base_dir).drop("file_name", "dq_failure_reason")
+    rows = passing_readings(spark, base_dir, days).drop("file_name", "dq_failure_reason")
     if drop_outages:
         rows = rows.filter(F.col("is_outage") == F.lit(False))
     return curation.unique_readings(rows)
 
 
-def feature_readings(spark: SparkSession, base_dir: str, load_ts=None) -> DataFrame:
+def feature_readings(spark: SparkSession, base_dir: str, load_ts=None, days: Days | None = None) -> DataFrame:
     """Unique non-outage readings in the curated layout: the feature base."""
-    return curation.to_curated(unique_passing(spark, base_dir, drop_outages=True), load_ts)
+    return curation.to_curated(unique_passing(spark, base_dir, drop_outages=True, days=days), load_ts)
+
+
+def days_until(day: str, lookback_days: int) -> Days:
+    """The range of days from ``lookback_days`` before ``day`` to ``day``."""
+    return (date.fromisoformat(day) - timedelta(days=lookback_days)).isoformat(), day
 
 
 

@@ -33,7 +33,7 @@ def _windows_per_cell(event_cells: DataFrame) -> DataFrame:
 
 
 def _readings_in_windows(readings: DataFrame, windows: DataFrame) -> DataFrame:
-    """Readings inside each (event, cell, kind) interval; intervals are broadcast.
+    """Readings inside each (event, cell, kind) interval.
 
     The (cell, day) equi-key keeps candidate intervals per reading to the
     few of one cell on one day.
@@ -41,7 +41,7 @@ def _readings_in_windows(readings: DataFrame, windows: DataFrame) -> DataFrame:
     r = readings.select("cell_id", TS, DL).withColumn("day", F.to_date(TS))
     cond = ((r["cell_id"] == windows["cell_id"]) & (r["day"] == windows["day"])
             & (windows["lo"] <= r[TS]) & (r[TS] <= windows["hi"]))
-    return r.join(small_side(windows), cond, "inner").select(
+    return r.join(windows, cond, "inner").select(
         windows["event_id"], windows["cell_id"], "kind", r[DL])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from cellpulse.operators import features as feat
 from cellpulse.operators import kpi
 from cellpulse.plans.calendar import calendar
-from cellpulse.plans.common import feature_readings, topology
+from cellpulse.plans.common import days_until, feature_readings, topology
 from cellpulse.sources import sinks
 from cellpulse.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def backfill_event_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_feature_refresh(spark: SparkSession, base_dir: str, day: str = REFRESH_DAY,
                           lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """One day's feature rows from a bounded lookback and the calendar as of that day."""
-    readings = feature_readings(spark, base_dir)
+    readings = feature_readings(spark, base_dir, days=days_until(day, lookback_days))
     return feat.daily_features(readings, _edges(spark, base_dir), topology(spark, base_dir),
                                calendar(spark, base_dir, day), day, lookback_days)
 

@@ -12,7 +12,7 @@ from cellpulse.operators import events as ev
 from cellpulse.operators import features as feat
 from cellpulse.plans import kpis
 from cellpulse.plans.calendar import event_feed, run_event_sync
-from cellpulse.plans.common import feature_readings, passing_readings, topology, use_utc
+from cellpulse.plans.common import days_until, feature_readings, passing_readings, topology, use_utc
 from cellpulse.plans.features import run_daily_features
 from cellpulse.plans.ml import model_dir
 from cellpulse.sources import files, sinks
@@ -43,7 +43,7 @@ def run_nightly(spark: SparkSession, base_dir: str, run_date: str, tables_root:
                               os.path.join(tables_root, "event_archive"),
                               os.path.join(tables_root, "event_outbox", run_date))
     synced = spark.read.parquet(cal_path)
-    day = feat.daily_features(feature_readings(spark, base_dir),
+    day = feat.daily_features(feature_readings(spark, base_dir, days=days_until(run_date, 8)),
                               read_table(spark, base_dir, "cell_neighbors"),
                               topology(spark, base_dir), synced, run_date)
     run_daily_features(day, store_path)

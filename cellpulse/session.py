@@ -30,13 +30,11 @@ def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
     """Shuffle and scan sizing for an input of ``input_bytes`` on ``total_cores``.
 
     The initial shuffle width aims at about 128 MB of input per post-shuffle
-    partition, kept between 3 and 20 tasks per core (shuffled bytes are far
-    below raw bytes once columns are pruned and aggregates combined map-side);
-    AQE then coalesces small stages to the same advisory size and splits
+    partition, and at 3 tasks per core or more; AQE then coalesces small stages to the same advisory size and splits
     skewed partitions.
     """
     wanted = -(-int(input_bytes) // TARGET_PARTITION_BYTES)
-    width = min(20 * total_cores, max(3 * total_cores, wanted))
+    width = max(3 * total_cores, wanted)
     return {
         "spark.sql.shuffle.partitions": str(width),
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),

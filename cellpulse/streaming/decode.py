@@ -16,10 +16,30 @@ REASON_BAD_TIME = "FORMAT: unreadable collection_timestamp"
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
 
 
+def _inside(value) -> F.Column:
+    """The text as the member ``x`` of a JSON object; NULL when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit('{"x":'), value, F.lit("}")))
+
+
 def _is_json_object(value) -> F.Column:
-    """True when the text is one JSON object (trailing text is rejected)."""
-    trimmed = F.trim(value)
-    return F.json_object_keys(value).isNotNull() & trimmed.endswith(F.lit("}"))
+    """True when the text is one JSON object and nothing else.
+
+    Text that holds several values, or closes a bracket too many, may still be
+    valid inside an object or inside an array, but not inside both.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    kind = F.schema_of_variant(F.try_variant_get(_inside(value), "$.x", "variant"))
+    return in_array.isNotNull() & kind.startswith("OBJECT")
+
+
+def _field(message, field) -> F.Column:
+    """A message's field if it has the JSON type that the column asks for."""
+    path = f"$.x.{field.name}"
+    kind = F.schema_of_variant(F.try_variant_get(message, path, "variant"))
+    wanted = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT"}.get(
+        field.dataType.simpleString(), "BIGINT|FLOAT|DOUBLE|DECIMAL.*")
+    return F.when(kind.rlike(f"^({wanted})$"),
+                  F.try_variant_get(message, path, field.dataType.simpleString()))
 
 
 def flag_valid_json(messages: DataFrame) -> DataFrame:
@@ -35,16 +55,17 @@ def decode_json_readings(messages: DataFrame) -> DataFrame:
     with an optional trailing ``Z``.
     """
     ok = flag_valid_json(messages).filter("_ok")
-    data = F.from_json(F.col("value"), schemas.PM_MESSAGE_TEXT)
+    data = _inside(F.col("value"))
     parsed = ok.select(*[c for c in ("msg_partition", "msg_offset") if c in messages.columns],
                        data.alias("d"))
     cols = []
     for field in schemas.PM_MESSAGE_TEXT.fields:
-        src = F.col(f"d.{field.name}")
+        src = _field(F.col("d"), field)
         if field.name == "collection_timestamp":
             src = parsing.utc_timestamp(src, allow_zone_suffix=True)
         elif field.name == "collection_date":
-            src = F.to_date(parsing.utc_timestamp(F.concat(src, F.lit("T00:00:00"))))
+            src = F.to_date(parsing.utc_timestamp(
+                F.concat(F.regexp_replace(src, "Z$", ""), F.lit("T00:00:00"))))
         cols.append(src.alias(field.name))
     keep = [c for c in ("msg_partition", "msg_offset") if c in messages.columns]
     return parsed.select(*keep, *cols)

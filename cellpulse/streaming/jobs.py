@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from cellpulse.operators.curation import cell_dimension
 from cellpulse.operators.joins import small_side
-from cellpulse.streaming import decode, live
+from cellpulse.streaming import decode, live, offsets
 
 
 def read_topic(spark: SparkSession, topic: str, options: dict, starting: str = "latest") -> DataFrame:
@@ -47,16 +47,14 @@ def _trigger(writer, trigger: str | None):
 
 
 def ingest_json_stream(messages: DataFrame, sink_path: str, checkpoint: str,
-                       rejects_path: str, trigger: str | None = "30 seconds",
-                       dedupe_delay: str = "1 day") -> list[StreamingQuery]:
+                       rejects_path: str, trigger: str | None = "30 seconds") -> list[StreamingQuery]:
     """Decode JSON readings and append them (with ``load_ts``) to the curated sink.
 
-    Re-delivered messages (same partition and offset) are dropped within
-    the watermark on broker time. Invalid payloads go to ``rejects_path``.
+    Re-delivered messages (same partition and offset) are dropped however
+    late they come, and no message is dropped for being late. Invalid payloads go to ``rejects_path``.
     Returns the two running queries (readings, rejects).
     """
-    unique = (messages.withWatermark("msg_ts", dedupe_delay)
-              .dropDuplicatesWithinWatermark(decode.MESSAGE_KEY))
+    unique = offsets.first_deliveries(messages)
     readings = decode.decode_json_readings(unique).withColumn(
         "load_ts", F.current_timestamp())
     rejects = decode.json_rejects(unique)

@@ -96,5 +96,16 @@ def test_scale_conf_sizes_shuffles_by_input():
     small = scale_conf(10 * 1024 * 1024, 8)
     big = scale_conf(100 * 1024 ** 4, 4000)
     assert small["spark.sql.shuffle.partitions"] == "24"
-    assert big["spark.sql.shuffle.partitions"] == str(20 * 4000)
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (128 * 1024 ** 2))
     assert scale_conf(64 * 1024 ** 3, 100)["spark.sql.shuffle.partitions"] == "512"
+
+
+def test_number_and_time_text_edges(spark):
+    from cellpulse.functions import parsing
+    from pyspark.sql.types import DoubleType, IntegerType
+    row = spark.createDataFrame([("96d", "5f", "96.0", "2024-03-05T00:15:00.1234567", "CellID=" + "x" * 1_100_000)],
+                                "a string, b string, c string, t string, ldn string").select(
+        parsing.to_number(F.col("a"), DoubleType()).alias("a"), parsing.to_number(F.col("b"), IntegerType()).alias("b"),
+        parsing.to_number(F.col("c"), IntegerType()).alias("c"), parsing.utc_timestamp("t").cast("string").alias("t"),
+        F.length(parsing.cell_from_ldn("ldn")).alias("n")).first()
+    assert (row.a, row.b, row.c, row.t, row.n) == (None, None, 96, "2024-03-05 00:15:00.123456", 1_100_000)

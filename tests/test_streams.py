@@ -130,3 +130,40 @@ def test_tower_stream_job_matches_replay(spark, scratch_dir, small_dir):
         sorted(map(tuple, want.orderBy(*key).collect()))
     archived = spark.read.parquet(out["archive"]).count()
     assert archived == jobs.curated_tower_readings(static, topo).count()
+
+
+def test_json_messages_are_strict(spark):
+    # Invented payloads at the edge of valid JSON.
+    accepted = ['{"cell_id":"A"}', '{"cell_id":"A"}\n', '{}']
+    rejected = ['{"cell_id":"A"}{"cell_id":"B"}', '{"cell_id":"A"} x}', "{'cell_id':'A'}", '{"a":1},{"b":2}',
+                '{"a":1}, "y":{"b":2}', '[1]', '', None]
+    msgs = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(accepted + rejected)],
+                                 "msg_partition int, msg_offset bigint, msg_ts timestamp, value string")
+    assert {r.msg_offset for r in decode.decode_json_readings(msgs).collect()} == set(range(len(accepted)))
+    assert decode.json_rejects(msgs).count() == len(rejected)
+
+
+def test_json_fields_need_their_json_type(spark):
+    msgs = spark.createDataFrame([(0, 1, None, '{"cell_id": 5, "dl_prb_utilization_pct": "NaN", "is_outage": true, '
+                                   '"ul_prb_utilization_pct": 7, "collection_date": "2024-03-05Z"}')],
+                                 "msg_partition int, msg_offset bigint, msg_ts timestamp, value string")
+    row = decode.decode_json_readings(msgs).first()
+    assert row.cell_id is None and row.dl_prb_utilization_pct is None and row.is_outage is True
+    assert row.ul_prb_utilization_pct == 7 and str(row.collection_date) == "2024-03-05"
+
+
+def test_late_messages_reach_the_sink_and_repeats_do_not(spark, scratch_dir):
+    import datetime
+    src, sink, rejects, ckpt = (os.path.join(scratch_dir, p) for p in ("src", "sink", "rejects", "ckpt"))
+    schema = "msg_partition int, msg_offset bigint, msg_ts timestamp, value string"
+    day = lambda d: datetime.datetime(2024, 3, d)
+    good = '{"cell_id": "CELL000001", "collection_date": "2024-03-05"}'
+    # A second partition is two days behind; the last delivery repeats an old message.
+    batches = [[(0, 1, day(6), good)], [(1, 1, day(4), good), (1, 2, day(4), "{")], [(0, 1, day(8), good), (0, 2, day(8), good)]]
+    for i, rows in enumerate(batches):
+        _write_batch(spark, src, f"b{i}", rows, schema)
+        stream = jobs.read_message_files(spark, src, spark.createDataFrame([], schema).schema, 1)
+        for q in jobs.ingest_json_stream(stream, sink, ckpt, rejects, trigger=None):
+            q.awaitTermination()
+    assert sorted((r.msg_partition, r.msg_offset) for r in spark.read.parquet(sink).collect()) == [(0, 1), (0, 2), (1, 1)]
+    assert [(r.msg_partition, r.msg_offset) for r in spark.read.parquet(rejects).collect()] == [(1, 2)]
