@@ -20,10 +20,12 @@ SLICES = 64
 
 def sorted_runs(docs: DataFrame) -> DataFrame:
     """One row per run of equal texts in a slice: digest, largest id and size."""
-    slices = docs.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)))
-    ordered = (slices.repartitionByRange("text", "slice")
-               .sortWithinPartitions("text", "slice", "doc_id"))
-    return (ordered.groupBy("text", "slice")
+    # Splitters hold the beginning of a text and a hash of all of it, not texts of any length.
+    splitter = ["head", "hash", "slice"]
+    slices = (docs.withColumn("head", F.substring("text", 1, 32)).withColumn("hash", F.xxhash64("text"))
+              .withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES))))
+    ordered = slices.repartitionByRange(*splitter).sortWithinPartitions(*splitter, "text", "doc_id")
+    return (ordered.groupBy(*splitter, "text")
             .agg(F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("size"))
             .select(F.sha2("text", 256).alias("text_sha256"), "last_id", "size"))
 
