@@ -36,8 +36,9 @@ class FitSettings:
     min_z: float = 4.0
     max_terms: int = 4_096
     factors: int = 4
-    epochs: int = 150
-    rate: float = 0.05
+    epochs: int = 40
+    batch: int = 1_000
+    rate: float = 0.02
     decay: float = 2e-4
     seed: int = 7
 
@@ -53,7 +54,9 @@ class Model:
     def scores(self, features: list[np.ndarray]) -> np.ndarray:
         """Probability of label 1 for each document."""
         rows, columns = self.known(features)
-        return probability(raw_scores(rows, columns, len(features), self.weights, self.vectors, self.bias))
+        of = self.vectors[columns]
+        pairs = (sums(rows, of, len(features)) ** 2 - sums(rows, of ** 2, len(features))).sum(1) / 2
+        return probability(self.bias + np.bincount(rows, self.weights[columns], len(features)) + pairs)
 
     def known(self, features: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
@@ -72,12 +75,6 @@ def sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return np.stack([np.bincount(rows, v, n) for v in values.T], 1)
 
 
-def raw_scores(rows, columns, n, weights, vectors, bias) -> np.ndarray:
-    of = vectors[columns]
-    pairs = (sums(rows, of, n) ** 2 - sums(rows, of ** 2, n)).sum(1) / 2
-    return bias + np.bincount(rows, weights[columns], n) + pairs
-
-
 def informative(features: list[np.ndarray], labels: np.ndarray, settings: FitSettings) -> np.ndarray:
     """Feature numbers that differ clearly between the classes, sorted."""
     flat = np.concatenate(features)
@@ -94,7 +91,7 @@ def informative(features: list[np.ndarray], labels: np.ndarray, settings: FitSet
 
 def fit_arrays(features: list[np.ndarray], labels: np.ndarray,
                settings: FitSettings = FitSettings()) -> Model:
-    """Fit on documents in memory by gradient descent on the logistic loss.
+    """Fit on documents in memory by gradient descent on the logistic loss, a batch at a time.
 
     Without documents of both classes the model gives the smoothed share of
     label 1, whatever the text.
@@ -107,17 +104,23 @@ def fit_arrays(features: list[np.ndarray], labels: np.ndarray,
     if not len(terms):
         return model
     rows, columns = model.known(features)
+    ends = np.searchsorted(rows, np.arange(n + 1))
     parameters = [model.weights, model.vectors, np.array([start])]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
-    for step in range(1, settings.epochs + 1):
+    batches = (part for _ in range(settings.epochs)
+               for part in np.array_split(rng.permutation(n), -(-n // settings.batch)))
+    for step, part in enumerate(batches, 1):
         weights, vectors, bias = parameters
-        error = probability(raw_scores(rows, columns, n, weights, vectors, bias[0])) - labels
-        total = sums(rows, vectors[columns], n)
-        each = error[rows]
-        slopes = [np.bincount(columns, each, len(terms)) / n + settings.decay * weights,
-                  sums(columns, each[:, None] * (total[rows] - vectors[columns]), len(terms)) / n
-                  + settings.decay * vectors,
-                  np.array([error.mean()])]
+        has = np.zeros((len(part), len(terms)))
+        for row, doc in enumerate(part):
+            has[row, columns[ends[doc]:ends[doc + 1]]] = 1
+        total = has @ vectors
+        raw = bias[0] + has @ weights + (total ** 2 - has @ vectors ** 2).sum(1) / 2
+        error = (probability(raw) - labels[part]) / len(part)
+        each = error @ has
+        slopes = [each + settings.decay * weights,
+                  has.T @ (error[:, None] * total) - each[:, None] * vectors + settings.decay * vectors,
+                  np.array([error.sum()])]
         for p, g, (m, v) in zip(parameters, slopes, moments):  # Adam
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
