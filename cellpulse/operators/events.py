@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.types import StructType
 
 from cellpulse import schemas
 from cellpulse.functions import parsing
@@ -60,6 +61,13 @@ def calendar_as_of(feed: DataFrame, batch_date: str | None = None) -> DataFrame:
             .select("event_id", "_f.*", "_l.*").select(*schemas.EVENT_COLUMNS))
 
 
+def as_first_batch(calendar: DataFrame, schema: StructType) -> DataFrame:
+    """A calendar as a delivery that is older than all others, in the feed's ``schema``."""
+    text = {c: F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") for c in ("event_start_ts", "event_end_ts")}
+    rows = calendar.withColumns(text).withColumn("batch_date", F.lit("1900-01-01"))
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def merge_batch(calendar: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert one batch into a calendar on ``event_id``.
 

@@ -43,16 +43,16 @@ def clean_edges(edges: DataFrame) -> DataFrame:
             .filter(F.col("cell_id") != F.col("neighbor_cell_id")).distinct())
 
 
-def neighbor_stats(readings: DataFrame, edges: DataFrame) -> DataFrame:
-    """Mean and max of the neighbors' lag-1 DL load per (cell, time).
+def neighbor_stats(readings: DataFrame, edges: DataFrame, back: int = 1) -> DataFrame:
+    """Mean and max of the neighbors' DL load ``back`` readings earlier, per (cell, time).
 
-    Only (cell, time, DL) travel: lag 1 per neighbor over its own time
+    Only (cell, time, DL) travel: the lag per neighbor over its own time
     order, a broadcast join to the relations pointing at it, then one
     aggregate keyed by the receiving cell and instant.
     """
     w = Window.partitionBy("cell_id").orderBy(TS)
     lag1 = readings.select(F.col("cell_id").alias("_nbr"), TS,
-                           F.lag(DL, 1).over(w).alias("_v"))
+                           F.lag(DL, back).over(w).alias("_v"))
     rel = clean_edges(edges)
     pairs = lag1.join(small_side(rel), lag1["_nbr"] == rel["neighbor_cell_id"], "inner")
     return pairs.groupBy("cell_id", TS).agg(
@@ -70,14 +70,31 @@ def build_features(readings: DataFrame, edges: DataFrame, topology: DataFrame,
     """
     stats = neighbor_stats(readings, edges)
     with_nb = readings.join(stats, ["cell_id", TS], "left")
+    timed = add_time_and_events(timeseries.add_lags_and_rolling(with_nb, DL), topology, calendar)
+    return timed.withColumn("confidence_tier", F.lit("HIGH")).select(*FEATURE_COLUMNS)
+
+
+def next_reading_features(readings: DataFrame, edges: DataFrame, topology: DataFrame,
+                          calendar: DataFrame) -> DataFrame:
+    """What each cell's next reading, 15 minutes later, would have as features.
+
+    The reading itself is lag 1 and counts in the rolling statistics; neighbor
+    values are those of its own time. ``collection_timestamp`` is moved to the
+    next reading; ``earlier`` counts the cell's readings before the given one.
+    """
+    with_nb = readings.join(neighbor_stats(readings, edges, back=0), ["cell_id", TS], "left")
+    rows = timeseries.add_lags_and_rolling(with_nb, DL, ahead=1)
+    rows = rows.withColumn("earlier", F.row_number().over(timeseries.cell_order()) - 1)
+    return add_time_and_events(rows.withColumn(TS, F.col(TS) + F.expr("INTERVAL 15 MINUTES")), topology, calendar)
+
+
+def add_time_and_events(rows: DataFrame, topology: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Time encodings and the hours until the next event at the cell's venue."""
     hs, hc = timefeat.cyclic_hour(F.col(TS))
     ds, dc = timefeat.cyclic_weekday(F.col(TS))
-    windowed = timeseries.add_lags_and_rolling(with_nb, DL)
-    coded = windowed.select("*", hs.alias("hour_sin"), hc.alias("hour_cos"),
+    coded = rows.select("*", hs.alias("hour_sin"), hc.alias("hour_cos"),
                             ds.alias("dow_sin"), dc.alias("dow_cos"))
-    with_venue = ev.venue_readings(coded, topology)
-    timed = ev.hours_to_next_event(with_venue, calendar)
-    return timed.withColumn("confidence_tier", F.lit("HIGH")).select(*FEATURE_COLUMNS)
+    return ev.hours_to_next_event(ev.venue_readings(coded, topology), calendar)
 
 
 def add_active_events(features: DataFrame, topology: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -44,13 +44,16 @@ def add_rolling(df: DataFrame, col: str = "dl_prb_utilization_pct", spans=None,
 
 def add_lags_and_rolling(df: DataFrame, col: str = "dl_prb_utilization_pct",
                          offsets=LAGS, spans=None, key: str = "cell_id",
-                         ts: str = "collection_timestamp") -> DataFrame:
-    """Lags and rolling statistics in one projection (one shared window)."""
+                         ts: str = "collection_timestamp", ahead: int = 0) -> DataFrame:
+    """Lags and rolling statistics in one projection (one shared window).
+
+    With ``ahead`` they are those of a row that would follow so many rows later.
+    """
     spans = spans or ROLLING
     w = cell_order(key, ts)
-    cols = [F.lag(col, n).over(w).alias(f"prb_lag_{n}") for n in offsets]
+    cols = [F.lag(col, n - ahead).over(w).alias(f"prb_lag_{n}") for n in offsets]
     for label, n in spans.items():
-        frame = w.rowsBetween(-n, -1)
+        frame = w.rowsBetween(ahead - n, ahead - 1)
         cols.append(F.avg(col).over(frame).cast("double").alias(f"prb_roll_mean_{label}"))
         cols.append(F.stddev_samp(col).over(frame).cast("double").alias(f"prb_roll_std_{label}"))
     return df.select("*", *cols)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse import schemas
 from cellpulse.functions import parsing
 from cellpulse.operators import events as ev
 from cellpulse.plans.common import topology, use_utc
+from cellpulse.session import work_dir
 from cellpulse.sources import files, sinks
 from cellpulse.sources.tables import read_table
 
@@ -27,34 +27,44 @@ def calendar(spark: SparkSession, base_dir: str, batch_date: str | None = None)
 
 
 def sync_event_batch(spark: SparkSession, base_dir: str, batch_date: str = SYNC_DATE) -> DataFrame:
-    """The calendar after merging the batches in date order up to ``batch_date``."""
-    return calendar(spark, base_dir, batch_date)
+    """Archive, publish and merge one batch; returns the calendar after it."""
+    use_utc(spark)
+    root = work_dir(spark, "event-sync")
+    sync_day(spark, event_feed(spark, base_dir), batch_date, root)
+    return spark.read.parquet(f"{root}/events_calendar")
+
+
+def sync_day(spark: SparkSession, feed: DataFrame, batch_date: str, root: str) -> int:
+    """Sync a batch into the tables under ``root``; a new calendar starts from the earlier batches."""
+    path = f"{root}/events_calendar"
+    if not files.path_exists(spark, path):
+        earlier = feed.filter(F.col("batch_date") < F.lit(batch_date).cast("date"))
+        sinks.replace(ev.calendar_as_of(earlier), path)
+    return run_event_sync(spark, feed, batch_date, path, f"{root}/event_archive", f"{root}/event_outbox")
 
 
 def run_event_sync(spark: SparkSession, feed: DataFrame, batch_date: str, calendar_path: str,
-                   archive_root: str, outbox_path: str, publish_options: dict | None = None) -> int:
+                   archive_root: str, outbox_root: str, publish_options: dict | None = None) -> int:
     """Nightly sync of one batch: archive it, publish it, merge it.
 
     The batch is archived as JSON under year/month/day, published as one
-    JSON message per row, then merged into the calendar at
-    ``calendar_path`` (replacing it). Re-running a batch leaves the same
-    calendar. Returns the calendar size after the merge.
+    JSON message per row (in a folder of its own below ``outbox_root``), and
+    kept beside the calendar, which is then rebuilt from all batches in date
+    order. So rerunning any batch, however old, changes nothing, and a run that
+    breaks off while the calendar is replaced is mended by the next one. A
+    calendar that was there before the first sync counts as the earliest batch.
+    Returns the calendar size after the merge.
     """
     use_utc(spark)
     batch = feed.filter(F.col("batch_date") == F.lit(batch_date).cast("date"))
     files.archive_json(batch.drop("batch_date"), archive_root, batch_date)
-    files.publish_json(batch, outbox_path, publish_options)
-    if files.path_exists(spark, calendar_path):
-        current = spark.read.parquet(calendar_path)
-    else:
-        current = spark.createDataFrame([], schemas.EVENTS_CALENDAR)
-    merged = ev.merge_batch(current, batch)
-    # The new calendar is staged beside the old one and read back before
-    # replacing it, so the table is never overwritten while being read.
-    staged = calendar_path.rstrip("/") + ".staged"
-    sinks.replace(merged, staged)
-    staged_df = spark.read.parquet(staged)
-    sinks.replace(staged_df, calendar_path)
+    files.publish_json(batch, f"{outbox_root.rstrip('/')}/{batch_date}", publish_options)
+    kept = calendar_path.rstrip("/") + ".batches"
+    started = files.path_exists(spark, kept) and not spark.read.schema(feed.schema).parquet(kept).isEmpty()
+    if not started and files.path_exists(spark, calendar_path):
+        batch = batch.unionByName(ev.as_first_batch(spark.read.parquet(calendar_path), feed.schema))
+    sinks.replace_partitions(batch, kept, ["batch_date"])
+    sinks.replace(ev.calendar_as_of(spark.read.schema(feed.schema).parquet(kept)), calendar_path)
     return spark.read.parquet(calendar_path).count()
 
 

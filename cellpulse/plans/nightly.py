@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.operators import events as ev
 from cellpulse.operators import features as feat
 from cellpulse.plans import kpis
-from cellpulse.plans.calendar import event_feed, run_event_sync
+from cellpulse.plans.calendar import event_feed, sync_day
 from cellpulse.plans.common import days_until, feature_readings, passing_readings, topology, use_utc
 from cellpulse.plans.features import run_daily_features
 from cellpulse.plans.ml import model_dir
-from cellpulse.sources import files, sinks
 from cellpulse.sources.tables import read_table
 
 RUN_DATE = "2024-03-05"
@@ -36,12 +33,7 @@ def run_nightly(spark: SparkSession, base_dir: str, run_date: str, tables_root:
     store_path = os.path.join(tables_root, "ml_feature_store")
     kpi_path = os.path.join(tables_root, "streaming_kpi_agg")
     feed = event_feed(spark, base_dir)
-    if not files.path_exists(spark, cal_path):
-        day_before = (dt.date.fromisoformat(run_date) - dt.timedelta(days=1)).isoformat()
-        sinks.replace(ev.calendar_as_of(feed, day_before), cal_path)
-    cal_rows = run_event_sync(spark, feed, run_date, cal_path,
-                              os.path.join(tables_root, "event_archive"),
-                              os.path.join(tables_root, "event_outbox", run_date))
+    cal_rows = sync_day(spark, feed, run_date, tables_root)
     synced = spark.read.parquet(cal_path)
     day = feat.daily_features(feature_readings(spark, base_dir, days=days_until(run_date, 8)),
                               read_table(spark, base_dir, "cell_neighbors"),

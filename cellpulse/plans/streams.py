@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from cellpulse.functions import parsing
 from cellpulse.operators import events as ev
 from cellpulse.operators.joins import small_side
 from cellpulse.plans.calendar import DEMO_AS_OF, mega_event_calendar
@@ -52,6 +53,44 @@ def tower_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode.tower_rejects(decode.judge_tower_lines(lines))
 
 
+def tower_payload_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tower site, how long after their time readings arrive, and how many were queued."""
+    return payload_lag(_payloads(spark, base_dir), topology(spark, base_dir))
+
+
+def payload_lag(payloads: DataFrame, topology_df: DataFrame) -> DataFrame:
+    """Delay between reading time and arrival of tower uploads, one row per site.
+
+    Every line with a cell id and a readable time counts, whatever else it
+    holds. A line is queued if its payload also has a later reading of the same
+    cell. Cells without a topology row form the row of the NULL site.
+    """
+    fields = F.split(F.col("line"), ",", -1)
+    time = F.get(fields, 1)
+    lines = (decode.tower_lines(payloads, ("msg_offset", "msg_ts"))
+             .select("msg_offset", "msg_ts", F.get(fields, 0).alias("cell_id"),
+                     F.when(time.rlike(decode.TOWER_TS_PATTERN), parsing.utc_timestamp(time)).alias("read_at"))
+             .filter((F.col("cell_id") != "") & F.col("read_at").isNotNull()))
+    newest = F.max("read_at").over(Window.partitionBy("msg_offset", "cell_id"))
+    # Whole microseconds add up exactly, in any order.
+    lag = F.unix_micros("msg_ts") - F.unix_micros("read_at")
+    per_cell = (lines.withColumn("lag", lag).withColumn("queued", (F.col("read_at") < newest).cast("long"))
+                .groupBy("msg_offset", "cell_id")
+                .agg(F.count(F.lit(1)).alias("lines"), F.count("lag").alias("timed"), F.sum("lag").alias("total"),
+                     F.max("lag").alias("longest"), F.sum("queued").alias("queued")))
+    sites = topology_df.groupBy("cell_id").agg(F.min("site_id").alias("site_id"))
+    per_payload = (per_cell.join(small_side(sites), "cell_id", "left").groupBy("site_id", "msg_offset")
+                   .agg(*[F.sum(c).alias(c) for c in ("lines", "timed", "total", "queued")],
+                        F.max("longest").alias("longest")))
+    slowest = F.when(F.col("longest").isNotNull(), F.struct("longest", -F.col("msg_offset")))
+    return per_payload.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("payloads"), F.sum("lines").alias("lines"),
+        F.try_divide(F.sum("total"), F.sum("timed") * F.lit(1e6)).alias("mean_lag_s"),
+        (F.max("longest") / F.lit(1e6)).alias("max_lag_s"),
+        F.count_if(F.col("queued") > 0).alias("queued_payloads"), F.sum("queued").alias("queued_lines"),
+        F.max_by("msg_offset", slowest).alias("slowest_msg_offset"))
+
+
 def live_window_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live windows the stream emits with payloads arriving in offset order."""
     return live.replay_live_windows(curate_tower_csv_stream(spark, base_dir))
@@ -198,6 +237,22 @@ TOWER_LINE_REJECTS_SQL = f"""WITH {_tower_lines_sql()}
 SELECT msg_offset, line_no, line, reason FROM judged WHERE reason IS NOT NULL"""
 
 
+TOWER_PAYLOAD_LAG_SQL = f"""WITH {_tower_lines_sql()},
+sites AS (SELECT cell_id, min(site_id) AS site_id FROM topology GROUP BY cell_id),
+timed AS (
+  SELECT j.msg_offset, s.site_id, epoch_us(p.msg_ts) - epoch_us(j.collection_timestamp) AS lag,
+         j.collection_timestamp < max(j.collection_timestamp) OVER (PARTITION BY j.msg_offset, j.cell_id) AS queued
+  FROM judged j JOIN tower_payloads p USING (msg_offset) LEFT JOIN sites s ON s.cell_id = j.cell_id
+  WHERE j.cell_id <> '' AND j.collection_timestamp IS NOT NULL
+    AND regexp_matches(split_part(j.line, ',', 2),
+                       '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?$'))
+SELECT site_id, count(DISTINCT msg_offset) AS payloads, count(*) AS lines, avg(lag) / 1e6 AS mean_lag_s,
+       max(lag) / 1e6 AS max_lag_s, count(DISTINCT msg_offset) FILTER (queued) AS queued_payloads,
+       count(*) FILTER (queued) AS queued_lines,
+       (array_agg(msg_offset ORDER BY lag DESC, msg_offset))[1] AS slowest_msg_offset
+FROM timed GROUP BY site_id"""
+
+
 def _json_field_sql(name: str, kind: str) -> str:
     t = f"CASE WHEN json_valid(value) THEN json_type(value, '$.{name}') END"
     if kind == "string":

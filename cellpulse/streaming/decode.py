@@ -88,16 +88,16 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 TOWER_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
-def tower_lines(payloads: DataFrame) -> DataFrame:
+def tower_lines(payloads: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """Data lines of each payload with 1-based ``line_no``; headers and blanks dropped.
 
     Lines split at LF with a CR before it removed. A line whose first field
-    is ``cell_id`` is a header.
+    is ``cell_id`` is a header. ``keep`` names the payload columns that stay.
     """
-    lines = payloads.select("msg_offset", F.posexplode(F.split(F.col("value"), "\n"))
+    lines = payloads.select(*keep, F.posexplode(F.split(F.col("value"), "\n"))
                             .alias("_pos", "_raw"))
     text = F.regexp_replace(F.col("_raw"), "\r$", "")
-    return (lines.select("msg_offset", (F.col("_pos") + 1).cast("int").alias("line_no"),
+    return (lines.select(*keep, (F.col("_pos") + 1).cast("int").alias("line_no"),
                          text.alias("line"))
             .filter((F.trim(F.col("line")) != "")
                     & (F.split(F.col("line"), ",")[0] != F.lit("cell_id"))))

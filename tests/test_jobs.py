@@ -42,11 +42,14 @@ def test_event_sync_rerun_changes_nothing(spark, small_dir, scratch_dir):
     cal = os.path.join(scratch_dir, "calendar")
     for day in ("2024-02-15", "2024-02-16", "2024-02-17"):
         n = calendar.run_event_sync(spark, feed, day, cal, os.path.join(scratch_dir, "archive"),
-                                    os.path.join(scratch_dir, "outbox", day))
+                                    os.path.join(scratch_dir, "outbox"))
+    sent = spark.read.text(os.path.join(scratch_dir, "outbox", "*")).count()
     before = sorted(map(tuple, spark.read.parquet(cal).collect()))
-    again = calendar.run_event_sync(spark, feed, "2024-02-17", cal, os.path.join(scratch_dir, "archive"),
-                                    os.path.join(scratch_dir, "outbox", "again"))
-    assert again == n == len(before)
+    for day in ("2024-02-17", "2024-02-15", "2024-02-16"):
+        again = calendar.run_event_sync(spark, feed, day, cal, os.path.join(scratch_dir, "archive"),
+                                        os.path.join(scratch_dir, "outbox"))
+        assert again == n == len(before)
+        assert spark.read.text(os.path.join(scratch_dir, "outbox", "*")).count() == sent
     assert sorted(map(tuple, spark.read.parquet(cal).collect())) == before
     replay = sorted(map(tuple, calendar.calendar(spark, small_dir, "2024-02-17").collect()))
     assert before == replay

@@ -51,6 +51,7 @@ CASES = {
     "active_events_at": (calendar.active_events_at, calendar.ACTIVE_EVENTS_AT_SQL),
     "cell_active_event": (calendar.cell_active_event, calendar.CELL_ACTIVE_EVENT_SQL),
     "curate_tower_csv_stream": (streams.curate_tower_csv_stream, streams.CURATE_TOWER_CSV_STREAM_SQL),
+    "tower_payload_lag": (streams.tower_payload_lag, streams.TOWER_PAYLOAD_LAG_SQL),
     "tower_line_rejects": (streams.tower_line_rejects, streams.TOWER_LINE_REJECTS_SQL),
     "conform_curated_schema": (curation.conform_curated_schema, curation.CONFORM_CURATED_SCHEMA_SQL),
     "market_hourly_load_p95": (kpis.market_hourly_load_p95, kpis.MARKET_HOURLY_LOAD_P95_SQL),
