@@ -13,7 +13,7 @@ sets agree on at least one whole filled segment.
   documents share cost little.
 * What is left is compared in full: first every set with the most
   typical one that shares many of its codes, then only sets that are still in
-  different components.
+  different components and whose parity bits allow a link.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ WORDS = 5
 #: Largest set of the first size band; the bands' ends double.
 FIRST_BAND = 256
 REMEMBERED = 500_000
+#: Parity bits kept for each set.
+PARITY_BITS = 512
 
 
 class WordHashes(dict):
@@ -148,6 +150,23 @@ def candidates(docs: DataFrame, first_of: DataFrame) -> DataFrame:
             .where("open").drop("open"))
 
 
+def parity(found: np.ndarray) -> list[int]:
+    """For each of ``PARITY_BITS`` places whether an odd number of shingles falls there, as longs.
+
+    A shingle that only one of two sets has flips one bit, so the sets differ in
+    at least as many shingles as bits.
+    """
+    places = (found >> np.uint64(32)) * np.uint64(PARITY_BITS) >> np.uint64(32)
+    odd = np.bincount(places.astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def may_link() -> Column:
+    """Whether sizes (``n_a``, ``n_b``) and parity bits (``bits_a``, ``bits_b``) allow a similarity of 3/4."""
+    differing = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(PARITY_BITS // 64))
+    return (4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b")) & (7 * differing <= F.col("n_a") + F.col("n_b"))
+
+
 def linked(one: bytes, other: bytes) -> bool:
     a, b = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
     if 4 * min(len(a), len(b)) < 3 * max(len(a), len(b)):
@@ -174,16 +193,17 @@ def nearest_hubs(codes: DataFrame) -> DataFrame:
     return votes.groupBy("doc_id").agg(F.max_by("hub", F.struct("votes", "hub")).alias("hub"))
 
 
-def still_apart(codes: DataFrame, known: DataFrame) -> DataFrame:
+def still_apart(codes: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of sets in different components that may be linked."""
     placed = (codes.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     open_codes = (placed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low < high").select("code"))
-    apart = placed.join(open_codes, "code")
-    asked = apart.where("probe").select("code", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
-    others = apart.select("code", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
-    return (asked.join(others, "code").where("of_a <> of_b")
+    apart = (placed.join(open_codes, "code").join(sets.select("doc_id", "n", "bits"), "doc_id")
+             .select("code", "probe", "doc_id", "component", "n", "bits"))
+    asked = apart.where("probe").drop("probe").toDF("code", "a", "of_a", "n_a", "bits_a")
+    others = apart.drop("probe").toDF("code", "b", "of_b", "n_b", "bits_b")
+    return (asked.join(others, "code").where("of_a <> of_b").where(may_link())
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -195,14 +215,15 @@ def link_sets(docs: DataFrame, digests: DataFrame) -> DataFrame:
     codes = stored(candidates(docs, copies), "codes")
     hubs = stored(nearest_hubs(codes), "hubs")
     sets = stored(with_shingles(docs.join(hubs.select("doc_id").hint("shuffle_hash"), "doc_id"),
-                                "doc_id long, shingles binary",
-                                lambda doc_id, found: [(doc_id, found.tobytes())]), "shingles")
+                                "doc_id long, shingles binary, n int, bits array<long>",
+                                lambda doc_id, found: [(doc_id, found.tobytes(), len(found), parity(found))]), "shingles")
+    whole = sets.select("doc_id", "shingles")
     near = hubs.where("doc_id <> hub")
-    hub_sets = sets.join(near.select(F.col("hub").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    links = stored(sets.toDF("a", "set_a").join(near.toDF("a", "b"), "a").join(hub_sets.toDF("b", "set_b"), "b")
+    hub_sets = whole.join(near.select(F.col("hub").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    links = stored(whole.toDF("a", "set_a").join(near.toDF("a", "b"), "a").join(hub_sets.toDF("b", "set_b"), "b")
                    .where(similar("set_a", "set_b")).select("a", "b"), "links")
-    pairs = stored(still_apart(codes, components(links)), "pairs")
-    some = sets.join(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "doc_id", "left_semi")
+    pairs = stored(still_apart(codes, components(links), sets), "pairs")
+    some = whole.join(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "doc_id", "left_semi")
     more = (pairs.join(some.toDF("a", "set_a"), "a").join(some.toDF("b", "set_b"), "b")
             .where(similar("set_a", "set_b")).select("a", "b"))
     return components(links.union(more))
