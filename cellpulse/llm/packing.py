@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import functools
 import re
-import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -37,10 +36,12 @@ SEARCH = 3_000
 #: Parts into which pieces of one length are dealt while they are ranked.
 SLICES = 64
 #: Words whose ids are remembered in a worker; beyond it the memory starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+#: Bytes of the longest word that is remembered.
+LONG_WORD = 64
 
 #: Characters that lower-casing and composition treat one by one.
-PLAIN = re.compile(r"[\t-\r -~À-ÿ]*")
+PLAIN = re.compile(r"[!-~À-ÿ]*")
 #: The vocabulary's split pattern, for plain characters.
 PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
@@ -52,37 +53,45 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-class WordTokens:
-    """Ids by a vocabulary that never joins words, as little-endian 32-bit numbers."""
+class WordTokens(dict):
+    """Ids by a vocabulary that never joins words, as little-endian 32-bit numbers.
+
+    Maps words in UTF-8 to their ids and remembers them while they fit.
+    """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.letters = byte_letters()
+        self.packed = [as_bytes([i]) for i in range(self.tokenizer.get_vocab_size())]
         self.parts: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
-        if len(self.parts) >= REMEMBERED:
-            self.parts.clear()
-        if PLAIN.fullmatch(text):
-            return self.plain(text)
-        # No token spans a space, so other characters only slow down their own words.
-        return b"".join([self.plain(w) if PLAIN.fullmatch(w)
-                         else as_bytes(self.tokenizer.encode(w, add_special_tokens=False).ids)
-                         for w in text.split(" ")])
-
-    def plain(self, text: str) -> bytes:
-        parts = PARTS.findall(text.lower())
-        try:
-            return b"".join(map(self.parts.__getitem__, parts))
-        except KeyError:
-            return b"".join(map(self.part, parts))
+        # Bytes split at ASCII white space only; no token and no composed character spans it.
+        return b"".join(map(self.__getitem__, text.encode().split()))
+
+    def __missing__(self, raw: bytes) -> bytes:
+        word = raw.decode()
+        if PLAIN.fullmatch(word):
+            found = b"".join(map(self.part, PARTS.findall(word.lower())))
+        else:
+            found = as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(raw) <= LONG_WORD:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[raw] = found
+        return found
 
     def part(self, part: str) -> bytes:
         found = self.parts.get(part)
         if found is None:
-            letters = "".join([self.letters[b] for b in part.encode()])
-            found = self.parts[part] = as_bytes([t.id for t in self.tokenizer.model.tokenize(letters)])
+            letters = part if part.isascii() else "".join([self.letters[b] for b in part.encode()])
+            found = b"".join([self.packed[t.id] for t in self.tokenizer.model.tokenize(letters)])
+            if len(part) <= LONG_WORD:
+                if len(self.parts) >= REMEMBERED:
+                    self.parts.clear()
+                self.parts[part] = found
         return found
 
 
