@@ -31,7 +31,8 @@ def shared_codes(docs: DataFrame, codes_of: CodesOf) -> DataFrame:
     and one or two sets of distinct codes, each with two numbers that come back, less
     the size of the set, as ``spare`` and ``asks``; ``wide`` marks the second set. The lower
     half of ``code`` is that of the code given. Codes that only copies share are
-    left out, and of copies in the same few hundred rows one is looked at.
+    left out, and of copies in the same few hundred rows only the one with the
+    smallest ``doc_id`` is looked at, whatever the order of rows.
 
     Codes travel packed: a row holds those of a few hundred texts that fall into
     one range, and a range is read by one task. Half of each code's bits and the
@@ -42,12 +43,14 @@ def shared_codes(docs: DataFrame, codes_of: CodesOf) -> DataFrame:
     ranges = max(16, docs.count() // 4000)
 
     def pack(ids: list, texts: list) -> Iterator[tuple]:
-        keys, codes, seen = [], [], set()
+        keys, codes, least, distinct = [], [], {}, []
         for doc_id, text in zip(ids, texts):
             digest, own_sets = codes_of(text)
-            if digest in seen:
-                continue
-            seen.add(digest)
+            if digest not in least:
+                distinct.append((digest, own_sets))
+            least[digest] = min(doc_id, least.get(digest, doc_id))
+        for digest, own_sets in distinct:
+            doc_id = least[digest]
             for wide, (needed, alone, own) in enumerate(own_sets):
                 keys.append((doc_id, int.from_bytes(digest[:4], "little"), needed - len(own), alone - len(own), wide))
                 codes.append(own)
