@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cellpulse.llm.links import stored
 from cellpulse.llm.texts import id_and_text, map_columns, table, tokenizer_path
-from cellpulse.session import work_dir
 
 #: Tokens in a sequence.
 LENGTH = 4096
@@ -221,18 +221,16 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def pack_documents(docs: DataFrame, vocabulary: str = "word_bpe_49k.json", folder: str | None = None,
                    length: int = LENGTH) -> DataFrame:
-    """Tokenise and pack ``docs``: one row per piece, with a checksum in place of its ids.
+    """Tokenise and pack ``docs``: one row per piece, with its ids and its place.
 
-    Texts are tokenised once; the pieces' sizes and checksums are stored as a
-    table in the session's shared working folder.
+    ``ids`` are little-endian unsigned 32-bit numbers; a sequence is its pieces'
+    ids in the order of ``offset``. Texts are tokenised once; the pieces are
+    stored as a table in the session's shared working folder.
     """
-    path = work_dir(docs.sparkSession, "token-pieces")
-    (token_pieces(docs, vocabulary, folder, length)
-     .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-     .write.parquet(path))
-    return pack(docs.sparkSession.read.parquet(path), length)
+    return pack(stored(token_pieces(docs, vocabulary, folder, length), "token-pieces"), length)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``documents`` packed into sequences of 4096 tokens."""
-    return pack_documents(table(spark, folder, "documents"))
+    """All ``documents`` packed into sequences of 4096 tokens, each piece's ids as a checksum."""
+    return (pack_documents(table(spark, folder, "documents"))
+            .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"))

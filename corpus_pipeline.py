@@ -36,7 +36,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A row per piece of a document, with its place in a training sequence."""
+    """A row per piece of a document, with its token ids and its place in a training sequence."""
     return packing.pack_documents(docs)
 
 
