@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 
 #: Rows handed to a function at once; texts vary from a few bytes to megabytes.
 ROWS_AT_ONCE = 512
+#: Bytes that a ``Memory`` holds, and about what an entry takes besides its text.
+ROOM = 48 << 20
+ENTRY = 200
+#: Length of the longest key that is remembered.
+LONG = 64
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,6 +49,43 @@ def map_columns(frame: DataFrame, schema: str,
     return frame.mapInArrow(run, schema)
 
 
+class Memory(dict):
+    """What was worked out for short keys such as words, while it fits in ``ROOM`` bytes.
+
+    Python workers outlive their tasks and go on to other operators, so only the
+    memory last added to keeps its entries.
+    """
+
+    latest: Memory | None = None
+    used = 0
+
+    def keep(self, key: str | bytes, value: Any) -> None:
+        if len(key) > LONG:
+            return
+        if Memory.latest is not self:
+            if Memory.latest is not None:
+                Memory.latest.forget()
+            Memory.latest = self
+        size = ENTRY + len(key) + (len(value) if isinstance(value, bytes) else 0)
+        if self.used + size > ROOM:
+            self.forget()
+        self.used += size
+        self[key] = value
+
+    def forget(self) -> None:
+        self.clear()
+        self.used = 0
+
+    def recall(self, keys: set, learn: Callable[[list], Iterable]) -> dict:
+        """Values of all ``keys``; ``learn`` gives those of the new ones, in order."""
+        known = {key: self[key] for key in keys & self.keys()}
+        new = list(keys - known.keys())
+        fresh = dict(zip(new, learn(new)))
+        for key, value in fresh.items():
+            self.keep(key, value)
+        return known | fresh
+
+
 def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(values, type=field.type) for values, field in zip(zip(*rows), schema)],
