@@ -58,7 +58,8 @@ def slices(matrix: np.ndarray, wanted: int, width: float) -> Iterator[tuple[int,
     """Intervals that hold the ``wanted`` largest eigenvalues, from the top.
 
     Each is ``(first, last, low, high)``: eigenvalues ``first`` to ``last``,
-    counted from 1. Several stay together only within an interval of ``width``.
+    counted from 1. One alone has no other within the interval's own length on
+    either side; several stay together only within an interval of ``width``.
     """
     reach = np.abs(matrix).sum(axis=1).max() + width
     open_parts = [(0, len(matrix), -reach, reach)]
@@ -66,8 +67,8 @@ def slices(matrix: np.ndarray, wanted: int, width: float) -> Iterator[tuple[int,
         before, upto, low, high = open_parts.pop()
         if before >= min(upto, wanted):
             continue
-        # One alone is narrowed until its neighbours are far compared with what is left.
-        if high - low <= width or upto - before == 1 and high - low <= reach / 1024:
+        if high - low <= width or upto - before == 1 and (
+                eigenvalues_above(matrix, 2 * high - low) == before and eigenvalues_above(matrix, 2 * low - high) == upto):
             yield before + 1, upto, low, high
             continue
         middle = (low + high) / 2
@@ -83,21 +84,23 @@ def refine(matrix: np.ndarray, low: float, high: float, found: np.ndarray, start
         return v / np.linalg.norm(v)
 
     size = np.abs(matrix).max()
-    value, v = (low + high) / 2, apart(start)
-    for step in range(60):
+    shift, v = (low + high) / 2, apart(start)
+    for _ in range(100):
         # A shift that hits the eigenvalue makes the system singular; a last bit moves it away.
-        shifted = matrix - (value + EPS * size) * np.eye(len(matrix))
+        shifted = matrix - (shift + EPS * size) * np.eye(len(matrix))
         try:
             v = apart(np.linalg.solve(shifted, v))
         except np.linalg.LinAlgError:
             shifted[np.diag_indices_from(shifted)] += 8 * EPS * size
             v = apart(np.linalg.solve(shifted, v))
         quotient = float(v @ matrix @ v)
-        if np.linalg.norm(matrix @ v - quotient * v) <= 8 * EPS * size * len(matrix) ** 0.5:
-            return quotient, v
-        # The first steps keep the middle as shift, so that the quotient starts near the wanted value.
-        if step >= 2 and low <= quotient <= high:
-            value = quotient
+        error = float(np.linalg.norm(matrix @ v - quotient * v))
+        if error <= 8 * EPS * size * len(matrix) ** 0.5:
+            break
+        # An eigenvalue lies within the error of the quotient. Once that can only be the wanted one, the quotient
+        # becomes the shift; until then the middle stays, as no other eigenvalue is nearer to it.
+        if 2 * low - high < quotient - error and quotient + error < 2 * high - low:
+            shift = quotient
     return quotient, v
 
 

@@ -19,7 +19,8 @@ def symmetric(values, seed=1):
 @pytest.mark.parametrize("matrix", [
     symmetric(np.linspace(9, 1, 40)), symmetric([*[5.0] * 4, 3, 3, 1, *[0.0] * 9]), np.zeros((4, 4)), np.array([[2.0]]),
     symmetric([10 + 1e-12, 10, 10 - 1e-11, 9.999999, *np.linspace(1, 0, 30)]), symmetric([-3.0, -1, 2, 7]),
-], ids=["spread", "repeated", "zero", "single", "close", "negative"])
+    symmetric([100, *np.linspace(1.01, 1, 30)]),
+], ids=["spread", "repeated", "zero", "single", "close", "negative", "crowded"])
 def test_leading_eigenpairs(matrix):
     values, axes = whitening.leading_eigenpairs(matrix, 12)
     size = max(np.abs(matrix).max(), 1e-300)
