@@ -40,7 +40,7 @@ def read_message_files(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def _trigger(writer, trigger: str | None):
+def with_trigger(writer, trigger: str | None):
     if trigger is None or trigger == "availableNow":
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
@@ -58,10 +58,10 @@ def ingest_json_stream(messages: DataFrame, sink_path: str, checkpoint: str,
     readings = decode.decode_json_readings(unique).withColumn(
         "load_ts", F.current_timestamp())
     rejects = decode.json_rejects(unique)
-    q1 = _trigger(readings.writeStream.format("parquet").option("path", sink_path)
+    q1 = with_trigger(readings.writeStream.format("parquet").option("path", sink_path)
                   .option("checkpointLocation", f"{checkpoint}/readings")
                   .partitionBy("collection_date").outputMode("append"), trigger).start()
-    q2 = _trigger(rejects.writeStream.format("parquet").option("path", rejects_path)
+    q2 = with_trigger(rejects.writeStream.format("parquet").option("path", rejects_path)
                   .option("checkpointLocation", f"{checkpoint}/rejects")
                   .outputMode("append"), trigger).start()
     return [q1, q2]
@@ -90,15 +90,15 @@ def run_tower_streams(payloads: DataFrame, topology: DataFrame, archive_path: st
     """
     readings = curated_tower_readings(payloads, topology)
     judged = decode.judge_tower_lines(decode.tower_lines(payloads))
-    archive = _trigger(readings.writeStream.format("parquet").option("path", archive_path)
+    archive = with_trigger(readings.writeStream.format("parquet").option("path", archive_path)
                        .option("checkpointLocation", f"{checkpoint}/archive")
                        .outputMode("append"), trigger).start()
-    rejects = _trigger(decode.tower_rejects(judged).writeStream.format("parquet")
+    rejects = with_trigger(decode.tower_rejects(judged).writeStream.format("parquet")
                        .option("path", rejects_path)
                        .option("checkpointLocation", f"{checkpoint}/rejects")
                        .outputMode("append"), trigger).start()
     windows = live.live_features(readings).withColumn("window_date", F.to_date("window_start"))
-    live_q = _trigger(windows.writeStream.format("parquet").option("path", live_path)
+    live_q = with_trigger(windows.writeStream.format("parquet").option("path", live_path)
                       .option("checkpointLocation", f"{checkpoint}/live")
                       .partitionBy("window_date").outputMode("append"), trigger).start()
     return [archive, rejects, live_q]
