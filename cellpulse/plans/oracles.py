@@ -5,8 +5,8 @@ names. They restate the rules independently of the Spark code, so the two
 can be compared row for row.
 """
 
-from cellpulse.plans import (calendar, core, curation, event_impact, exports, features, kpis, ml,
-                             network, streams)
+from cellpulse.plans import (calendar, core, curation, event_impact, exports, features, kpis, load,
+                             ml, network, streams)
 
 ORACLE_SQL = {
     "curate_pm_files": curation.CURATE_PM_FILES_SQL,
@@ -55,6 +55,9 @@ ORACLE_SQL = {
     "ingest_pm_json_stream": streams.INGEST_PM_JSON_STREAM_SQL,
     "pm_json_rejects": streams.PM_JSON_REJECTS_SQL,
     "stream_batch_reconcile": streams.STREAM_BATCH_RECONCILE_SQL,
+    "load_anomalies": load.LOAD_ANOMALIES_SQL,
+    "saturation_relief": load.SATURATION_RELIEF_SQL,
+    "cell_capacity_outlook": load.CELL_CAPACITY_OUTLOOK_SQL,
     "core_node_daily_load": core.CORE_NODE_DAILY_LOAD_SQL,
     "live_window_features": streams.LIVE_WINDOW_FEATURES_SQL,
     "latest_live_windows": streams.LATEST_LIVE_WINDOWS_SQL,

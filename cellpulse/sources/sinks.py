@@ -11,6 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cellpulse.session import work_dir
+
+
+def stored(df: DataFrame, purpose: str, partition_by=None) -> DataFrame:
+    """``df`` written to a fresh working folder and read back.
+
+    For rows that are read more than once and costly to compute: the raw text
+    is then parsed once, and a lost executor does not bring that work back.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    replace(df, path, partition_by)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
 
 def _balanced(df: DataFrame, partition_by) -> DataFrame:
     cols = list(partition_by or [])
