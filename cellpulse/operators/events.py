@@ -2,9 +2,8 @@
 readings to the events at their cell's venue.
 
 The calendar is a dimension (hundreds to tens of thousands of rows). It is
-folded into small per-venue lookup structures -- per (venue, day) lists of
-events and per-venue sorted start times -- that are broadcast after a size
-check, so the readings fact table is never shuffled to meet it.
+folded into small lists of events and start times per venue and day (see
+``intervals``), so a reading meets only the events near its own day.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from cellpulse import schemas
 from cellpulse.functions import parsing
+from cellpulse.operators.intervals import DayIndex, day_blocks
 from cellpulse.operators.joins import small_side
 
 UPDATABLE = ["expected_attendance", "event_start_ts", "event_end_ts", "surge_multiplier_estimate"]
@@ -133,10 +133,9 @@ def active_at(calendar: DataFrame, as_of: Column) -> DataFrame:
     return calendar.filter((F.col("event_start_ts") <= as_of) & (as_of <= F.col("event_end_ts")))
 
 
-def event_days(events: DataFrame, start: str = "event_start_ts", end: str = "event_end_ts",
-               day_col: str = "day") -> DataFrame:
-    """One row per event and UTC day its closed interval touches."""
-    return events.withColumn(day_col, F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+def by_day(events: DataFrame, start: str = "event_start_ts", end: str = "event_end_ts") -> DataFrame:
+    """Events with the blocks of UTC days (``size``, ``block``) that their closed intervals touch."""
+    return events.select("*", F.inline(day_blocks(F.to_date(start), F.to_date(end))))
 
 
 def venue_readings(readings: DataFrame, topology: DataFrame) -> DataFrame:
@@ -150,50 +149,33 @@ def readings_in_events(readings: DataFrame, calendar: DataFrame,
                        ts: str = "collection_timestamp") -> DataFrame:
     """Inner interval join: one row per (reading, event) with start <= ts <= end.
 
-    ``readings`` carries ``venue_id``. Events are expanded to the days they
-    cover and broadcast; the join key (venue, day) bounds the candidate
-    events per reading to those of one day at one venue.
+    ``readings`` carries ``venue_id``; those without one are dropped first.
+    Events are found by venue and day, see ``intervals``.
     """
-    ev = event_days(valid_events(calendar)).select(
-        F.col("venue_id").alias("_venue"), F.col("day").alias("_day"),
-        *[F.col(c).alias(f"ev_{c}") for c in schemas.EVENT_COLUMNS])
-    r = readings.withColumn("_day", F.to_date(ts))
-    cond = ((r["venue_id"] == ev["_venue"]) & (r["_day"] == ev["_day"])
-            & (ev["ev_event_start_ts"] <= r[ts]) & (r[ts] <= ev["ev_event_end_ts"]))
-    return r.join(ev, cond, "inner").drop("_venue", "_day")
+    ev = by_day(valid_events(calendar)).select(
+        F.col("venue_id").alias("ev_venue"), "size", "block", *[F.col(c).alias(f"ev_{c}") for c in schemas.EVENT_COLUMNS])
+    hits = DayIndex.of(ev, "ev_venue").matches(readings, "venue_id", F.to_date(ts))
+    return hits.where((F.col("ev_event_start_ts") <= F.col(ts)) & (F.col(ts) <= F.col("ev_event_end_ts")))
 
 
 def strongest_active_event(readings: DataFrame, calendar: DataFrame,
                            ts: str = "collection_timestamp") -> DataFrame:
     """Add the strongest event active at each reading's venue, or NULLs.
 
-    Per (venue, day) the events are pre-sorted by surge (NULL lowest), then
-    event id, into one small array; each reading picks the first event of
-    its array whose interval contains it. No shuffle of the readings.
+    A venue's events of a day come as small arrays, and each reading picks the
+    one with the highest surge (NULL lowest), then the smallest id, whose
+    interval contains it. Readings are not shuffled to meet a small calendar.
     """
-    ev = event_days(valid_events(calendar))
-    ordered = F.struct(
-        F.coalesce(F.col("surge_multiplier_estimate").cast("double"),
-                   F.lit(float("-inf"))).alias("rank_key"),
-        F.col("event_id"), F.col("event_start_ts").alias("s"), F.col("event_end_ts").alias("e"),
-        F.col("surge_multiplier_estimate").alias("surge"),
-        F.col("expected_attendance").alias("attendance"))
-    per_day = (ev.groupBy(F.col("venue_id").alias("_venue"), F.col("day").alias("_day"))
-               .agg(F.collect_list(ordered).alias("_events")))
-    # Highest surge first (NULL last), then smallest event id.
-    sorted_events = F.array_sort(
-        "_events",
-        lambda a, b: F.when(a["rank_key"] > b["rank_key"], -1).when(a["rank_key"] < b["rank_key"], 1)
-        .when(a["event_id"] < b["event_id"], -1).when(a["event_id"] > b["event_id"], 1)
-        .otherwise(0))
-    per_day = per_day.select("_venue", "_day", sorted_events.alias("_events"))
-    r = readings.withColumn("_day", F.to_date(ts))
-    joined = r.join(per_day,
-                    (r["venue_id"] == per_day["_venue"]) & (r["_day"] == per_day["_day"]), "left")
+    weaker = F.coalesce(-F.col("surge_multiplier_estimate").cast("double"), F.lit(float("inf")))
+    ordered = F.struct(weaker.alias("weaker"), "event_id", F.col("event_start_ts").alias("s"), F.col("event_end_ts").alias("e"),
+                       F.col("surge_multiplier_estimate").alias("surge"), F.col("expected_attendance").alias("attendance"))
+    per_day = by_day(valid_events(calendar)).groupBy("venue_id", "size", "block").agg(F.collect_list(ordered).alias("events"))
+    joined, found = DayIndex.of(per_day, "venue_id").looked_up(readings, "venue_id", F.to_date(ts), "events")
     t = F.col(ts)
-    covering = F.filter("_events", lambda e: (e["s"] <= t) & (t <= e["e"]))
-    return (joined.withColumn("_hit", F.try_element_at(covering, F.lit(1)))
-            .drop("_venue", "_day", "_events"))
+    hits = [F.array_min(F.filter(name, lambda e: (e["s"] <= t) & (t <= e["e"]))) for name in found]
+    # Without any event the type of a hit still has to be known.
+    none = F.lit(None).cast("struct<weaker:double,event_id:string,s:timestamp,e:timestamp,surge:float,attendance:int>")
+    return joined.withColumn("_hit", F.least(*hits, none) if hits else none).drop(*found)
 
 
 def active_event_features(readings: DataFrame, calendar: DataFrame,
@@ -210,31 +192,24 @@ def active_event_features(readings: DataFrame, calendar: DataFrame,
 
 
 def next_start_lookup(calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per (venue, day): that day's event starts plus the first start on a later day.
+    """Per venue and block of days the event starts that readings then may wait for.
 
-    Days are generated only between consecutive start days of a venue, so
-    the table grows with the calendar's span, not with the readings. A
-    second, per-venue table holds the first start, for readings dated
-    before any start day.
+    A day with starts has these and the first start after it; the days between
+    two such days have only the latter. A second, per-venue table holds the
+    first start, for readings dated before any start day.
     """
     starts = (calendar.filter(F.col("venue_id").isNotNull() & F.col("event_start_ts").isNotNull())
-              .select(F.col("venue_id").alias("_venue"), F.col("event_start_ts").alias("s"))
-              .distinct().withColumn("_d", F.to_date("s")))
-    per_day = starts.groupBy("_venue", "_d").agg(F.array_sort(F.collect_list("s")).alias("_same"),
-                                                 F.min("s").alias("_first"))
-    by_day = Window.partitionBy("_venue").orderBy("_d")
-    chained = per_day.withColumn("_next_first", F.lead("_first").over(by_day)) \
-        .withColumn("_next_day", F.lead("_d").over(by_day))
-    # Start days carry their own starts and the next day's first start; the
-    # days strictly between two start days carry only the next first start.
-    own = chained.select("_venue", F.col("_d").alias("_day"),
-                         F.when(F.col("_next_first").isNull(), F.col("_same"))
-                         .otherwise(F.concat("_same", F.array("_next_first"))).alias("_starts"))
-    gaps = (chained.filter(F.datediff("_next_day", "_d") > 1)
-            .select("_venue", F.explode(F.sequence(F.date_add("_d", 1), F.date_sub("_next_day", 1)))
-                    .alias("_day"), F.array("_next_first").alias("_starts")))
-    firsts = per_day.groupBy("_venue").agg(F.min("_d").alias("_first_day"),
-                                           F.min("_first").alias("_first_start"))
+              .select("venue_id", F.col("event_start_ts").alias("s"))
+              .distinct().withColumn("day", F.to_date("s")))
+    per_day = starts.groupBy("venue_id", "day").agg(F.array_sort(F.collect_list("s")).alias("same"), F.min("s").alias("first"))
+    later = Window.partitionBy("venue_id").orderBy("day")
+    chained = per_day.withColumn("then", F.lead("first").over(later)).withColumn("next_day", F.lead("day").over(later))
+    own = chained.select("venue_id", F.inline(day_blocks(F.col("day"), F.col("day"))),
+                         F.concat("same", F.array_compact(F.array("then"))).alias("starts"))
+    gaps = chained.where("next_day is not null").select(
+        "venue_id", F.inline(day_blocks(F.date_add("day", 1), F.date_sub("next_day", 1))), F.array("then").alias("starts"))
+    firsts = per_day.groupBy(F.col("venue_id").alias("_venue")).agg(F.min("day").alias("_first_day"),
+                                                                    F.min("first").alias("_first_start"))
     return own.unionByName(gaps), firsts
 
 
@@ -243,23 +218,20 @@ def hours_to_next_event(readings: DataFrame, calendar: DataFrame,
     """Hours from each reading to the earliest later event start at its venue.
 
     Whole seconds / 3600, or -1.0 when no later event exists. The lookup is
-    keyed by (venue, day), so a reading scans only one day's starts and the
+    keyed by venue and day, so a reading scans only one day's starts and the
     next start after that day, however long the calendar grows.
     """
     days, firsts = next_start_lookup(calendar)
-    r = readings.withColumn("_rday", F.to_date(ts))
-    joined = (r.join(days, (r["venue_id"] == days["_venue"]) & (r["_rday"] == days["_day"]),
-                     "left").drop("_venue", "_day")
-              .join(small_side(firsts), F.col("venue_id") == firsts["_venue"], "left"))
+    joined, found = DayIndex.of(days, "venue_id").looked_up(readings, "venue_id", F.to_date(ts), "starts")
+    joined = joined.join(small_side(firsts), F.col("venue_id") == firsts["_venue"], "left")
     t = F.col(ts)
-    from_day = F.array_min(F.filter(F.coalesce(F.col("_starts"), F.array().cast("array<timestamp>")),
-                                    lambda x: x > t))
-    before_calendar = F.when(F.col("_rday") < F.col("_first_day"), F.col("_first_start"))
-    nxt = F.coalesce(from_day, before_calendar)
+    from_day = [F.array_min(F.filter(name, lambda x: x > t)) for name in found]
+    before_calendar = F.when(F.to_date(t) < F.col("_first_day"), F.col("_first_start"))
+    nxt = F.coalesce(*from_day, before_calendar)
     secs = F.unix_timestamp(nxt) - F.unix_timestamp(t)
     hours = F.when(nxt.isNotNull() & (secs > 0), secs / F.lit(3600.0)).otherwise(F.lit(-1.0))
     return (joined.withColumn("hours_to_next_event", hours)
-            .drop("_venue", "_starts", "_rday", "_first_day", "_first_start"))
+            .drop("_venue", *found, "_first_day", "_first_start"))
 
 
 def venue_event_pairs(readings: DataFrame, calendar: DataFrame,
@@ -282,20 +254,15 @@ def venue_event_pairs(readings: DataFrame, calendar: DataFrame,
 def overlapping_pairs(calendar: DataFrame) -> DataFrame:
     """Pairs of events at one venue whose closed intervals intersect.
 
-    Events are expanded to (venue, day); two events overlap iff they share
-    the day on which the later one starts, so the self-join runs on
-    (venue, day) buckets and each pair is emitted exactly once -- on the
-    day of ``overlap_start`` -- without pairing all events of a venue.
+    Two events overlap if one starts while the other runs, so starts are looked
+    up among the intervals like readings. Each pair is found once, at
+    ``overlap_start``; of two events with the same start the one with the smaller id counts as running.
     """
-    ev = event_days(valid_events(calendar)).select("venue_id", "day", "event_id",
-                                                    "event_start_ts", "event_end_ts")
-    a, b = ev.alias("a"), ev.alias("b")
-    ov_start = F.greatest(F.col("a.event_start_ts"), F.col("b.event_start_ts"))
-    ov_end = F.least(F.col("a.event_end_ts"), F.col("b.event_end_ts"))
-    cond = ((F.col("a.venue_id") == F.col("b.venue_id")) & (F.col("a.day") == F.col("b.day"))
-            & (F.col("a.event_id") < F.col("b.event_id")))
-    return (a.join(b, cond, "inner")
-            .filter((ov_start <= ov_end) & (F.to_date(ov_start) == F.col("a.day")))
-            .select(F.col("a.venue_id").alias("venue_id"), F.col("a.event_id").alias("event_id_a"),
-                    F.col("b.event_id").alias("event_id_b"), ov_start.alias("overlap_start"),
-                    ov_end.alias("overlap_end")))
+    ev = valid_events(calendar).select("venue_id", "event_id", "event_start_ts", "event_end_ts")
+    running = by_day(ev).withColumnsRenamed({c: f"other_{c}" for c in ev.columns})
+    pairs = DayIndex.of(running, "other_venue_id").matches(ev, "venue_id", F.to_date("event_start_ts"))
+    start, other = F.col("event_start_ts"), F.col("other_event_start_ts")
+    met = ((other < start) | (other == start) & (F.col("other_event_id") < F.col("event_id"))) & (start <= F.col("other_event_end_ts"))
+    return pairs.where(met & (F.col("other_event_id") != F.col("event_id"))).select(
+        "venue_id", F.least("event_id", "other_event_id").alias("event_id_a"), F.greatest("event_id", "other_event_id").alias("event_id_b"),
+        start.alias("overlap_start"), F.least("event_end_ts", "other_event_end_ts").alias("overlap_end"))

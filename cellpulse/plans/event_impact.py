@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.operators import events as ev
 from cellpulse.operators.features import clean_edges
+from cellpulse.operators.intervals import DayIndex
 from cellpulse.operators.joins import small_side
 from cellpulse.plans.calendar import calendar
 from cellpulse.plans.common import feature_readings, topology
@@ -23,26 +24,23 @@ def _venue_cells(topo: DataFrame) -> DataFrame:
 
 
 def _windows_per_cell(event_cells: DataFrame) -> DataFrame:
-    """(event, cell) pairs expanded to their during and baseline intervals by day."""
+    """(event, cell) pairs with their during and baseline intervals, by blocks of days."""
     during = event_cells.select("event_id", "cell_id", F.lit("during").alias("kind"),
                                 F.col("event_start_ts").alias("lo"), F.col("event_end_ts").alias("hi"))
     base = event_cells.select("event_id", "cell_id", F.lit("baseline").alias("kind"),
                               (F.col("event_start_ts") - F.expr(BASELINE_SHIFT)).alias("lo"),
                               (F.col("event_end_ts") - F.expr(BASELINE_SHIFT)).alias("hi"))
-    return ev.event_days(during.unionByName(base), "lo", "hi", "day")
+    return ev.by_day(during.unionByName(base), "lo", "hi")
 
 
 def _readings_in_windows(readings: DataFrame, windows: DataFrame) -> DataFrame:
     """Readings inside each (event, cell, kind) interval.
 
-    The (cell, day) equi-key keeps candidate intervals per reading to the
-    few of one cell on one day.
+    Intervals are found by cell and day.
     """
-    r = readings.select("cell_id", TS, DL).withColumn("day", F.to_date(TS))
-    cond = ((r["cell_id"] == windows["cell_id"]) & (r["day"] == windows["day"])
-            & (windows["lo"] <= r[TS]) & (r[TS] <= windows["hi"]))
-    return r.join(windows, cond, "inner").select(
-        windows["event_id"], windows["cell_id"], "kind", r[DL])
+    found = DayIndex.of(windows.withColumnRenamed("cell_id", "window_cell"), "window_cell").matches(
+        readings.select("cell_id", TS, DL), "cell_id", F.to_date(TS))
+    return found.where((F.col("lo") <= F.col(TS)) & (F.col(TS) <= F.col("hi"))).select("event_id", "cell_id", "kind", DL)
 
 
 def _uplift_columns(grouped):
