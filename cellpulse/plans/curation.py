@@ -12,32 +12,39 @@ from cellpulse.functions import parsing
 from cellpulse.operators import curation
 from cellpulse.plans.common import (CURATION_CTE_SQL, curation_rows, passing_readings, raw_pm,
                                     topology, use_utc)
+from cellpulse.session import work_dir
 from cellpulse.sources import sinks
+from cellpulse.sources.sinks import stored
 
 
 def curate_pm_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every raw reading row with its parsed values and quality outcome.
+    """Write the curated and the quarantine table; return every row with its quality outcome.
 
     Passing rows carry the batch health flags; rejected rows carry the first
     failing rule in ``dq_failure_reason`` and NULL flags.
     """
-    return curation_rows(spark, base_dir).select(*schemas.CURATION_RESULT_COLUMNS)
+    judged = stored(curation_rows(spark, base_dir), "judged-readings")
+    write_tables(judged, work_dir(spark, "curated"), work_dir(spark, "quarantine"))
+    return judged.select(*schemas.CURATION_RESULT_COLUMNS)
+
+
+def write_tables(judged: DataFrame, curated_path: str, quarantine_path: str, load_ts=None) -> None:
+    """Append judged rows to the table where they belong; curated rows are partitioned by date."""
+    sinks.append(curation.to_curated(curation.passing(judged), load_ts), curated_path, ["collection_date"])
+    sinks.append(curation.to_quarantine(curation.rejected(judged)), quarantine_path)
 
 
 def run_curation(raw: DataFrame, topo: DataFrame, curated_path: str,
                  quarantine_path: str, load_ts=None) -> dict[str, int]:
-    """Curate raw rows and write the curated and quarantine tables.
+    """Curate raw rows and append them to the curated and quarantine tables.
 
     The judged rows are persisted once (memory and disk, recomputable from
     lineage if an executor is lost) and both tables are written from them.
-    Curated rows are partitioned by ``collection_date``. Returns row counts.
+    Returns row counts.
     """
     judged = curation.curate(raw, topo).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good = curation.to_curated(curation.passing(judged), load_ts)
-        bad = curation.to_quarantine(curation.rejected(judged))
-        sinks.append(good, curated_path, ["collection_date"])
-        sinks.append(bad, quarantine_path)
+        write_tables(judged, curated_path, quarantine_path, load_ts)
         counts = judged.agg(F.count_if(F.col("dq_failure_reason").isNull()).alias("c"),
                             F.count_if(F.col("dq_failure_reason").isNotNull()).alias("q")).first()
         return {"curated": counts["c"], "quarantined": counts["q"]}

@@ -10,7 +10,8 @@ from pyspark.sql import Window
 from cellpulse.operators import features as feat
 from cellpulse.operators import kpi
 from cellpulse.plans.calendar import calendar
-from cellpulse.plans.common import days_until, feature_readings, topology
+from cellpulse.plans.common import days_until, stored_feature_readings, topology
+from cellpulse.session import work_dir
 from cellpulse.sources import sinks
 from cellpulse.sources.tables import read_table
 
@@ -22,31 +23,43 @@ def _edges(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "cell_neighbors")
 
 
-def build_feature_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full build: one feature row per unique non-outage reading."""
-    readings = feature_readings(spark, base_dir)
+def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One feature row per unique non-outage reading."""
+    readings = stored_feature_readings(spark, base_dir)
     return feat.build_features(readings, _edges(spark, base_dir), topology(spark, base_dir),
                                calendar(spark, base_dir))
 
 
+def build_feature_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full build: write the feature store anew, partitioned by date, and return its rows."""
+    path = work_dir(spark, "feature-store")
+    run_feature_build(feature_rows(spark, base_dir), path)
+    return spark.read.parquet(path).select(*feat.FEATURE_COLUMNS)
+
+
 def feature_store_with_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full feature store with the active-event columns backfilled."""
-    return feat.add_active_events(build_feature_store(spark, base_dir),
+    return feat.add_active_events(feature_rows(spark, base_dir),
                                   topology(spark, base_dir), calendar(spark, base_dir))
 
 
 def backfill_event_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Active-event flag, surge and attendance for every feature row."""
-    return feature_store_with_events(spark, base_dir).select(
-        "cell_id", "collection_timestamp", *feat.ACTIVE_COLUMNS)
+    """Rewrite the feature store with active-event flag, surge and attendance, and return these."""
+    path, extended = work_dir(spark, "feature-store"), work_dir(spark, "feature-store")
+    run_feature_build(feature_rows(spark, base_dir), path)
+    run_event_backfill(spark, path, topology(spark, base_dir), calendar(spark, base_dir), extended)
+    return spark.read.parquet(extended).select("cell_id", "collection_timestamp", *feat.ACTIVE_COLUMNS)
 
 
 def daily_feature_refresh(spark: SparkSession, base_dir: str, day: str = REFRESH_DAY,
                           lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """One day's feature rows from a bounded lookback and the calendar as of that day."""
-    readings = feature_readings(spark, base_dir, days=days_until(day, lookback_days))
-    return feat.daily_features(readings, _edges(spark, base_dir), topology(spark, base_dir),
+    """Replace one day's feature rows, from a bounded lookback and the calendar as of that day."""
+    readings = stored_feature_readings(spark, base_dir, days_until(day, lookback_days))
+    rows = feat.daily_features(readings, _edges(spark, base_dir), topology(spark, base_dir),
                                calendar(spark, base_dir, day), day, lookback_days)
+    path = work_dir(spark, "feature-store")
+    run_daily_features(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def run_feature_build(features: DataFrame, store_path: str) -> None:
@@ -91,7 +104,7 @@ def cell_feature_lookup(spark: SparkSession, base_dir: str, cell_id: str | None
 
 def peak_cells(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Cells with the highest peak uplink load in the feature store."""
-    per_cell = build_feature_store(spark, base_dir).groupBy("cell_id").agg(
+    per_cell = feature_rows(spark, base_dir).groupBy("cell_id").agg(
         F.max("ul_prb_utilization_pct").alias("max_uplink_util"),
         F.max("dl_prb_utilization_pct").alias("max_downlink_util"),
         F.count(F.lit(1)).alias("records_per_tower"))
@@ -103,7 +116,7 @@ def peak_cells(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 def forecast_splits(spark: SparkSession, base_dir: str, warmup: int = 672,
                     t1: str = "2024-03-05 06:00:00", t2: str = "2024-03-06 03:00:00") -> DataFrame:
     """Drop each cell's first ``warmup`` rows; split the rest by time."""
-    return split_by_time(build_feature_store(spark, base_dir), warmup, t1, t2) \
+    return split_by_time(feature_rows(spark, base_dir), warmup, t1, t2) \
         .select("cell_id", "collection_timestamp", "split")
 
 

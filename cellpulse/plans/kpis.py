@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.operators import kpi
 from cellpulse.plans.common import CURATION_CTE_SQL, passing_readings
+from cellpulse.session import work_dir
 from cellpulse.sources import sinks
 
 KPI_DAY = "2024-02-29"
@@ -24,22 +25,21 @@ def daily_kpis(readings: DataFrame, day: str, size: str = "5 minutes") -> DataFr
 
 
 def daily_kpi_windows(spark: SparkSession, base_dir: str, day: str = KPI_DAY) -> DataFrame:
-    """Five-minute KPI windows per cell and market for one day."""
-    return daily_kpis(passing_readings(spark, base_dir), day)
+    """Replace one day's five-minute KPI windows and return them; a day without readings gives none."""
+    path, readings = work_dir(spark, "kpi-windows"), passing_readings(spark, base_dir, (day, day))
+    written = run_daily_kpis(readings, day, path)
+    windows = daily_kpis(readings, day)
+    return spark.read.parquet(path).select(*windows.columns) if written else windows
 
 
 def run_daily_kpis(readings: DataFrame, day: str, kpi_path: str) -> int:
     """Replace one day's partition of the KPI table; an empty day writes nothing.
 
-    The day's windows are computed once; the row count is taken from the
-    written rows, so an empty day is detected without a second scan.
+    Rows are counted where they were written, so the readings are scanned once.
     """
     out = daily_kpis(readings, day).withColumn("window_date", F.to_date("window_start"))
-    if out.isEmpty():
-        return 0
     sinks.replace_partitions(out, kpi_path, ["window_date"])
-    spark = out.sparkSession
-    return spark.read.parquet(kpi_path).filter(
+    return out.sparkSession.read.schema(out.schema).parquet(kpi_path).filter(
         F.col("window_date") == F.lit(day).cast("date")).count()
 
 
@@ -61,7 +61,7 @@ def busiest_kpi_windows(spark: SparkSession, base_dir: str, k: int = 10) -> Data
 def daily_busiest_cells(spark: SparkSession, base_dir: str, day: str = KPI_DAY,
                         k: int = 10) -> DataFrame:
     """Which cells were busiest on a day: top ``k`` by mean DL load."""
-    return kpi.cell_day_busiest(passing_readings(spark, base_dir), day, k)
+    return kpi.cell_day_busiest(passing_readings(spark, base_dir, (day, day)), day, k)
 
 
 def cell_daily_availability(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellpulse.operators import features as feat
 from cellpulse.plans import kpis
 from cellpulse.plans.calendar import event_feed, sync_day
-from cellpulse.plans.common import days_until, feature_readings, passing_readings, topology, use_utc
+from cellpulse.plans.common import days_until, passing_readings, stored_feature_readings, topology, use_utc
 from cellpulse.plans.features import run_daily_features
 from cellpulse.plans.ml import model_dir
 from cellpulse.sources.tables import read_table
@@ -35,13 +35,13 @@ def run_nightly(spark: SparkSession, base_dir: str, run_date: str, tables_root:
     feed = event_feed(spark, base_dir)
     cal_rows = sync_day(spark, feed, run_date, tables_root)
     synced = spark.read.parquet(cal_path)
-    day = feat.daily_features(feature_readings(spark, base_dir, days=days_until(run_date, 8)),
+    day = feat.daily_features(stored_feature_readings(spark, base_dir, days_until(run_date, 8)),
                               read_table(spark, base_dir, "cell_neighbors"),
                               topology(spark, base_dir), synced, run_date)
     run_daily_features(day, store_path)
     d = F.lit(run_date).cast("date")
     feature_rows = spark.read.parquet(store_path).filter(F.col("collection_date") == d).count()
-    kpi_rows = kpis.run_daily_kpis(passing_readings(spark, base_dir), run_date, kpi_path)
+    kpi_rows = kpis.run_daily_kpis(passing_readings(spark, base_dir, (run_date, run_date)), run_date, kpi_path)
     rows = [("events_calendar", cal_rows), ("ml_feature_store", feature_rows),
             ("streaming_kpi_agg", kpi_rows)]
     return spark.createDataFrame(rows, "table_name string, rows bigint").select(

@@ -16,7 +16,9 @@ from cellpulse.operators import events as ev
 from cellpulse.operators.joins import small_side
 from cellpulse.plans.calendar import DEMO_AS_OF, mega_event_calendar
 from cellpulse.plans.common import passing_readings, topology, use_utc
-from cellpulse.sources.tables import read_table
+from cellpulse.session import work_dir
+from cellpulse.sources.sinks import stored
+from cellpulse.sources.tables import read_table, table_path
 from cellpulse.streaming import decode, jobs, live
 
 DISPLAY_ZONE = "America/Los_Angeles"
@@ -27,11 +29,27 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode.distinct_messages(read_table(spark, base_dir, "pm_messages"))
 
 
-def ingest_pm_json_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def message_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded JSON readings, one per distinct valid message."""
     return decode.decode_json_readings(_messages(spark, base_dir))
 
 
+def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A stored message table as a stream."""
+    use_utc(spark)
+    return jobs.read_message_files(spark, table_path(base_dir, name), read_table(spark, base_dir, name).schema)
+
+
+def ingest_pm_json_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream all JSON messages into a table of readings and one of rejects; return the readings."""
+    root = work_dir(spark, "message-stream")
+    for query in jobs.ingest_json_stream(_stream(spark, base_dir, "pm_messages"), f"{root}/readings", f"{root}/checkpoint",
+                                         f"{root}/rejects", trigger="availableNow"):
+        query.awaitTermination()
+    wanted = message_readings(spark, base_dir)
+    return spark.read.schema(wanted.schema).parquet(f"{root}/readings").select(*wanted.columns)
+
+
 def pm_json_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct messages whose payload is not one valid JSON object."""
     return decode.json_rejects(_messages(spark, base_dir))
@@ -42,11 +60,21 @@ def _payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "tower_payloads").select("msg_offset", "msg_ts", "value")
 
 
-def curate_tower_csv_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def tower_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted tower CSV lines with market and stream health flags."""
     return jobs.curated_tower_readings(_payloads(spark, base_dir), topology(spark, base_dir))
 
 
+def curate_tower_csv_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream all tower uploads into an archive of accepted lines and a table of rejects; return the archive."""
+    root = work_dir(spark, "tower-stream")
+    payloads, topo = _stream(spark, base_dir, "tower_payloads"), topology(spark, base_dir)
+    for query in jobs.archive_tower_lines(payloads, topo, f"{root}/archive", f"{root}/rejects", f"{root}/checkpoint"):
+        query.awaitTermination()
+    wanted = tower_readings(spark, base_dir)
+    return spark.read.schema(wanted.schema).parquet(f"{root}/archive").select(*wanted.columns)
+
+
 def tower_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tower CSV data lines that are not a nine-field reading, with the reason."""
     lines = decode.tower_lines(_payloads(spark, base_dir))
@@ -93,7 +121,7 @@ def payload_lag(payloads: DataFrame, topology_df: DataFrame) -> DataFrame:
 
 def live_window_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live windows the stream emits with payloads arriving in offset order."""
-    return live.replay_live_windows(curate_tower_csv_stream(spark, base_dir))
+    return live.replay_live_windows(tower_readings(spark, base_dir))
 
 
 def latest_windows(windows: DataFrame, k: int = 3, zone: str = DISPLAY_ZONE) -> DataFrame:
@@ -153,7 +181,7 @@ def run_purge_cell(spark: SparkSession, live_path: str, cell_id: str) -> int:
 
 def purge_cell_live_rows(spark: SparkSession, base_dir: str, cell_id: str | None = None) -> DataFrame:
     """The live table without one cell's rows (default: its smallest cell)."""
-    rows = live_window_features(spark, base_dir).persist()
+    rows = stored(live_window_features(spark, base_dir), "live-windows")
     if cell_id is None:
         cell_id = rows.agg(F.min("cell_id")).first()[0]
     return purge_cell(rows, F.lit(cell_id))
@@ -161,7 +189,7 @@ def purge_cell_live_rows(spark: SparkSession, base_dir: str, cell_id: str | None
 
 def stream_batch_reconcile(spark: SparkSession, base_dir: str, tolerance: float = 0.005) -> DataFrame:
     """Stream readings versus curated file readings per (cell, time)."""
-    stream = ingest_pm_json_stream(spark, base_dir).filter(
+    stream = message_readings(spark, base_dir).filter(
         F.col("cell_id").isNotNull() & F.col("collection_timestamp").isNotNull())
     key = ["cell_id", "collection_timestamp"]
     measures = ["dl_prb_utilization_pct", "ul_prb_utilization_pct", "availability_pct"]

@@ -79,6 +79,17 @@ def curated_tower_readings(payloads: DataFrame, topology: DataFrame) -> DataFram
         "is_outage", "is_saturated", "dq_passed")
 
 
+def archive_tower_lines(payloads: DataFrame, topology: DataFrame, archive_path: str, rejects_path: str,
+                        checkpoint: str, trigger: str | None = None) -> list[StreamingQuery]:
+    """Queries that append accepted lines to the archive and the others, with a reason, to the rejects."""
+    judged = decode.judge_tower_lines(decode.tower_lines(payloads))
+    outputs = {"archive": (curated_tower_readings(payloads, topology), archive_path),
+               "rejects": (decode.tower_rejects(judged), rejects_path)}
+    return [with_trigger(rows.writeStream.format("parquet").option("path", path)
+                         .option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append"), trigger).start()
+            for name, (rows, path) in outputs.items()]
+
+
 def run_tower_streams(payloads: DataFrame, topology: DataFrame, archive_path: str,
                       rejects_path: str, live_path: str, checkpoint: str,
                       trigger: str | None = None) -> list[StreamingQuery]:
@@ -89,14 +100,7 @@ def run_tower_streams(payloads: DataFrame, topology: DataFrame, archive_path: st
     window date.
     """
     readings = curated_tower_readings(payloads, topology)
-    judged = decode.judge_tower_lines(decode.tower_lines(payloads))
-    archive = with_trigger(readings.writeStream.format("parquet").option("path", archive_path)
-                       .option("checkpointLocation", f"{checkpoint}/archive")
-                       .outputMode("append"), trigger).start()
-    rejects = with_trigger(decode.tower_rejects(judged).writeStream.format("parquet")
-                       .option("path", rejects_path)
-                       .option("checkpointLocation", f"{checkpoint}/rejects")
-                       .outputMode("append"), trigger).start()
+    archive, rejects = archive_tower_lines(payloads, topology, archive_path, rejects_path, checkpoint, trigger)
     windows = live.live_features(readings).withColumn("window_date", F.to_date("window_start"))
     live_q = with_trigger(windows.writeStream.format("parquet").option("path", live_path)
                       .option("checkpointLocation", f"{checkpoint}/live")

@@ -45,8 +45,8 @@ def test_a_load_that_broke_off_is_replaced(spark, small_dir, scratch_dir, monkey
 
 def test_all_feeds_arrive_once(spark, small_dir, scratch_dir, monkeypatch):
     wanted = {"file": common.passing_readings(spark, small_dir).count(),
-              "message": streams.ingest_pm_json_stream(spark, small_dir).count(),
-              "tower": streams.curate_tower_csv_stream(spark, small_dir).count()}
+              "message": streams.message_readings(spark, small_dir).count(),
+              "tower": streams.tower_readings(spark, small_dir).count()}
     whole = curated_table.write_batch
 
     def crashes_after_writing(rows, root, source):
