@@ -20,14 +20,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.llm.texts import id_and_text, map_columns, table, tokenizer_path
+from cellpulse.llm.texts import Memory, id_and_text, map_columns, table, tokenizer_path
 
 #: How the rank files' vocabularies split texts before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A printable character for every byte value.
 BYTE_CHARS = [chr(0x100 + b) for b in range(256)]
-#: Words whose ids are remembered in a worker; beyond it the memory starts anew.
-REMEMBERED = 500_000
 
 
 def field(number: int, value: bytes | int | float | str) -> bytes:
@@ -74,8 +72,7 @@ class ByteBpe:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=serialized_model(self.tokens))
         self.split = regex.compile(PATTERN)
         self.by_id = {b"%d" % i: token for i, token in enumerate(self.tokens)}
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.words = Memory()
 
     def listed(self, texts: list[str]) -> Iterator[bytes]:
         """For each text its ids as decimals joined by commas.
@@ -86,28 +83,22 @@ class ByteBpe:
         """
         cut = [regex.split(r"(?<! ) (?! )", t) if "  " in t else t.split(" ") for t in texts]
         cut = [[first, *[" " + w for w in rest]] for first, *rest in cut]
-        new = set().union(*cut) - self.words.keys()
-        if new:
-            if len(self.words) + len(new) > REMEMBERED:
-                self.words.clear()
-                self.parts.clear()
-                new = set().union(*cut)
-            gc.disable()  # many short lists at once, none in a cycle
-            self.learn(new)
-            gc.enable()
+        gc.disable()  # many short lists at once, none in a cycle
+        known = self.words.recall(set().union(*cut), self.learn)
+        gc.enable()
         for words in cut:
-            yield b",".join(filter(None, map(self.words.__getitem__, words)))
-
-    def learn(self, words: set[str]) -> None:
-        """Encode words, each of their pre-tokens separately."""
-        split = {w: self.split.findall(w) for w in words}
-        new = list(set().union(*split.values()) - self.parts.keys())
-        mapped = [piece_text(part.encode()) for part in new]
-        for part, ids in zip(new, self.pieces.encode(mapped, num_threads=1)):
+            yield b",".join(filter(None, map(known.__getitem__, words)))
+
+    def learn(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word, its pre-tokens encoded separately."""
+        split = [self.split.findall(word) for word in words]
+        new = list(set().union(*split))
+        ids = self.pieces.encode([piece_text(part.encode()) for part in new], num_threads=1)
+        parts = {}
+        for part, found in zip(new, ids):
             whole = self.ranks.get(part.encode())
-            self.parts[part] = b",".join([b"%d" % i for i in (ids if whole is None else [whole])])
-        for word, parts in split.items():
-            self.words[word] = b",".join([self.parts[part] for part in parts])
+            parts[part] = b",".join([b"%d" % i for i in (found if whole is None else [whole])])
+        return (b",".join([parts[part] for part in own]) for own in split)
 
     def decode(self, listed: bytes) -> bytes:
         return b"".join(map(self.by_id.__getitem__, listed.split(b","))) if listed else b""

@@ -61,18 +61,35 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
         return []
     parts = sorted([(a, 3, b) for a, b in ((m.start(), m.end()) for m in IDENTIFIER.finditer(text))]
                    + [(a, 5, b) for a, b in ends] + [s for s in strong if s[1] == 1])
-    starts, longest = [p[0] for p in parts], max((b - a for a, _, b in parts), default=0)
+    breaks = [m.start() for m in re.finditer("\n\n", text)]
     found = set()
-    for a, b in randoms:
-        for part in parts[bisect_left(starts, a - SCOPE - longest):bisect_left(starts, b + SCOPE + 1)]:
-            between = text[min(b, part[2]):max(a, part[0])]
-            if part[2] >= a - SCOPE and "\n\n" not in between:
-                found.add((a, 4, b))
-                if part[1] != 1:
-                    found.add(part)
+    for one, other in within_scope(randoms, parts):
+        between = sorted((min(one[1], other[2]), max(one[0], other[0])))
+        # No blank line may begin and end between the two.
+        at = bisect_left(breaks, between[0])
+        if at == len(breaks) or breaks[at] + 2 > between[1]:
+            found.add((one[0], 4, one[1]))
+            if other[1] != 1:
+                found.add(other)
     return sorted(found)
 
 
+def within_scope(words: list[tuple[int, int]], parts: list[Span]) -> Iterator[tuple[tuple[int, int], Span]]:
+    """Words with the parts at most ``SCOPE`` away; both are sorted by start, and words do not overlap.
+
+    A part leaves the open ones once it ends too early for all words to come,
+    so a long part does not make others be looked at again.
+    """
+    open_parts: list[Span] = []
+    at = 0
+    for word in words:
+        while at < len(parts) and parts[at][0] <= word[1] + SCOPE:
+            open_parts.append(parts[at])
+            at += 1
+        open_parts = [part for part in open_parts if part[2] >= word[0] - SCOPE]
+        yield from ((word, part) for part in open_parts)
+
+
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Sorted spans with overlapping ones united."""
     out: list[tuple[int, int]] = []

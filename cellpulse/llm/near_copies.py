@@ -28,24 +28,22 @@ from pyspark.sql import functions as F
 
 from cellpulse.llm.links import components, stored
 from cellpulse.llm.shared_codes import MIX, mixed, shared_codes
-from cellpulse.llm.texts import id_and_text, map_columns, table
+from cellpulse.llm.texts import Memory, id_and_text, map_columns, table
 
 #: Words in a shingle.
 WORDS = 5
 #: Largest set of the first size band; the bands' ends double.
 FIRST_BAND = 256
-REMEMBERED = 500_000
 #: Parity bits kept for each set.
 PARITY_BITS = 512
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered while they fit."""
+class WordHashes(Memory):
+    """64-bit hashes of words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        self.keep(word, value)
         return value
 
 

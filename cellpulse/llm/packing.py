@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellpulse.llm.links import stored
-from cellpulse.llm.texts import id_and_text, map_columns, table, tokenizer_path
+from cellpulse.llm.texts import Memory, id_and_text, map_columns, table, tokenizer_path
 
 #: Tokens in a sequence.
 LENGTH = 4096
@@ -35,10 +35,6 @@ END = 1
 SEARCH = 3_000
 #: Parts into which pieces of one length are dealt while they are ranked.
 SLICES = 64
-#: Words whose ids are remembered in a worker; beyond it the memory starts anew.
-REMEMBERED = 500_000
-#: Bytes of the longest word that is remembered.
-LONG_WORD = 64
 
 #: Characters that lower-casing and composition treat one by one.
 PLAIN = re.compile(r"[!-~À-ÿ]*")
@@ -53,10 +49,10 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-class WordTokens(dict):
+class WordTokens(Memory):
     """Ids by a vocabulary that never joins words, as little-endian 32-bit numbers.
 
-    Maps words in UTF-8 to their ids and remembers them while they fit.
+    Maps words in UTF-8 to their ids.
     """
 
     def __init__(self, path: str):
@@ -65,7 +61,6 @@ class WordTokens(dict):
         self.tokenizer.encode_special_tokens = True
         self.letters = byte_letters()
         self.packed = [as_bytes([i]) for i in range(self.tokenizer.get_vocab_size())]
-        self.parts: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         # Bytes split at ASCII white space only; no token and no composed character spans it.
@@ -77,21 +72,16 @@ class WordTokens(dict):
             found = b"".join(map(self.part, PARTS.findall(word.lower())))
         else:
             found = as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(raw) <= LONG_WORD:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[raw] = found
+        self.keep(raw, found)
         return found
 
     def part(self, part: str) -> bytes:
-        found = self.parts.get(part)
+        # Parts are text and words are bytes, so both fit into one memory.
+        found = self.get(part)
         if found is None:
             letters = part if part.isascii() else "".join([self.letters[b] for b in part.encode()])
             found = b"".join([self.packed[t.id] for t in self.tokenizer.model.tokenize(letters)])
-            if len(part) <= LONG_WORD:
-                if len(self.parts) >= REMEMBERED:
-                    self.parts.clear()
-                self.parts[part] = found
+            self.keep(part, found)
         return found
 
 

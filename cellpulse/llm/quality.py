@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.llm import factorization
-from cellpulse.llm.texts import table
+from cellpulse.llm.texts import ROWS_AT_ONCE, table
 from cellpulse.llm.toxicity import BUCKETS, words
 
 THRESHOLD = 0.5
@@ -64,7 +64,9 @@ def keep_good(docs: DataFrame, model: factorization.Model, threshold: float = TH
     """Rows of ``docs`` whose text scores at least ``threshold``; columns stay as they are."""
     @F.pandas_udf("double")
     def scored(texts):
-        return pd.Series(model.scores(traits(texts.fillna(""))))
+        # A batch holds thousands of texts, whose features together would take much memory.
+        return pd.Series([score for at in range(0, len(texts), ROWS_AT_ONCE)
+                          for score in model.scores(traits(texts[at:at + ROWS_AT_ONCE].fillna("")))])
 
     return docs.where(scored(F.col("text")) >= threshold)
 
