@@ -12,7 +12,16 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """``frame`` written to the shared working folder and read again, which cuts its lineage."""
     path = work_dir(frame.sparkSession, purpose)
     frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
+    kept = frame.sparkSession.read.parquet(path)
+    kept.stored_at = path
+    return kept
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the files of frames that ``stored`` returned, once nothing reads them any more."""
+    for frame in frames:
+        path = frame.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(frame.stored_at)
+        path.getFileSystem(frame.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -25,6 +34,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other").distinct()
     edges = stored(edges, "links")
     labels = stored(edges.groupBy("id").agg(F.least("id", F.min("other")).alias("component")), "labels")
+    before = labels
     while True:
         near = (edges.join(labels.withColumnRenamed("id", "other"), "other")
                 .groupBy("id").agg(F.min("component").alias("seen")))
@@ -35,6 +45,8 @@ def components(links: DataFrame) -> DataFrame:
         moved = stored(told.join(hooks, told.component == hooks.target)
                        .select("id", F.least("low", "root").alias("component"),
                                (F.least("low", "root") < F.col("component")).alias("changed")), "labels")
-        labels = moved.select("id", "component")
+        discard(before)
+        before, labels = moved, moved.select("id", "component")
         if moved.where("changed").isEmpty():
+            discard(edges)
             return labels

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellpulse.llm.links import components, stored
+from cellpulse.llm.links import components, discard, stored
 from cellpulse.llm.shared_codes import MIX, mixed, shared_codes
 from cellpulse.llm.texts import Memory, id_and_text, map_columns, table
 
@@ -34,8 +34,8 @@ from cellpulse.llm.texts import Memory, id_and_text, map_columns, table
 WORDS = 5
 #: Largest set of the first size band; the bands' ends double.
 FIRST_BAND = 256
-#: Parity bits kept for each set.
-PARITY_BITS = 512
+#: Parity bits of a set in the smallest class, and the most shingles it has there; both double from class to class.
+PARITY_BITS, PARITY_SIZE = 512, 128
 
 
 class WordHashes(Memory):
@@ -148,21 +148,39 @@ def candidates(docs: DataFrame, first_of: DataFrame) -> DataFrame:
             .where("open").drop("open"))
 
 
+def parity_class(size: int) -> int:
+    return max(0, (size - 1).bit_length() - (PARITY_SIZE - 1).bit_length())
+
+
 def parity(found: np.ndarray) -> list[int]:
-    """For each of ``PARITY_BITS`` places whether an odd number of shingles falls there, as longs.
+    """For each of several places per shingle whether an odd number of shingles falls there, as longs.
 
     A shingle that only one of two sets has flips one bit, so the sets differ in
     at least as many shingles as bits.
     """
-    places = (found >> np.uint64(32)) * np.uint64(PARITY_BITS) >> np.uint64(32)
-    odd = np.bincount(places.astype(np.int64), minlength=PARITY_BITS) & 1
+    places = PARITY_BITS << parity_class(len(found))
+    odd = np.bincount((found & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
+def comparable(sets: DataFrame) -> DataFrame:
+    """``sets`` with their parity bits as they are and as the class below has them.
+
+    Partners differ by a third in size at most, so they meet in the lower of
+    their own classes. Half as many places are the two halves, one upon the other.
+    """
+    half = (F.size("bits") / 2).cast("int")
+    folded = F.zip_with(F.slice("bits", F.lit(1), half), F.slice("bits", half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    own = F.struct(F.size("bits").alias("width"), "bits")
+    both = F.when(F.size("bits") > PARITY_BITS // 64, F.array(own, F.struct(half.alias("width"), folded.alias("bits"))))
+    return (sets.withColumn("own_width", F.size("bits"))
+            .select(*[c for c in sets.columns if c != "bits"], "own_width", F.inline(both.otherwise(F.array(own)))))
+
+
 def may_link() -> Column:
     """Whether sizes (``n_a``, ``n_b``) and parity bits (``bits_a``, ``bits_b``) allow a similarity of 3/4."""
-    differing = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(PARITY_BITS // 64))
-    return (4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b")) & (7 * differing <= F.col("n_a") + F.col("n_b"))
+    differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    return F.when(4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b"), 7 * differing <= F.col("n_a") + F.col("n_b"))
 
 
 def linked(one: bytes, other: bytes) -> bool:
@@ -183,26 +201,36 @@ def similar(one: str, other: str) -> Column:
     return are_linked(one, other)
 
 
+def code_hubs(codes: DataFrame) -> DataFrame:
+    """The ``hub`` of each code, its heaviest owner."""
+    return codes.groupBy("code").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("hub"))
+
+
 def nearest_hubs(codes: DataFrame) -> DataFrame:
-    """For each set (``doc_id``) the ``hub`` that shares most codes: a code's hub is its heaviest owner."""
-    firsts = codes.groupBy("code").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("hub"))
-    votes = codes.join(firsts, "code").groupBy("doc_id", "hub").agg(
+    """For each set (``doc_id``) the ``hub`` of most of its codes."""
+    votes = codes.join(code_hubs(codes), "code").groupBy("doc_id", "hub").agg(
         F.when(F.col("doc_id") == F.col("hub"), 0).otherwise(F.count(F.lit(1))).alias("votes"))
     return votes.groupBy("doc_id").agg(F.max_by("hub", F.struct("votes", "hub")).alias("hub"))
 
 
 def still_apart(codes: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of sets in different components that may be linked."""
+    """Pairs (``a``, ``b``) of sets in different components that may be linked.
+
+    Sets that share a code also share its hub. They meet there, once for most
+    pairs, instead of at each of the many codes that they share.
+    """
     placed = (codes.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    open_codes = (placed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low < high").select("code"))
-    apart = (placed.join(open_codes, "code").join(sets.select("doc_id", "n", "bits"), "doc_id")
-             .select("code", "probe", "doc_id", "component", "n", "bits"))
-    asked = apart.where("probe").drop("probe").toDF("code", "a", "of_a", "n_a", "bits_a")
-    others = apart.drop("probe").toDF("code", "b", "of_b", "n_b", "bits_b")
-    return (asked.join(others, "code").where("of_a <> of_b").where(may_link())
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    open_codes = (placed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.max_by("doc_id", F.struct("weight", "doc_id")).alias("hub"))
+                  .where("low < high").select("code", "hub"))
+    at_hubs = placed.join(open_codes, "code").groupBy("hub", "doc_id", "component").agg(F.max("probe").alias("probe"))
+    apart = at_hubs.join(comparable(sets.select("doc_id", "n", "bits")), "doc_id")
+    asked = apart.where("probe").select("hub", "width", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n", "own_width", "bits")])
+    others = apart.select("hub", "width", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n", "own_width", "bits")])
+    return (asked.join(others, ["hub", "width"]).where(F.col("width") == F.least("own_width_a", "own_width_b"))
+            .where("component_a <> component_b").where(may_link())
+            .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
 
 
 def link_sets(docs: DataFrame, digests: DataFrame) -> DataFrame:
@@ -221,9 +249,11 @@ def link_sets(docs: DataFrame, digests: DataFrame) -> DataFrame:
     links = stored(whole.toDF("a", "set_a").join(near.toDF("a", "b"), "a").join(hub_sets.toDF("b", "set_b"), "b")
                    .where(similar("set_a", "set_b")).select("a", "b"), "links")
     pairs = stored(still_apart(codes, components(links), sets), "pairs")
+    discard(codes, hubs)
     some = whole.join(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "doc_id", "left_semi")
-    more = (pairs.join(some.toDF("a", "set_a"), "a").join(some.toDF("b", "set_b"), "b")
-            .where(similar("set_a", "set_b")).select("a", "b"))
+    more = stored(pairs.join(some.toDF("a", "set_a"), "a").join(some.toDF("b", "set_b"), "b")
+                  .where(similar("set_a", "set_b")).select("a", "b"), "links")
+    discard(sets, pairs)
     return components(links.union(more))
 
 
