@@ -14,20 +14,25 @@ from pyspark.sql import functions as F
 
 from cellpulse.llm.texts import id_and_text, table
 
-#: Parts into which the rows of one text are dealt while sorting.
-SLICES = 64
+#: The rows of one text are dealt over so many parts at least, and one more for so many rows of the table.
+SLICES, SLICE_ROWS = 64, 1_000_000
 
 
 def sorted_runs(docs: DataFrame) -> DataFrame:
     """One row per run of equal texts in a slice: digest, largest id and size."""
+    slices = max(SLICES, docs.count() // SLICE_ROWS)
     # Splitters hold the beginning of a text and a hash of all of it, not texts of any length.
     splitter = ["head", "hash", "slice"]
-    slices = (docs.withColumn("head", F.substring("text", 1, 32)).withColumn("hash", F.xxhash64("text"))
-              .withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES))))
-    ordered = slices.repartitionByRange(*splitter).sortWithinPartitions(*splitter, "text", "doc_id")
-    return (ordered.groupBy(*splitter, "text")
-            .agg(F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("size"))
-            .select(F.sha2("text", 256).alias("text_sha256"), "last_id", "size"))
+    dealt = (docs.withColumn("head", F.substring("text", 1, 32)).withColumn("hash", F.xxhash64("text"))
+             .withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(slices))))
+    # Ranges keep equal splitters together, so the window sorts where the rows are.
+    order = Window.partitionBy(*splitter).orderBy("text", "doc_id")
+    begins = F.coalesce(F.col("text") != F.lag("text").over(order), F.lit(True))
+    runs = dealt.repartitionByRange(*splitter).withColumn("begins", begins)
+    return (runs.withColumn("run", F.count_if("begins").over(order)).groupBy(*splitter, "run")
+            .agg(F.max(F.when(F.col("begins"), F.sha2("text", 256))).alias("text_sha256"),
+                 F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("size"))
+            .select("text_sha256", "last_id", "size"))
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
@@ -74,12 +79,3 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Exact copies among all ``documents``, see ``mark_copies``."""
     return mark_copies(table(spark, folder, "documents"))
-
-
-#: What ``exact_copies`` returns, as DuckDB SQL.
-EXACT_COPIES_SQL = """
-select doc_id, max(doc_id) over same as keep_id, count(*) over same as group_size,
-       doc_id = max(doc_id) over same as kept, sha256(coalesce(text, '')) as text_sha256
-from documents
-window same as (partition by coalesce(text, ''))
-"""

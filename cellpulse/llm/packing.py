@@ -14,6 +14,7 @@ that leaves no waste ends the search.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -31,10 +32,10 @@ from cellpulse.llm.texts import Memory, id_and_text, map_columns, table, tokeniz
 LENGTH = 4096
 #: The id that ends every document.
 END = 1
-#: Fillings looked at for one sequence before the best so far is taken.
+#: Fillings looked at for one sequence before the reachable sums are worked out instead.
 SEARCH = 3_000
-#: Parts into which pieces of one length are dealt while they are ranked.
-SLICES = 64
+#: Pieces of one length are dealt over so many parts at least, and one more for so many pieces in all.
+SLICES, SLICE_PIECES = 64, 1_000_000
 
 #: Characters that lower-casing and composition treat one by one.
 PLAIN = re.compile(r"[!-~À-ÿ]*")
@@ -114,24 +115,28 @@ def token_pieces(docs: DataFrame, vocabulary: str, folder: str | None = None,
 
 
 def complete(room: int, sizes: list[int], left: dict[int, int]) -> list[int]:
-    """Pieces that fill ``room`` with the least waste found; ``sizes`` descend.
+    """Pieces that fill ``room`` with the least waste; ``sizes`` descend.
 
-    Fillings are built longest piece first. A filling is given up once even all
-    remaining room filled by it could not beat the best one.
+    Fillings are built longest piece first. A branch is cut once all pieces it
+    may still use together cannot beat the best filling. If that takes too many
+    steps, the sums that pieces can reach tell the best filling directly.
     """
+    after = list(itertools.accumulate((size * left[size] for size in reversed(sizes)), initial=0))[::-1]
     best: list[int] = []
     best_sum = looked = 0
     stack = [(0, 0, [])]
-    while stack and best_sum < room and looked < SEARCH:
-        at, total, chosen = stack.pop()
+    while stack and best_sum < room:
+        if looked == SEARCH:
+            return fullest(room, sizes, left)
         looked += 1
+        at, total, chosen = stack.pop()
         if total > best_sum:
             best, best_sum = chosen, total
         rest = room - total
         # The first size that fits dominates smaller ones unless it leaves waste, so those wait on the stack.
         while at < len(sizes) and (sizes[at] > rest or left[sizes[at]] <= chosen.count(sizes[at])):
             at += 1
-        if at < len(sizes):
+        if at < len(sizes) and total + min(rest, after[at]) > best_sum:
             size = sizes[at]
             exact = rest if left.get(rest, 0) > chosen.count(rest) else None
             if exact:
@@ -141,6 +146,29 @@ def complete(room: int, sizes: list[int], left: dict[int, int]) -> list[int]:
     return best
 
 
+def fullest(room: int, sizes: list[int], left: dict[int, int]) -> list[int]:
+    """The filling of ``room`` with the least waste, by the sums that can be reached.
+
+    Bit n of a number says whether pieces can add up to n. Equal pieces come in
+    bundles of 1, 2, 4, ..., so each number of them can be had.
+    """
+    whole = (1 << room + 1) - 1
+    reached, bundles = [1], []
+    for size in sizes:
+        n, bundle = min(left[size], room // size), 1
+        while n:
+            bundle = min(bundle, n)
+            bundles.append((size, bundle))
+            reached.append(reached[-1] | reached[-1] << size * bundle & whole)
+            n, bundle = n - bundle, 2 * bundle
+    total, chosen = reached[-1].bit_length() - 1, []
+    for (size, bundle), before in zip(reversed(bundles), reversed(reached[:-1])):
+        if not before >> total & 1:
+            chosen += [size] * bundle
+            total -= size * bundle
+    return chosen
+
+
 def plan(counts: dict[int, int], length: int = LENGTH) -> pd.DataFrame:
     """Places for ``counts[size]`` pieces of each size.
 
@@ -171,16 +199,16 @@ def plan(counts: dict[int, int], length: int = LENGTH) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["size", "rank", "sequence", "repeat", "offset"], dtype="int64")
 
 
-def ranked(pieces: DataFrame) -> DataFrame:
+def ranked(pieces: DataFrame, slices: int = SLICES) -> DataFrame:
     """``pieces`` with ``rank``, from 0 among those of equal length.
 
     A length may be that of much of the table, so its pieces are dealt over
     slices, ranked there, and shifted by the sizes of the slices before.
     """
-    dealt = pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SLICES)))
+    dealt = pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)))
     sizes = dealt.groupBy("length", "slice").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    # At most LENGTH x SLICES rows, whatever the size of the table.
+    # A row per length and slice, far fewer than pieces.
     shifts = sizes.select("length", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift"))
     own = Window.partitionBy("length", "slice").orderBy("doc_id", "piece")
     return (dealt.withColumn("nth", F.row_number().over(own)).join(shifts, ["length", "slice"])
@@ -205,7 +233,8 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
         return pd.DataFrame({"sequence_id": firsts[at] + nth % repeats[at],
                              "offset": offsets[at] + nth // repeats[at] * size.to_numpy()})
 
-    return (ranked(pieces).withColumn("place", place("length", "rank"))
+    slices = max(SLICES, sum(counts.values()) // SLICE_PIECES)
+    return (ranked(pieces, slices).withColumn("place", place("length", "rank"))
             .select(*pieces.columns, "place.sequence_id", "place.offset"))
 
 
