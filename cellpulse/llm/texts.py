@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 #: Rows handed to a function at once; texts vary from a few bytes to megabytes.
 ROWS_AT_ONCE = 512
 #: Bytes that a ``Memory`` holds, and about what an entry takes besides its text.
-ROOM = 48 << 20
+ROOM = 96 << 20
 ENTRY = 200
 #: Length of the longest key that is remembered.
 LONG = 64
