@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellpulse.llm.links import stored
-from cellpulse.llm.texts import Memory, id_and_text, map_columns, table, tokenizer_path
+from cellpulse.llm.texts import ENTRIES, LONG, Memory, id_and_text, map_columns, table, tokenizer_path
 
 #: Tokens in a sequence.
 LENGTH = 4096
@@ -62,6 +62,11 @@ class WordTokens(Memory):
         self.tokenizer.encode_special_tokens = True
         self.letters = byte_letters()
         self.packed = [as_bytes([i]) for i in range(self.tokenizer.get_vocab_size())]
+        self.parts: dict[str, bytes] = {}
+
+    def clear(self) -> None:
+        super().clear()
+        self.parts.clear()
 
     def ids(self, text: str) -> bytes:
         # Bytes split at ASCII white space only; no token and no composed character spans it.
@@ -77,12 +82,14 @@ class WordTokens(Memory):
         return found
 
     def part(self, part: str) -> bytes:
-        # Parts are text and words are bytes, so both fit into one memory.
-        found = self.get(part)
+        found = self.parts.get(part)
         if found is None:
             letters = part if part.isascii() else "".join([self.letters[b] for b in part.encode()])
             found = b"".join([self.packed[t.id] for t in self.tokenizer.model.tokenize(letters)])
-            self.keep(part, found)
+            if len(part) <= LONG:
+                if len(self.parts) >= ENTRIES:
+                    self.parts.clear()
+                self.parts[part] = found
         return found
 
 

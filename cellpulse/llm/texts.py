@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 #: Rows handed to a function at once; texts vary from a few bytes to megabytes.
 ROWS_AT_ONCE = 512
-#: Bytes that a ``Memory`` holds, and about what an entry takes besides its text.
-ROOM = 96 << 20
-ENTRY = 200
-#: Length of the longest key that is remembered.
-LONG = 64
+#: Entries that a ``Memory`` holds and length of the longest key; what is known of so short a key is short too,
+#: so this bounds its bytes: typically 90 MB.
+ENTRIES, LONG = 400_000, 64
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,31 +48,24 @@ def map_columns(frame: DataFrame, schema: str,
 
 
 class Memory(dict):
-    """What was worked out for short keys such as words, while it fits in ``ROOM`` bytes.
+    """What was worked out for short keys such as words, up to ``ENTRIES`` of them.
 
     Python workers outlive their tasks and go on to other operators, so only the
     memory last added to keeps its entries.
     """
 
     latest: Memory | None = None
-    used = 0
 
     def keep(self, key: str | bytes, value: Any) -> None:
-        if len(key) > LONG:
-            return
-        if Memory.latest is not self:
-            if Memory.latest is not None:
-                Memory.latest.forget()
-            Memory.latest = self
-        size = ENTRY + len(key) + (len(value) if isinstance(value, bytes) else 0)
-        if self.used + size > ROOM:
-            self.forget()
-        self.used += size
-        self[key] = value
-
-    def forget(self) -> None:
-        self.clear()
-        self.used = 0
+        if len(key) <= LONG:
+            if Memory.latest is not self or len(self) >= ENTRIES:
+                self.start_anew()
+            self[key] = value
+
+    def start_anew(self) -> None:
+        if Memory.latest is not None:
+            Memory.latest.clear()
+        Memory.latest = self
 
     def recall(self, keys: set, learn: Callable[[list], Iterable]) -> dict:
         """Values of all ``keys``; ``learn`` gives those of the new ones, in order."""
