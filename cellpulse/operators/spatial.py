@@ -1,12 +1,13 @@
 """Exact k-nearest cells by great-circle distance, and neighbor-list audits.
 
-``nearest_cells`` never pairs all cells. Points become unit vectors and are
-bucketed into cubes of edge ``s``; a location is paired only with the cells
-in the 27 cubes around its own. Every point within chord distance ``s`` of
-a location lies in that block, so once a location's (k+1)-th candidate is
-closer than that, its answer is exact. Unresolved locations retry with
-larger cubes; at ``s >= 2`` the block spans the whole sphere, so the
-loop always ends (cubes grow 4x per round), with no special case for the antimeridian or the poles.
+``nearest_cells`` never pairs all cells. Points become unit vectors, in cubes
+small enough to hold few locations. A location is first paired with the cells
+in the 27 cubes around its own: once its (k+1)-th candidate is closer than one
+edge, its answer is exact. Remote locations are left. For these, coarse cubes
+are opened step by step; the counts in the cubes bound how far the (k+1)-th
+candidate can be, and only cubes that reach within that bound are opened
+further. A remote location next to a dense cluster so meets only the cluster's
+near side. There is no special case for the antimeridian or the poles.
 
 Cells at identical coordinates are folded into one location carrying only
 its k+1 smallest cell ids (no other id of that location can ever make a
@@ -18,7 +19,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -27,18 +27,19 @@ from cellpulse.functions.geo import EARTH_RADIUS_KM, haversine_km
 from cellpulse.operators.joins import small_side
 from cellpulse.session import ensure_checkpoint_dir
 
-GROWTH = 4.0
+GROWTH = 4  # cube edges are powers of two, so that each cube lies in exactly one larger one
 SALT_BUCKETS = 16
 MAX_PER_CUBE = 64
 MIN_CUBE = 2.0 ** -30  # about 6 mm on the Earth's surface
 
 
-def _max_occupancy(locations: DataFrame, s: float) -> int:
-    """Most locations sharing one cube of edge ``s`` (one small aggregate)."""
-    per_cube = locations.groupBy(F.floor(F.col("qx") / s), F.floor(F.col("qy") / s),
-                                 F.floor(F.col("qz") / s)).count()
-    top = per_cube.agg(F.max("count")).first()[0]
-    return int(top or 0)
+CUBE = ["bx", "by", "bz"]
+PLACE = ["latitude", "longitude"]
+
+
+def _cube(edge: float, *point: str):
+    """The cube of edge ``edge`` around a point, as three numbers."""
+    return [F.floor(F.col(axis) / edge).alias(name) for axis, name in zip(point, CUBE)]
 
 
 def _unit_vector(lat: str, lon: str):
@@ -60,84 +61,89 @@ def _top_ids_per_location(cells: DataFrame, keep: int) -> DataFrame:
             .filter(F.col("_r") <= keep).drop("_r"))
 
 
-def nearest_cells(topology: DataFrame, k: int = 6, start_cube: float | None = None) -> DataFrame:
+def _closest(pairs: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` nearest candidates of each location, by distance and id."""
+    ranked = pairs.select(*PLACE, "qx", "qy", "qz", "nb_id", haversine_km(
+        F.col("latitude"), F.col("longitude"), F.col("nb_lat"), F.col("nb_lon")).alias("distance_km"))
+    order = Window.partitionBy(*PLACE).orderBy("distance_km", "nb_id")
+    return ranked.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= keep).drop("_r")
+
+
+def cubes_in_reach(locations: DataFrame, candidates: DataFrame, wanted: int, finest: float) -> DataFrame:
+    """For each location the cubes of edge ``finest`` that can hold one of its ``wanted`` nearest candidates.
+
+    ``locations`` have unit vectors ``qx, qy, qz``, ``candidates`` ``nx, ny, nz``.
+    """
+    edge = 2.0 * GROWTH
+    near = locations
+    for name in CUBE:  # the eight cubes that together hold the sphere
+        near = near.withColumn(name, F.explode(F.array(F.lit(-1), F.lit(0)).cast("array<bigint>")))
+    every = Window.partitionBy(*PLACE)
+    while edge > finest:
+        edge /= GROWTH
+        filled = candidates.groupBy(*_cube(edge, "nx", "ny", "nz")).agg(F.count(F.lit(1)).alias("n"))
+        inner = filled.select("n", *[F.col(name).alias(f"_{name}") for name in CUBE],
+                              *[F.floor(F.col(name) / GROWTH).alias(name) for name in CUBE])
+        near = near.join(inner, CUBE).drop(*CUBE).withColumnsRenamed({f"_{name}": name for name in CUBE})
+        least, most = F.lit(0.0), F.lit(0.0)
+        for axis, name in zip(("qx", "qy", "qz"), CUBE):
+            low, high = F.col(name) * edge - F.col(axis), (F.col(name) + 1) * edge - F.col(axis)
+            least += F.pow(F.greatest(low, -high, F.lit(0.0)), 2)
+            most += F.pow(F.greatest(-low, high), 2)
+        near = near.withColumn("_least", F.sqrt(least)).withColumn("_most", F.sqrt(most))
+        near = near.withColumn("_within", F.sum("n").over(every.orderBy("_most")))
+        bound = F.min(F.when(F.col("_within") >= wanted, F.col("_most"))).over(every)
+        near = (near.withColumn("_bound", bound).filter(F.col("_least") <= F.col("_bound") + 1e-12)
+                .select(*PLACE, "qx", "qy", "qz", *CUBE))
+    return near
+
+
+def nearest_cells(topology: DataFrame, k: int = 6) -> DataFrame:
     """For every cell, its ``k`` nearest other cells by haversine distance.
 
     Ordered by distance, then neighbor id; ``rank`` 1..k. A cell never lists
     itself; cells at identical coordinates are at distance 0.
     """
     ensure_checkpoint_dir(topology.sparkSession)
-    cells = (topology.select("cell_id", "latitude", "longitude").dropDuplicates(["cell_id"])
+    cells = (topology.select("cell_id", *PLACE).dropDuplicates(["cell_id"])
              .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
     x, y, z = _unit_vector("latitude", "longitude")
     candidates = (_top_ids_per_location(cells, k + 1)
                   .select(F.col("cell_id").alias("nb_id"), F.col("latitude").alias("nb_lat"),
-                          F.col("longitude").alias("nb_lon"),
-                          x.alias("nx"), y.alias("ny"), z.alias("nz"))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-    locations = (cells.select("latitude", "longitude").distinct()
-                 .select("latitude", "longitude", x.alias("qx"), y.alias("qy"), z.alias("qz")))
-    total_candidates = candidates.count()
-    if start_cube is None:
-        # Cube edge at which a uniform spread would put about k+1 points in
-        # the 27 cubes around a location, refined 8x for clustered markets.
-        uniform = math.sqrt(4 * math.pi * (k + 1) / (9.0 * max(1, total_candidates)))
-        start_cube = min(2.0, max(MIN_CUBE, uniform / 8.0))
-        # Then refine until no cube holds more than MAX_PER_CUBE locations,
-        # which bounds the first round's pairs per location even when a
-        # large share of the cells crowd into one small area.
-        while start_cube > MIN_CUBE and _max_occupancy(locations, start_cube) > MAX_PER_CUBE:
-            start_cube /= 2.0
-
-    resolved_parts = []
-    pending = locations
-    s = start_cube
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    while True:
-        whole_sphere = s >= 2.0
-        q = (pending
-             .withColumn("_dx", F.explode(offsets)).withColumn("_dy", F.explode(offsets))
-             .withColumn("_dz", F.explode(offsets))
-             .select("latitude", "longitude", "qx", "qy", "qz",
-                     (F.floor(F.col("qx") / s) + F.col("_dx")).alias("bx"),
-                     (F.floor(F.col("qy") / s) + F.col("_dy")).alias("by"),
-                     (F.floor(F.col("qz") / s) + F.col("_dz")).alias("bz")))
-        c = candidates.select("nb_id", "nb_lat", "nb_lon",
-                              F.floor(F.col("nx") / s).alias("bx"),
-                              F.floor(F.col("ny") / s).alias("by"),
-                              F.floor(F.col("nz") / s).alias("bz"))
-        pairs = q.join(c, ["bx", "by", "bz"], "inner").select(
-            "latitude", "longitude", "qx", "qy", "qz", "nb_id",
-            haversine_km(F.col("latitude"), F.col("longitude"),
-                         F.col("nb_lat"), F.col("nb_lon")).alias("distance_km"))
-        loc = Window.partitionBy("latitude", "longitude")
-        top = (pairs.withColumn("_r", F.row_number().over(loc.orderBy("distance_km", "nb_id")))
-               .filter(F.col("_r") <= k + 1)
-               .withColumn("_n", F.count(F.lit(1)).over(loc))
-               .withColumn("_far", F.max("distance_km").over(loc)))
-        # Great-circle radius that is certainly searched: chord s.
-        radius = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, s / 2.0)) * (1 - 1e-9)
-        enough = F.col("_n") >= F.lit(min(k + 1, total_candidates))
-        done = F.lit(True) if whole_sphere else (enough & (F.col("_far") <= F.lit(radius)))
-        # Checkpoints cut the lineage each round so the plan stays flat.
-        top = top.withColumn("_done", done).checkpoint(eager=True)
-        resolved_parts.append(top.filter("_done").select("latitude", "longitude", "nb_id",
-                                                         "distance_km"))
-        if whole_sphere:
-            break
-        pending = (top.filter(~F.col("_done"))
-                   .select("latitude", "longitude", "qx", "qy", "qz").distinct()
-                   .checkpoint(eager=True))
-        if pending.isEmpty():
-            break
-        s *= GROWTH
-
-    found = resolved_parts[0]
-    for part in resolved_parts[1:]:
-        found = found.unionByName(part)
+                          F.col("longitude").alias("nb_lon"), x.alias("nx"), y.alias("ny"), z.alias("nz"))
+                  .checkpoint())
+    locations = candidates.select(F.col("nb_lat").alias("latitude"), F.col("nb_lon").alias("longitude"),
+                                  F.col("nx").alias("qx"), F.col("ny").alias("qy"), F.col("nz").alias("qz")).distinct()
+    total = candidates.count()
+    wanted = min(k + 1, total)
+
+    # Around a point of an even spread, a circle of radius ``spread`` holds twice the cells asked for.
+    spread = math.sqrt(8.0 * (k + 1) / max(1, total))
+    edge = 2.0
+    while edge / GROWTH >= spread:
+        edge /= GROWTH
+    while edge > MIN_CUBE and not locations.groupBy(*_cube(edge, "qx", "qy", "qz")).count().filter(
+            F.col("count") > MAX_PER_CUBE).isEmpty():
+        edge /= GROWTH
+
+    placed = candidates.select("nb_id", "nb_lat", "nb_lon", *_cube(edge, "nx", "ny", "nz"))
+    around = locations.select("*", *_cube(edge, "qx", "qy", "qz"))
+    for name in CUBE:
+        around = around.withColumn(name, F.explode(F.array(*[F.col(name) + d for d in (-1, 0, 1)])))
+    first = _closest(around.join(placed, CUBE), k + 1)
+    # Great-circle radius that is certainly searched: a chord of one edge.
+    radius = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, edge / 2.0)) * (1 - 1e-9)
+    place = Window.partitionBy(*PLACE)
+    first = first.withColumn("_done", (F.count(F.lit(1)).over(place) >= wanted)
+                             & (F.max("distance_km").over(place) <= radius)).checkpoint()
+    found = first.filter("_done").drop("_done")
+    remote = first.filter(~F.col("_done")).select(*PLACE, "qx", "qy", "qz").distinct()
+    if not remote.isEmpty():
+        reach = cubes_in_reach(remote, candidates, wanted, edge)
+        found = found.unionByName(_closest(reach.join(placed, CUBE), k + 1))
+
     # Each cell takes its location's list without itself, first k.
-    per_cell = cells.join(found, ["latitude", "longitude"], "inner").filter(
-        F.col("nb_id") != F.col("cell_id"))
+    per_cell = cells.join(found, PLACE).filter(F.col("nb_id") != F.col("cell_id"))
     w = Window.partitionBy("cell_id").orderBy("distance_km", "nb_id")
     return (per_cell.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k)

@@ -69,3 +69,21 @@ def test_dense_cluster_equals_brute_force(spark):
     for cid in list(pts)[::7] + [f"R{i:02d}" for i in range(10)]:
         want = [o for _, o in sorted((_hav(pts[cid], q), o) for o, q in pts.items() if o != cid)[:3]]
         assert [o for _, o in sorted(got[cid])] == want, cid
+
+
+def test_remote_location_meets_only_the_near_side_of_a_cluster(spark):
+    rnd = random.Random(5)
+    points = [(40.0 + rnd.uniform(0, 1), -74.0 + rnd.uniform(0, 1)) for _ in range(20_000)]
+
+    def vector(lat, lon):
+        la, lo = math.radians(lat), math.radians(lon)
+        return math.cos(la) * math.cos(lo), math.cos(la) * math.sin(lo), math.sin(la)
+
+    candidates = spark.createDataFrame([vector(*p) for p in points], "nx double, ny double, nz double")
+    far = (47.0, -60.0)
+    remote = spark.createDataFrame([(*far, *vector(*far))],
+                                   "latitude double, longitude double, qx double, qy double, qz double")
+    edge = 2.0 ** -11
+    cubes = {(r.bx, r.by, r.bz) for r in spatial.cubes_in_reach(remote, candidates, 7, edge).collect()}
+    met = [p for p in points if tuple(math.floor(v / edge) for v in vector(*p)) in cubes]
+    assert set(sorted(points, key=lambda p: _hav(far, p))[:7]) <= set(met) and len(met) < 200
