@@ -140,18 +140,26 @@ def schema_report(df: DataFrame, schema: StructType, required=()) -> DataFrame:
             .withColumn("violation", F.col("required") & (F.col("null_count") > 0)))
 
 
-def unique_readings(rows: DataFrame, key=("cell_id", "collection_timestamp"),
-                    value_columns=None) -> DataFrame:
+def unique_readings(rows: DataFrame, key=("cell_id", "collection_timestamp"), follows=()) -> DataFrame:
     """One row per key: exact repeats collapse, conflicting keys are dropped.
 
-    A single aggregation with map-side combine keeps the min and max of the
-    value tuple per key; the key is kept only when both are equal (NULL-safe),
-    so a key with any differing row disappears. State per key is O(1) even
-    when one key holds a large group of copies.
+    A single aggregation with map-side combine keeps the smallest and largest
+    value of every column and of the set of null columns; where any differ, the
+    rows of the key do. State per key is O(1) even when one key holds a large
+    group of copies. ``follows`` names columns that the key determines. They are
+    grouped by, not compared: Spark aggregates by hash only while all compared
+    columns have a fixed width, and sorts all rows as soon as one is text.
     """
-    key = list(key)
-    value_columns = value_columns or [c for c in rows.columns if c not in key]
-    tup = F.struct(*[F.col(c) for c in value_columns])
-    agg = rows.groupBy(*key).agg(F.min(tup).alias("_lo"), F.max(tup).alias("_hi"))
-    return (agg.filter(F.col("_lo").eqNullSafe(F.col("_hi")))
-            .select(*key, "_lo.*"))
+    group = [*key, *follows]
+    values = [c for c in rows.columns if c not in group]
+    # One number for each 60 columns says which of them are null; min and max skip nulls.
+    nulls = {f"_nulls{at}": sum((F.col(c).isNull().cast("bigint") * (1 << i) for i, c in enumerate(values[at:at + 60])),
+                                F.lit(0).cast("bigint")) for at in range(0, len(values), 60)}
+    compared = {c: F.col(c) for c in values} | nulls
+    agg = rows.groupBy(*group).agg(*[f(value).alias(f"{name}{end}") for name, value in compared.items()
+                                     for f, end in ((F.min, "_lo"), (F.max, "_hi"))])
+    same = F.lit(True)
+    for name in compared:
+        same &= F.col(f"{name}_lo").eqNullSafe(F.col(f"{name}_hi"))
+    order = [*key, *[c for c in rows.columns if c not in key]]
+    return agg.filter(same).select(*[F.col(c if c in group else f"{c}_lo").alias(c) for c in order])

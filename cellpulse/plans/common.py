@@ -56,7 +56,7 @@ def unique_passing(spark: SparkSession, base_dir: str, drop_outages: bool,
     rows = passing_readings(spark, base_dir, days).drop("file_name", "dq_failure_reason")
     if drop_outages:
         rows = rows.filter(F.col("is_outage") == F.lit(False))
-    return curation.unique_readings(rows)
+    return curation.unique_readings(rows, follows=[*curation.TOPOLOGY_ENRICH_COLUMNS.values(), "collection_date"])
 
 
 def feature_readings(spark: SparkSession, base_dir: str, load_ts=None, days: Days | None = None) -> DataFrame:

@@ -43,7 +43,12 @@ def _field(message, field) -> F.Column:
 
 
 def flag_valid_json(messages: DataFrame) -> DataFrame:
-    """Messages with ``_ok``: whether ``value`` is one valid JSON object."""
+    """Messages with ``_ok``: whether ``value`` is one valid JSON object.
+
+    JSON lets an object repeat a key; the last value then counts. The session
+    is set to read such objects, which Spark by default takes for invalid.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return messages.withColumn("_ok", F.coalesce(_is_json_object(F.col("value")), F.lit(False)))
 
 

@@ -80,6 +80,17 @@ def test_unique_readings_drop_conflicts_keep_one_copy(spark):
     assert out == [("c", 1, 1.0, None), ("d", 1, None, None)]
 
 
+def test_unique_readings_tell_null_from_value_and_never_sort(spark, small_dir):
+    rows = spark.createDataFrame(
+        [("c", 1, 1.0, "m"), ("c", 1, None, "m"), ("c", 2, float("nan"), "m"), ("c", 2, float("nan"), "m"), ("d", 1, 0.0, None)],
+        "cell_id string, collection_timestamp int, a double, market string")
+    out = {(r.cell_id, r.collection_timestamp): (str(r.a), r.market)
+           for r in curation.unique_readings(rows, follows=["market"]).collect()}
+    assert out == {("c", 2): ("nan", "m"), ("d", 1): ("0.0", None)}
+    plan = common.unique_passing(spark, small_dir, drop_outages=True)._jdf.queryExecution().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_schema_report_flags_required_nulls(spark):
     from cellpulse import schemas
     df = spark.createDataFrame([("CELL000001", None)], "cell_id string, availability_pct float")

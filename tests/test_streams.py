@@ -36,12 +36,14 @@ def test_json_messages_split_into_rows_and_rejects(spark):
         (0, 2, '{"cell_id": "CELL000002", "active_ue_count": 5, "collection_date": "2024-03-05"}'),
         (1, 2, '{"cell_id": "CELL0000'),
         (1, 3, '[1, 2]'),
+        (1, 4, '{"market": "A", "cell_id": "CELL000003", "market": "B", "x": {"y": 1, "y": 2}}'),
     ], "msg_partition int, msg_offset bigint, value string").withColumn("msg_ts", F.current_timestamp())
     unique = decode.distinct_messages(msgs)
     rows = {(r["msg_partition"], r["msg_offset"]): r for r in decode.decode_json_readings(unique).collect()}
     rejects = {(r["msg_partition"], r["msg_offset"]) for r in decode.json_rejects(unique).collect()}
-    assert set(rows) == {(0, 1), (0, 2)} and rejects == {(1, 2), (1, 3)}
+    assert set(rows) == {(0, 1), (0, 2), (1, 4)} and rejects == {(1, 2), (1, 3)}
     assert rows[(0, 1)]["active_ue_count"] is None
+    assert rows[(1, 4)]["market"] == "B"
     assert str(rows[(0, 1)]["collection_timestamp"]) == "2024-03-05 00:15:00"
     assert rows[(0, 2)]["active_ue_count"] == 5 and str(rows[(0, 2)]["collection_date"]) == "2024-03-05"
 
