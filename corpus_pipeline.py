@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellpulse.llm import credentials, exact_copies, near_copies, packing, quality
-from cellpulse.llm.links import stored
+from cellpulse.operators.components import stored
 from cellpulse.llm.texts import table
 
 
