@@ -29,7 +29,7 @@ from cellpulse.sources.tables import read_table, table_path
 from cellpulse.streaming import decode, jobs, offsets
 
 PARTITIONS = ["collection_date", "source", "batch"]
-TABLE = StructType(schemas.CURATED.fields).add("source", "string").add("batch", "string")
+TABLE = StructType([*schemas.CURATED.fields]).add("source", "string").add("batch", "string")
 APPLIED = "file_name string, run int"
 NEW_MONTH = "2024-03"
 

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cellpulse import schemas
 from cellpulse.plans import common, curated_table, kpis, streams
 from cellpulse.sources.tables import read_table
 
@@ -13,6 +14,11 @@ def contents(frame):
     return sorted(map(str, frame.drop("load_ts", "batch").collect()))
 
 
+def test_the_table_has_its_own_list_of_columns():
+    assert [f.name for f in schemas.CURATED.fields] == schemas.CURATED.names
+    assert curated_table.TABLE.names == [*schemas.CURATED.names, "source", "batch"]
+
+
 def test_adding_a_month_equals_loading_everything(spark, small_dir, scratch_dir):
     raw, topo = common.raw_pm(spark, small_dir), common.topology(spark, small_dir)
     whole, grown = os.path.join(scratch_dir, "whole"), os.path.join(scratch_dir, "grown")
