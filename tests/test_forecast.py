@@ -1,7 +1,13 @@
 """Forecasts see exactly what the next reading's feature row would hold."""
 
+import math
 from datetime import timedelta
+from unittest import mock
 
+from pyspark.sql import functions as F
+
+from cellpulse.ml import forecast
+from cellpulse.ml.forecast import pipeline
 from cellpulse.operators.features import next_reading_features
 from cellpulse.plans import calendar, common, features
 from cellpulse.sources.tables import read_table
@@ -21,3 +27,18 @@ def test_next_reading_features_match_the_row_that_follows(spark, small_dir):
     followed = {key for key in stored if (key[0], key[1] - timedelta(minutes=15)) in stored}
     assert len(followed) > len(stored) / 2
     assert {key: ahead[key] for key in followed} == {key: stored[key] for key in followed}
+
+
+def test_settings_that_differ_in_trees_share_one_fit(spark):
+    rows = spark.range(400).select(
+        *[((F.col("id") * (i + 3)) % 17).cast("double").alias(c) for i, c in enumerate(forecast.INPUTS)],
+        (1 + (F.col("id") * 3) % 17 + (F.col("id") * 7) % 5).cast("double").alias(forecast.TARGET), (F.col("id") % 4 == 0).alias("held"))
+    train, held = rows.where("not held").persist(), rows.where("held").persist()
+    grid = [dict(maxIter=n, maxDepth=2, stepSize=0.3) for n in (2, 5)]
+    fits = []
+    with mock.patch.object(forecast, "pipeline", lambda params: fits.append(params) or pipeline(params)):
+        _, best, trials = forecast.tune_and_fit(train, held, grid)
+    assert len(fits) == 2 and fits[1] == best
+    for params, error in trials:
+        alone = pipeline(params).fit(forecast.model_frame(train)).transform(forecast.scoreable(forecast.model_frame(held)))
+        assert math.isclose(error, alone.agg(forecast.mape("y", "prediction")).first()[0], rel_tol=1e-9)
