@@ -91,6 +91,15 @@ def test_unique_readings_tell_null_from_value_and_never_sort(spark, small_dir):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_readings_move_once_before_they_are_compared(spark, small_dir):
+    from cellpulse.operators import load
+    judged = load.load_anomalies(common.unique_passing(spark, small_dir, drop_outages=True))
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    above, _, below = plan.partition("Exchange hashpartitioning(cell_id")
+    assert "Window" in above and "Exchange" not in above.replace("BroadcastExchange", "")
+    assert "_lo" not in below and "partial_min" not in below
+
+
 def test_schema_report_flags_required_nulls(spark):
     from cellpulse import schemas
     df = spark.createDataFrame([("CELL000001", None)], "cell_id string, availability_pct float")
