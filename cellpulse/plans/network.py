@@ -69,7 +69,8 @@ def expected_dl_load(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = passing_readings(spark, base_dir).drop("file_name")
     kinds = (topology(spark, base_dir).select("cell_id", "venue_type")
              .dropDuplicates(["cell_id"]))
-    known = rows.join(small_side(kinds), "cell_id", "inner").distinct()
+    # Dealt first, repeats are looked for within one partition; before the shuffle a task would hold all it reads.
+    known = rows.join(small_side(kinds), "cell_id", "inner").repartition("cell_id", "collection_timestamp").distinct()
     expected = timefeat.expected_dl_load(F.col("venue_type"), F.col("collection_timestamp"))
     return known.select("cell_id", "collection_timestamp", "venue_type", "dl_prb_utilization_pct",
                         expected.alias("expected_dl_pct")).withColumn(
