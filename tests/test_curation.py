@@ -129,3 +129,16 @@ def test_number_and_time_text_edges(spark):
         parsing.to_number(F.col("c"), IntegerType()).alias("c"), parsing.utc_timestamp("t").cast("string").alias("t"),
         F.length(parsing.cell_from_ldn("ldn")).alias("n")).first()
     assert (row.a, row.b, row.c, row.t, row.n) == (None, None, 96, "2024-03-05 00:15:00.123456", 1_100_000)
+
+
+def test_counters_are_read_once_and_suffixes_are_refused(spark, small_dir):
+    plan = common.passing_readings(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "try_cast" in line]
+    # Counters and times made up for the test.
+    rows = spark.createDataFrame(
+        [("CellID=A", "1.5 2d 3. 4.0 5.5f 6 NaN 8\t 9D\t 10", "2024-03-05T00:15:00"), ("CellID=B", None, "2024-02-30T00:15:00"),
+         ("CellID=C", "1", "0000-00-00T00:00:00"), ("CellID=D", "2 ", "2024-03-05T24:00:00")],
+        "meas_obj_ldn string, meas_results string, suspect_flag string")
+    got = {r["cell_id"]: tuple(r)[1:] for r in curation.parse_raw_rows(rows).withColumn("collection_timestamp", F.col("collection_timestamp").cast("string")).collect()}
+    assert str(got["A"][2:]) == "(1.5, None, 3.0, 4, None, 6, nan, 8.0, None, 10.0)" and got["A"][0] == "2024-03-05 00:15:00"
+    assert [got[c][0] for c in "BCD"] == [None] * 3 and got["C"][2] == 1.0
