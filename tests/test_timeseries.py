@@ -26,6 +26,20 @@ def test_future_rows_do_not_change_earlier_features(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_long_spans_equal_their_frames_without_passing_over_them(spark):
+    from pyspark.sql import Window
+    rows = [(c, i, None if i % 11 == 3 else float(i * i % 37) / 7) for c, n in (("a", 230), ("b", 5)) for i in range(n)]
+    df = spark.createDataFrame(rows, "cell_id string, collection_timestamp int, dl double")
+    for ahead in (0, 1):
+        frame = Window.partitionBy("cell_id").orderBy("collection_timestamp").rowsBetween(ahead - 96, ahead - 1)
+        out = timeseries.add_rolling(df, "dl", {"24hr": 96}, ahead=ahead)
+        assert "-96" not in out._jdf.queryExecution().optimizedPlan().toString()
+        both = out.select("*", F.avg("dl").over(frame).alias("mean"), F.stddev_samp("dl").over(frame).alias("std")).collect()
+        for r in both:
+            for got, want in ((r["prb_roll_mean_24hr"], r["mean"]), (r["prb_roll_std_24hr"], r["std"])):
+                assert (got is None) == (want is None) and (got is None or math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-12))
+
+
 def test_runs_split_on_gap_and_unflagged(spark):
     ts = ["2024-01-01 00:00:00", "2024-01-01 00:15:00", "2024-01-01 00:30:00",
           "2024-01-01 01:00:00", "2024-01-01 01:15:00", "2024-01-01 01:30:00"]
