@@ -142,3 +142,10 @@ def test_counters_are_read_once_and_suffixes_are_refused(spark, small_dir):
     got = {r["cell_id"]: tuple(r)[1:] for r in curation.parse_raw_rows(rows).withColumn("collection_timestamp", F.col("collection_timestamp").cast("string")).collect()}
     assert str(got["A"][2:]) == "(1.5, None, 3.0, 4, None, 6, nan, 8.0, None, 10.0)" and got["A"][0] == "2024-03-05 00:15:00"
     assert [got[c][0] for c in "BCD"] == [None] * 3 and got["C"][2] == 1.0
+
+
+def test_partitions_of_compared_readings_follow_their_size(spark, small_dir):
+    from cellpulse.operators.joins import dealt_by
+    rows = common.raw_pm(spark, small_dir)
+    assert dealt_by(rows, "meas_obj_ldn").rdd.getNumPartitions() == 4
+    assert dealt_by(rows, "meas_obj_ldn", partition_bytes=1000).rdd.getNumPartitions() > 20
