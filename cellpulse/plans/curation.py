@@ -23,7 +23,8 @@ def curate_pm_files(spark: SparkSession, base_dir: str) -> DataFrame:
     Passing rows carry the batch health flags; rejected rows carry the first
     failing rule in ``dq_failure_reason`` and NULL flags.
     """
-    judged = stored(curation_rows(spark, base_dir), "judged-readings")
+    # Raw rows are read in even shares, so the judged ones are written where they are.
+    judged = stored(curation_rows(spark, base_dir), "judged-readings", balanced=True, compression="zstd")
     write_tables(judged, work_dir(spark, "curated"), work_dir(spark, "quarantine"))
     return judged.select(*schemas.CURATION_RESULT_COLUMNS)
 

@@ -149,3 +149,12 @@ def test_partitions_of_compared_readings_follow_their_size(spark, small_dir):
     rows = common.raw_pm(spark, small_dir)
     assert dealt_by(rows, "meas_obj_ldn").rdd.getNumPartitions() == 4
     assert dealt_by(rows, "meas_obj_ldn", partition_bytes=1000).rdd.getNumPartitions() > 20
+
+
+def test_judged_readings_are_stored_where_they_are(spark, small_dir, monkeypatch):
+    from cellpulse.plans import curation as jobs
+    from cellpulse.sources import sinks
+    moved, balance = [], sinks._balanced
+    monkeypatch.setattr(sinks, "_balanced", lambda df, by: moved.append(by) or balance(df, by))
+    jobs.curate_pm_files(spark, small_dir)
+    assert moved == [["collection_date"], None]
