@@ -40,6 +40,12 @@ def test_long_spans_equal_their_frames_without_passing_over_them(spark):
                 assert (got is None) == (want is None) and (got is None or math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-12))
 
 
+def test_lags_and_statistics_take_three_passes_over_the_rows(spark):
+    df = spark.range(9).selectExpr("'c' cell_id", "id collection_timestamp", "cast(id as float) dl_prb_utilization_pct")
+    plan = timeseries.add_lags_and_rolling(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") <= 3
+
+
 def test_runs_split_on_gap_and_unflagged(spark):
     ts = ["2024-01-01 00:00:00", "2024-01-01 00:15:00", "2024-01-01 00:30:00",
           "2024-01-01 01:00:00", "2024-01-01 01:15:00", "2024-01-01 01:30:00"]
