@@ -4,6 +4,7 @@ import math
 from datetime import timedelta
 from unittest import mock
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cellpulse.ml import forecast
@@ -29,6 +30,15 @@ def test_next_reading_features_match_the_row_that_follows(spark, small_dir):
     assert {key: ahead[key] for key in followed} == {key: stored[key] for key in followed}
 
 
+def test_warm_up_rows_are_told_without_sorting_the_features_again(spark, small_dir):
+    splits = features.forecast_splits(spark, small_dir, warmup=1000)
+    assert "Window" not in splits._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[0]
+    order = Window.partitionBy("cell_id").orderBy("collection_timestamp")
+    rows = features.build_feature_store(spark, small_dir).select("cell_id", "collection_timestamp", F.row_number().over(order).alias("nth"))
+    assert {tuple(r) for r in splits.select("cell_id", "collection_timestamp").collect()} == \
+        {tuple(r)[:2] for r in rows.where("nth > 1000").collect()} != set()
+
+
 def test_settings_that_differ_in_trees_share_one_fit(spark):
     rows = spark.range(400).select(
         *[((F.col("id") * (i + 3)) % 17).cast("double").alias(c) for i, c in enumerate(forecast.INPUTS)],
