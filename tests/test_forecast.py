@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.ml import forecast
 from cellpulse.ml.forecast import pipeline
-from cellpulse.operators.features import next_reading_features
+from cellpulse.operators.features import next_reading_features, present_and_next_features
 from cellpulse.plans import calendar, common, features
 from cellpulse.sources.tables import read_table
 
@@ -28,6 +28,10 @@ def test_next_reading_features_match_the_row_that_follows(spark, small_dir):
     followed = {key for key in stored if (key[0], key[1] - timedelta(minutes=15)) in stored}
     assert len(followed) > len(stored) / 2
     assert {key: ahead[key] for key in followed} == {key: stored[key] for key in followed}
+    # One pass over the readings gives both.
+    present, coming = present_and_next_features(readings, read_table(spark, small_dir, "cell_neighbors"),
+                                                common.topology(spark, small_dir), calendar.calendar(spark, small_dir))
+    assert by_key(present) == stored and by_key(coming) == ahead
 
 
 def test_warm_up_rows_are_told_without_sorting_the_features_again(spark, small_dir):
