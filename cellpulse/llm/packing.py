@@ -66,21 +66,34 @@ class WordTokens(Memory):
 
     def clear(self) -> None:
         super().clear()
-        self.parts.clear()
+        self.parts = {}
+
+    def start_anew(self) -> None:
+        # New words are mostly put together from known parts, which outlive a full memory of words.
+        parts = self.parts if Memory.latest is self else {}
+        super().start_anew()
+        self.parts = parts
 
     def ids(self, text: str) -> bytes:
         # Bytes split at ASCII white space only; no token and no composed character spans it.
         return b"".join(map(self.__getitem__, text.encode().split()))
 
     def __missing__(self, raw: bytes) -> bytes:
-        word = raw.decode()
-        if PLAIN.fullmatch(word):
-            found = b"".join(map(self.part, PARTS.findall(word.lower())))
+        # Most new words are ASCII letters, at most with one other character at the end: their parts need no search.
+        if raw.isalpha():
+            found = self.part(raw.lower().decode())
+        elif raw[:-1].isalpha() and 32 < raw[-1] < 127:
+            found = self.part(raw[:-1].lower().decode()) + self.part(chr(raw[-1]))
         else:
-            found = as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            found = self.searched(raw.decode())
         self.keep(raw, found)
         return found
 
+    def searched(self, word: str) -> bytes:
+        if PLAIN.fullmatch(word):
+            return b"".join(map(self.part, PARTS.findall(word.lower())))
+        return as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
     def part(self, part: str) -> bytes:
         found = self.parts.get(part)
         if found is None:
