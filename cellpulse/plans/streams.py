@@ -13,7 +13,7 @@ from pyspark.sql import Window
 
 from cellpulse.functions import parsing
 from cellpulse.operators import events as ev
-from cellpulse.operators.joins import small_side
+from cellpulse.operators.joins import dealt_by, small_side
 from cellpulse.plans.calendar import DEMO_AS_OF, mega_event_calendar
 from cellpulse.plans.common import passing_readings, topology, use_utc
 from cellpulse.session import work_dir
@@ -120,8 +120,12 @@ def payload_lag(payloads: DataFrame, topology_df: DataFrame) -> DataFrame:
 
 
 def live_window_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Live windows the stream emits with payloads arriving in offset order."""
-    return live.replay_live_windows(tower_readings(spark, base_dir))
+    """Live windows the stream emits with payloads arriving in offset order.
+
+    Uploads are short to store and long to read, so they are first dealt to all cores.
+    """
+    payloads = dealt_by(_payloads(spark, base_dir), "msg_offset")
+    return live.replay_live_windows(jobs.curated_tower_readings(payloads, topology(spark, base_dir)))
 
 
 def latest_windows(windows: DataFrame, k: int = 3, zone: str = DISPLAY_ZONE) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cellpulse.operators.joins import small_side
+from cellpulse.sources.sinks import stored
 
 SIZE_MIN, SLIDE_MIN, DELAY_MIN = 15, 5, 1
 MEASURES = {"rolling_ul_utilization_pct": "ul_prb_utilization_pct",
@@ -61,8 +62,10 @@ def replay_live_windows(readings: DataFrame, ts: str = "collection_timestamp") -
     The watermark at a payload is the latest reading time of all earlier
     payloads minus the delay; a line counts in a window only if the window
     ends after it. A window is emitted once the final watermark reaches its
-    end.
+    end. Readings are stored, as they are looked at for both watermarks and for
+    the windows, and reading upload text is most of the work.
     """
+    readings = stored(readings.select("msg_offset", "cell_id", ts, *MEASURES.values()), "live-readings", balanced=True)
     per_payload = readings.groupBy("msg_offset").agg(F.max(ts).alias("_pmax"))
     marks = exclusive_prefix_max(per_payload, "msg_offset", "_pmax", "_seen").select(
         "msg_offset", (F.col("_seen") - F.expr(f"INTERVAL {DELAY_MIN} MINUTE")).alias("_wm"))

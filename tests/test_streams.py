@@ -82,6 +82,14 @@ def test_live_windows_late_data_and_restarts(spark, scratch_dir):
     assert emitted[2] == {("10:00", 37.5), ("10:05", 25.0), ("10:10", 30.0)}
 
 
+def test_replay_reads_upload_text_once(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "readings")
+    spark.sql("select 1L as msg_offset, 'c' as cell_id, timestamp'2024-01-01 10:00:00' as collection_timestamp, "
+              "10.0D as ul_prb_utilization_pct, 1.0D as dl_throughput_mbps, 1 as active_ue_count").write.parquet(source)
+    windows = live.replay_live_windows(spark.read.parquet(source))
+    assert windows.inputFiles() and not any(source in name for name in windows.inputFiles())
+
+
 def test_replay_equals_documented_sequence(spark):
     rows = [(1, "c", "2024-01-01 10:00:00", 10.0), (1, "c", "2024-01-01 10:05:00", 20.0),
             (1, "c", "2024-01-01 10:11:00", 30.0), (2, "c", "2024-01-01 10:02:00", 90.0),
